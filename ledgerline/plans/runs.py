@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import balances, quality, staging
+import datetime as _dt
+
+from ledgerline.operators import assertions, balances, quality, reports, staging, statements
 from ledgerline.sources.storage import read_table
 
 
@@ -132,3 +134,112 @@ def dq_metrics_by_day(spark: SparkSession, base: str) -> DataFrame:
 def dq_text_report(spark: SparkSession, base: str) -> DataFrame:
     """The five checks on the delivered file read as text."""
     return quality.dq_report(_text(spark, base))
+
+
+# Assertions ----------------------------------------------------------------------------
+
+def assert_not_null(spark: SparkSession, base: str) -> DataFrame:
+    """Not-null assertions on staged events and the published mart."""
+    return assertions.not_null(staging.staged_events(_raw(spark, base)), _snapshot(spark, base))
+
+
+def assert_unique(spark: SparkSession, base: str) -> DataFrame:
+    """Repeated non-NULL event ids in the delivered file."""
+    return assertions.unique_values(_upload(spark, base), "event_id")
+
+
+def assert_accepted_values(spark: SparkSession, base: str) -> DataFrame:
+    """Staged event types and directions outside their accepted sets."""
+    return assertions.accepted_values(staging.staged_events(_raw(spark, base)))
+
+
+def assert_reconciles(spark: SparkSession, base: str) -> DataFrame:
+    """Published mart rows whose net change does not reconcile within one cent."""
+    return assertions.not_reconciled(_snapshot(spark, base))
+
+
+def assert_non_negative(spark: SparkSession, base: str) -> DataFrame:
+    """Published mart rows with negative inflow or outflow."""
+    return assertions.negative_flows(_snapshot(spark, base))
+
+
+def assertion_suite(spark: SparkSession, base: str) -> DataFrame:
+    """The eleven assertions on staged events and the published mart. A scheduled run
+    passes this report to `assertions.enforce_suite`, which fails the job on violations."""
+    return assertions.suite(staging.staged_events(_raw(spark, base)), _snapshot(spark, base))
+
+
+def key_constraints(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy key and not-null rules on a raw batch and on mart rows, before writing."""
+    return assertions.key_constraints(_upload(spark, base), _snapshot(spark, base))
+
+
+# Reports -------------------------------------------------------------------------------
+
+def duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Event ids held by several raw rows."""
+    return reports.duplicate_keys(_raw(spark, base))
+
+
+def null_profile(spark: SparkSession, base: str) -> DataFrame:
+    """NULL counts of the raw key columns."""
+    return reports.null_profile(_raw(spark, base))
+
+
+def large_amount_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Raw rows above the legacy sanity limit."""
+    return reports.large_amount_rows(_raw(spark, base))
+
+
+def late_load_days(spark: SparkSession, base: str) -> DataFrame:
+    """Event days of raw that were loaded late."""
+    return reports.late_load_days(_raw(spark, base))
+
+
+def redelivery_report(spark: SparkSession, base: str) -> DataFrame:
+    """How raw events were redelivered."""
+    return reports.redelivery_report(_raw(spark, base))
+
+
+def reload_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Days the new file loads or reloads."""
+    return reports.reload_plan(_raw(spark, base), _upload(spark, base))
+
+
+# Statements ----------------------------------------------------------------------------
+
+def month_end_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly seller statements."""
+    return statements.month_end_balances(balances.daily_balance(_raw(spark, base)))
+
+
+def balance_as_of(spark: SparkSession, base: str, as_of: _dt.date = _dt.date(2026, 5, 31)) -> DataFrame:
+    """Each seller's balance at the end of `as_of`."""
+    return statements.balance_as_of(balances.daily_balance(_raw(spark, base)), as_of)
+
+
+def negative_balance_days(spark: SparkSession, base: str) -> DataFrame:
+    """Sellers whose balance went below zero."""
+    return statements.negative_balance_days(balances.daily_balance(_raw(spark, base)))
+
+
+def platform_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Platform-wide daily flows and balance."""
+    return statements.platform_daily_totals(balances.daily_balance(_raw(spark, base)))
+
+
+def seller_recent_features(spark: SparkSession, base: str) -> DataFrame:
+    """Trailing 7- and 30-day seller features."""
+    return statements.seller_recent_features(balances.daily_balance(_raw(spark, base)))
+
+
+def seller_total_check(spark: SparkSession, base: str) -> DataFrame:
+    """Latest balance against total net change, per seller of the published mart."""
+    return statements.seller_total_check(_snapshot(spark, base))
+
+
+def snapshot_vs_recompute(spark: SparkSession, base: str) -> DataFrame:
+    """Disagreements between the published mart and a fresh recomputation from raw."""
+    return statements.snapshot_vs_recompute(
+        _snapshot(spark, base), balances.daily_balance(_raw(spark, base))
+    )
