@@ -144,3 +144,44 @@ SELECT dt, seller_id, CAST(inflow AS DECIMAL(38,2)) AS inflow,
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_balance
 FROM balance_snapshot
 """
+
+FULL_REBUILD_SQL = balance_sql("ledger_upload")
+
+MART_FULL_REFRESH_SQL = (
+    "SELECT *, CAST(year(dt) * 100 + month(dt) AS INTEGER) AS month FROM ("
+    + balance_sql("ledger_raw") + ")"
+)
+
+INCREMENTAL_BALANCE_SQL = balance_sql(
+    "(SELECT event_id, event_ts, seller_id, event_type, currency, amount, signed_amount,"
+    " direction, source_system FROM ledger_raw UNION ALL SELECT * FROM ledger_upload)"
+)
+
+_SNAPSHOT_AS_MART = """
+  SELECT dt, seller_id, CAST(inflow AS DECIMAL(38,2)) AS inflow,
+         CAST(outflow AS DECIMAL(38,2)) AS outflow, CAST(net_change AS DECIMAL(38,2)) AS net_change,
+         CAST(running_balance AS DECIMAL(38,2)) AS running_balance
+  FROM balance_snapshot"""
+
+
+def _merge_sql(updates: str) -> str:
+    return f"""
+WITH u AS ({updates}), t AS ({_SNAPSHOT_AS_MART})
+SELECT * FROM t WHERE NOT EXISTS (
+  SELECT 1 FROM u WHERE u.seller_id = t.seller_id AND u.dt = t.dt)
+UNION ALL SELECT * FROM u
+"""
+
+
+MART_UPSERT_SQL = _merge_sql(balance_sql("ledger_upload"))
+
+DAILY_BALANCE_UPSERT_SQL = _merge_sql(
+    "WITH daily AS ("
+    + _FLOWS.format(
+        source="(SELECT * FROM ledger_raw WHERE event_ts IS NOT NULL AND seller_id IS NOT NULL)"
+    )
+    + """) SELECT dt, seller_id, inflow, outflow, net_change,
+       CAST(sum(net_change) OVER (PARTITION BY seller_id ORDER BY dt
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_balance
+FROM daily"""
+)

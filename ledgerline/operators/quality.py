@@ -402,3 +402,54 @@ SELECT 'error_row_rate' AS name, 'error' AS severity,
        CAST(CASE WHEN total_rows > 0 THEN error_rows / total_rows ELSE 0.0 END AS DOUBLE) AS rate
 FROM c
 """
+
+
+def report_by_day_sql(source: str, text: bool = False) -> str:
+    """Oracle SQL of the five checks per event day over a table or subquery; one row per
+    (dt, check) with the day's blocking flag."""
+    return f"""
+WITH src AS (SELECT *, CAST(event_ts AS DATE) AS dt FROM {source}),
+per_id AS (
+  SELECT dt, event_id, count(*) AS n,
+         sum(CASE WHEN event_id IS NULL OR event_id = '' OR event_ts IS NULL
+                   OR seller_id IS NULL OR seller_id = '' THEN 1 ELSE 0 END) AS c1,
+         sum(CASE WHEN {_TEXT_AMOUNT_BAD if text else _TYPED_AMOUNT_BAD} THEN 1 ELSE 0 END) AS c3,
+         sum(CASE WHEN coalesce(event_type IN ('order','payout','refund','fee'), false)
+                   AND coalesce(direction IN ('in','out'), false) THEN 0 ELSE 1 END) AS c4
+  FROM src GROUP BY dt, event_id),
+t AS (
+  SELECT dt, sum(n) AS total_rows, sum(c1) AS f1,
+         sum(CASE WHEN n > 1 THEN n ELSE 0 END) AS f2, sum(c3) AS f3, sum(c4) AS f4
+  FROM per_id GROUP BY dt),
+r AS (SELECT *, (f1 + f2 + f3) / total_rows AS err_rate FROM t),
+checks AS (
+  SELECT dt, 'required_fields_not_null' AS name, 'error' AS severity, f1 = 0 AS passed,
+         f1 AS failed_rows, CAST(NULL AS DOUBLE) AS rate FROM r
+  UNION ALL SELECT dt, 'unique_event_id', 'error', f2 = 0, f2, NULL FROM r
+  UNION ALL SELECT dt, 'amount_within_range', 'error', f3 = 0, f3, NULL FROM r
+  UNION ALL SELECT dt, 'categorical_domains', 'warning', f4 = 0, f4, NULL FROM r
+  UNION ALL SELECT dt, 'error_row_rate', 'error', err_rate <= 0.02, 0, err_rate FROM r)
+SELECT checks.dt, name, severity, passed, CAST(failed_rows AS BIGINT) AS failed_rows,
+       CAST(rate AS DOUBLE) AS rate, CAST(total_rows AS BIGINT) AS total_rows,
+       (f1 > 0 OR f2 > 0 OR f3 > 0 OR err_rate > 0.02) AS blocking
+FROM checks JOIN r ON checks.dt IS NOT DISTINCT FROM r.dt
+"""
+
+
+DQ_METRICS_BY_DAY_SQL = (
+    "SELECT dt, name, severity, passed, failed_rows, rate, total_rows FROM ("
+    + report_by_day_sql("ledger_raw") + ")"
+)
+
+DQ_GATE_SQL = f"""
+WITH rep AS ({DQ_REPORT_SQL})
+SELECT max(total_rows) AS total_rows, bool_or(blocking) AS blocking,
+       coalesce(list(name ORDER BY position) FILTER (WHERE NOT passed), []) AS failed_checks,
+       CAST(count(*) FILTER (WHERE NOT passed AND severity = 'warning') AS INTEGER) AS warnings
+FROM rep
+"""
+
+RAW_GATE_DAY_SQL = report_sql(
+    "(SELECT * FROM ledger_raw WHERE CAST(event_ts AS DATE) = DATE '2026-06-15')"
+)
+FILE_AUDIT_SQL = DQ_TEXT_REPORT_SQL

@@ -13,8 +13,20 @@ from pyspark.sql import functions as F
 
 import datetime as _dt
 
-from ledgerline.operators import assertions, balances, quality, reports, staging, statements
-from ledgerline.sources.storage import read_table
+from ledgerline.operators import (
+    assertions,
+    balances,
+    faults,
+    quality,
+    reports,
+    staging,
+    statements,
+)
+from ledgerline.plans import jobs
+from ledgerline.schema import EVENTS, TOTAL
+from ledgerline.sources import files, raw_table
+from ledgerline.sources.mart_table import VersionedTable, publish_mart
+from ledgerline.sources.storage import materialize, read_table, work_dir
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -243,3 +255,180 @@ def snapshot_vs_recompute(spark: SparkSession, base: str) -> DataFrame:
     return statements.snapshot_vs_recompute(
         _snapshot(spark, base), balances.daily_balance(_raw(spark, base))
     )
+
+
+# Tables and jobs that write -------------------------------------------------------------
+# Each run writes into a fresh folder under the shared checkpoint folder: the raw table
+# is built day-partitioned from `ledger_raw` (keeping its load times) and the published
+# mart from `balance_snapshot`, then the job runs and its result is read back.
+
+def _raw_table(spark: SparkSession, base: str, purpose: str) -> tuple[str, str]:
+    work = work_dir(spark, purpose)
+    raw_path = f"{work}/raw"
+    raw_table.write_raw(_raw(spark, base), raw_path, mode="append")
+    return work, raw_path
+
+
+def _published_snapshot(spark: SparkSession, base: str, work: str) -> VersionedTable:
+    mart = VersionedTable(spark, f"{work}/mart")
+    snap = _snapshot(spark, base).select(
+        "dt", "seller_id", *[F.col(c).cast(TOTAL).alias(c) for c in
+                             ["inflow", "outflow", "net_change", "running_balance"]]
+    )
+    publish_mart(mart, snap)
+    return mart
+
+
+def raw_table_write(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the delivered file into a new day-partitioned raw table, stamped with one
+    load time, and reads it back with its event_date partition column."""
+    path = f"{work_dir(spark, 'raw-write')}/raw"
+    raw_table.write_raw(raw_table.stamp_loaded_at(_upload(spark, base)), path, mode="append")
+    return raw_table.read_raw(spark, path)
+
+
+def raw_day_scan(spark: SparkSession, base: str, ds: _dt.date = _dt.date(2026, 6, 15)) -> DataFrame:
+    """One day of the raw table, read from its partition only."""
+    _, raw_path = _raw_table(spark, base, "day-scan")
+    return raw_table.raw_day(spark, raw_path, ds)
+
+
+def load_day(spark: SparkSession, base: str, ds: _dt.date = _dt.date(2026, 6, 30)) -> DataFrame:
+    """The raw table after replacing day ds with the delivered file's rows for that day."""
+    _, raw_path = _raw_table(spark, base, "load-day")
+    raw_table.load_day(raw_path, _upload(spark, base), ds)
+    return raw_table.read_raw(spark, raw_path).select(*raw_table.RAW_COLUMNS)
+
+
+def load_all(spark: SparkSession, base: str) -> DataFrame:
+    """The raw table after a full reload from the delivered file."""
+    _, raw_path = _raw_table(spark, base, "load-all")
+    raw_table.load_all(raw_path, _upload(spark, base))
+    return raw_table.read_raw(spark, raw_path).select(*raw_table.RAW_COLUMNS)
+
+
+def gated_load_day(spark: SparkSession, base: str, ds: _dt.date = _dt.date(2026, 6, 30)) -> DataFrame:
+    """The raw table after a check-before-write load of day ds: unchanged when the file's
+    slice for the day fails the gate."""
+    _, raw_path = _raw_table(spark, base, "gated-load")
+    jobs.gated_load_day(spark, raw_path, _upload(spark, base), ds)
+    return raw_table.read_raw(spark, raw_path).select(*raw_table.RAW_COLUMNS)
+
+
+def raw_gate_day(spark: SparkSession, base: str, ds: _dt.date = _dt.date(2026, 6, 15)) -> DataFrame:
+    """The gate's five checks on one day of the raw table; `quality.enforce` on the same
+    report fails a run when it blocks."""
+    _, raw_path = _raw_table(spark, base, "gate-day")
+    return jobs.gate_day(spark, raw_path, ds)
+
+
+def daily_run(spark: SparkSession, base: str, ds: _dt.date = _dt.date(2026, 7, 1)) -> DataFrame:
+    """One scheduled run for day ds; one row: loaded rows, the gate's verdict, and whether
+    the mart was published."""
+    work, raw_path = _raw_table(spark, base, "daily-run")
+    mart = _published_snapshot(spark, base, work)
+    result = jobs.daily_run(spark, raw_path, _upload(spark, base), mart, ds,
+                            raise_on_failure=False)
+    return spark.createDataFrame(
+        [(ds, result.loaded_rows, result.has_blocking_failures, result.mart_published)],
+        "ds date, loaded_rows long, has_blocking_failures boolean, mart_published boolean",
+    )
+
+
+def backfill_days(spark: SparkSession, base: str,
+                  first: _dt.date = _dt.date(2026, 6, 28),
+                  last: _dt.date = _dt.date(2026, 7, 3)) -> DataFrame:
+    """Loads and gates each day from `first` to `last`, then rebuilds the mart once."""
+    work, raw_path = _raw_table(spark, base, "backfill")
+    mart = _published_snapshot(spark, base, work)
+    days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    return jobs.backfill_days(spark, raw_path, _upload(spark, base), mart, days,
+                              f"{work}/progress")
+
+
+def full_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    """The mart as written by a full rebuild from the delivered file. The assertions run
+    after the write; their verdict is reported by `assertions.enforce_suite`."""
+    work, raw_path = _raw_table(spark, base, "full-rebuild")
+    mart = _published_snapshot(spark, base, work)
+    return jobs.full_rebuild(spark, raw_path, _upload(spark, base), mart,
+                             raise_on_failure=False).select(*jobs.balances_cols())
+
+
+def mart_full_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The new mart version, month-partitioned, replacing the published one entirely."""
+    work = work_dir(spark, "mart-refresh")
+    mart = _published_snapshot(spark, base, work)
+    return jobs.mart_full_refresh(spark, _raw(spark, base), mart).select(
+        *jobs.balances_cols(), "month"
+    )
+
+
+def mart_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The published mart after merging balances computed from the delivered file."""
+    work = work_dir(spark, "mart-upsert")
+    mart = _published_snapshot(spark, base, work)
+    return jobs.mart_upsert(mart, balances.daily_balance(_upload(spark, base)))
+
+
+def daily_balance_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy: balances straight from raw rows, merged into the published mart."""
+    work = work_dir(spark, "legacy-upsert")
+    mart = _published_snapshot(spark, base, work)
+    return jobs.mart_upsert(mart, balances.balances_from_raw(_raw(spark, base)))
+
+
+def incremental_balance(spark: SparkSession, base: str) -> DataFrame:
+    """The mart over raw history updated incrementally with the delivered file."""
+    work, raw_path = _raw_table(spark, base, "incremental")
+    mart = VersionedTable(spark, f"{work}/mart")
+    publish_mart(mart, balances.daily_balance(_raw(spark, base)))
+    return jobs.incremental_balance(spark, raw_path, mart, _upload(spark, base),
+                                    f"{work}/openings")
+
+
+# Files ----------------------------------------------------------------------------------
+
+def file_audit(spark: SparkSession, base: str) -> DataFrame:
+    """The five checks on the delivered text file, loading nothing. `audit_file` is the
+    command-line form that prints the summary and fails on a blocking check."""
+    return quality.dq_report(_text(spark, base))
+
+
+def audit_file(spark: SparkSession, csv_path: str) -> list:
+    """Reads a delivered CSV file as text, prints one summary line per check, and raises
+    DQCheckFailed when an error check fails."""
+    report = quality.dq_report(files.read_events_csv(spark, csv_path, as_text=True))
+    rows = [r.asDict() for r in report.collect()]
+    print(quality.summary_lines(rows))
+    if any(r["blocking"] for r in rows):
+        raise quality.DQCheckFailed(quality.summary_lines(rows), rows)
+    return rows
+
+
+def csv_typed_scan(spark: SparkSession, base: str) -> DataFrame:
+    """The text file parsed under the typed schema; raises MalformedFile, with no output,
+    when any value does not parse."""
+    return files.parse_strict(_text(spark, base))
+
+
+def typed_parse_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """The text file's rows that parse, typed; the others go to a quarantine table with
+    the first failing column as reason."""
+    work = work_dir(spark, "quarantine")
+    files.parse_with_quarantine(_text(spark, base), f"{work}/good", f"{work}/quarantine")
+    return spark.read.schema(EVENTS).parquet(f"{work}/good")
+
+
+def csv_export(spark: SparkSession, base: str) -> DataFrame:
+    """The delivered file exported as one headered CSV file; returns its numbered lines."""
+    lines = files.csv_lines(_upload(spark, base))
+    path = f"{work_dir(spark, 'csv-export')}/events.csv"
+    staged = materialize(lines, f"{path}.lines")
+    files.write_csv(staged, path)
+    return staged
+
+
+def inject_faults(spark: SparkSession, base: str) -> DataFrame:
+    """A dirty copy of the delivered file with 2% injected faults."""
+    return faults.inject_faults(_upload(spark, base), 0.02)
