@@ -17,8 +17,10 @@ from ledgerline.operators import (
     assertions,
     balances,
     faults,
+    outliers,
     quality,
     reports,
+    sketches,
     staging,
     statements,
 )
@@ -432,3 +434,30 @@ def csv_export(spark: SparkSession, base: str) -> DataFrame:
 def inject_faults(spark: SparkSession, base: str) -> DataFrame:
     """A dirty copy of the delivered file with 2% injected faults."""
     return faults.inject_faults(_upload(spark, base), 0.02)
+
+
+# Sketches and outliers -----------------------------------------------------------------
+
+def approx_active_sellers_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct active sellers per day of the staged ledger."""
+    return sketches.active_sellers_daily(staging.staged_events(_raw(spark, base)))
+
+
+def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated amount quantiles per event type over all raw rows."""
+    return sketches.amount_quantiles(_raw(spark, base))
+
+
+def approx_distinct_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct event ids and redelivered rows of raw."""
+    return sketches.distinct_ids(_raw(spark, base))
+
+
+def approx_heavy_sellers(spark: SparkSession, base: str) -> DataFrame:
+    """Sellers holding at least 1% of raw rows."""
+    return sketches.heavy_sellers(_raw(spark, base))
+
+
+def amount_outliers_learned(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered-file amounts flagged against bounds learned from the staged raw history."""
+    return outliers.learned_outliers(staging.staged_events(_raw(spark, base)), _upload(spark, base))
