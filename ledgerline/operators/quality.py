@@ -75,20 +75,22 @@ def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
-def check_counts(
+def id_counts(
     events: DataFrame, group_by: list[Column] | None = None, max_amount=DEFAULT_MAX_AMOUNT
 ) -> DataFrame:
-    """One row per group (one row overall when `group_by` is empty) with total_rows and the
-    failed_rows of checks 1-4, in one scan and one shuffle on (group, event_id)."""
-    group_by = group_by or []
-    keys = [c.alias(f"_g{i}") for i, c in enumerate(group_by)]
-    key_names = [f"_g{i}" for i in range(len(group_by))]
-    per_id = events.groupBy(*keys, F.col("event_id")).agg(
+    """Per (group keys `_g0`..., event_id): rows n and the per-row counters of checks 1, 3
+    and 4, summed map-side before the shuffle."""
+    keys = [c.alias(f"_g{i}") for i, c in enumerate(group_by or [])]
+    return events.groupBy(*keys, F.col("event_id")).agg(
         F.count(F.lit(1)).alias("n"),
         _count_if(missing_required(events)).alias("c1"),
         _count_if(amount_out_of_range(events, max_amount)).alias("c3"),
         _count_if(outside_domains(events)).alias("c4"),
     )
+
+
+def counts_from_ids(per_id: DataFrame, key_names: list[str]) -> DataFrame:
+    """total_rows and failed_rows of checks 1-4 per group, from per-id counters."""
     aggs = [
         F.sum("n").cast("long").alias("total_rows"),
         F.sum("c1").cast("long").alias("f1"),
@@ -104,6 +106,20 @@ def check_counts(
     )
 
 
+def check_counts(
+    events: DataFrame, group_by: list[Column] | None = None, max_amount=DEFAULT_MAX_AMOUNT
+) -> DataFrame:
+    """One row per group (one row overall when `group_by` is empty) with total_rows and the
+    failed_rows of checks 1-4, in one scan and one shuffle on (group, event_id)."""
+    per_id = id_counts(events, group_by, max_amount)
+    return counts_from_ids(per_id, [f"_g{i}" for i in range(len(group_by or []))])
+
+
+def report_rows(counts: DataFrame, threshold: float, keep: list[str]) -> DataFrame:
+    """The five report rows per row of `counts` (see check_counts), keeping `keep` columns."""
+    return _report_rows(counts, threshold, keep)
+
+
 def _report_rows(counts: DataFrame, threshold: float, keep: list[str]) -> DataFrame:
     total = F.col("total_rows")
     error_rows = F.col("f1") + F.col("f2") + F.col("f3")
@@ -453,3 +469,8 @@ RAW_GATE_DAY_SQL = report_sql(
     "(SELECT * FROM ledger_raw WHERE CAST(event_ts AS DATE) = DATE '2026-06-15')"
 )
 FILE_AUDIT_SQL = DQ_TEXT_REPORT_SQL
+
+STREAM_DQ_METRICS_SQL = (
+    "SELECT dt, name, severity, passed, failed_rows, rate, total_rows FROM ("
+    + report_by_day_sql("ledger_upload") + ")"
+)

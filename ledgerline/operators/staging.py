@@ -112,3 +112,9 @@ SELECT event_id, event_ts, seller_id, event_type, currency, amount,
        source_system
 FROM ledger_upload
 """
+
+STREAM_STAGED_EVENTS_SQL = STAGED_EVENTS_SQL.replace(
+    "FROM ledger_raw",
+    "FROM (SELECT event_id, event_ts, seller_id, event_type, currency, amount, signed_amount,"
+    " direction, source_system FROM ledger_raw UNION ALL SELECT * FROM ledger_upload)",
+)

@@ -29,6 +29,7 @@ from ledgerline.schema import EVENTS, TOTAL
 from ledgerline.sources import files, raw_table
 from ledgerline.sources.mart_table import VersionedTable, publish_mart
 from ledgerline.sources.storage import materialize, read_table, work_dir
+from ledgerline.streaming import jobs as streams
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -461,3 +462,57 @@ def approx_heavy_sellers(spark: SparkSession, base: str) -> DataFrame:
 def amount_outliers_learned(spark: SparkSession, base: str) -> DataFrame:
     """Delivered-file amounts flagged against bounds learned from the staged raw history."""
     return outliers.learned_outliers(staging.staged_events(_raw(spark, base)), _upload(spark, base))
+
+
+# Streaming ------------------------------------------------------------------------------
+# The delivered file is split into several files in a landing folder and streamed one
+# file per micro-batch until drained; the result is read back from the job's tables.
+
+LANDING_FILES = 4
+
+
+def _landing(spark: SparkSession, base: str, work: str) -> str:
+    landing = f"{work}/landing"
+    _upload(spark, base).repartition(LANDING_FILES, "event_id").write.parquet(landing)
+    return landing
+
+
+def stream_ingest_raw(spark: SparkSession, base: str) -> DataFrame:
+    """The raw table after streaming the delivered file into it."""
+    work, raw_path = _raw_table(spark, base, "stream-ingest")
+    landing = _landing(spark, base, work)
+    streams.ingest_raw(spark, landing, raw_path, f"{work}/checkpoint", max_files_per_trigger=1)
+    return raw_table.read_raw(spark, raw_path).select(*raw_table.RAW_COLUMNS)
+
+
+def stream_staged_events(spark: SparkSession, base: str) -> DataFrame:
+    """Staged events over raw history plus the streamed delivered file."""
+    work = work_dir(spark, "stream-staged")
+    landing = _landing(spark, base, work)
+    log = f"{work}/kept"
+    streams.seed_dedup_log(_raw(spark, base), log)
+    streams.dedup_stream(spark, landing, log, f"{work}/checkpoint", max_files_per_trigger=1)
+    return streams.read_dedup_log(spark, log)
+
+
+def stream_daily_balance(spark: SparkSession, base: str) -> DataFrame:
+    """The balance mart kept current while the delivered file streams in."""
+    work, raw_path = _raw_table(spark, base, "stream-balance")
+    mart = VersionedTable(spark, f"{work}/mart")
+    publish_mart(mart, balances.daily_balance(_raw(spark, base)))
+    landing = _landing(spark, base, work)
+    streams.balance_stream(spark, landing, raw_path, mart, f"{work}/checkpoint",
+                           max_files_per_trigger=1)
+    return mart.read().select(*jobs.balances_cols())
+
+
+def stream_dq_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Per-day quality metrics of the delivered file, computed as it streams in."""
+    work = work_dir(spark, "stream-dq")
+    landing = _landing(spark, base, work)
+    metrics = f"{work}/metrics"
+    streams.dq_metrics_stream(spark, landing, metrics, f"{work}/counters",
+                              f"{work}/checkpoint", max_files_per_trigger=1)
+    return spark.read.parquet(metrics).select(
+        "dt", "name", "severity", "passed", "failed_rows", "rate", "total_rows"
+    )

@@ -16,9 +16,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerline.functions import day_of
 from ledgerline.schema import EVENT_COLUMNS, EVENT_DATE, LOADED_AT, RAW_EVENTS
-from ledgerline.sources.storage import materialize, work_dir
+from ledgerline.sources.storage import materialize, path_exists, work_dir
 
 RAW_COLUMNS = [*EVENT_COLUMNS, LOADED_AT]
+# Hidden sub-folder where continuous ingestion commits rows through Spark's file sink.
+STREAM_AREA = "_stream"
 
 
 def stamp_loaded_at(events: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
@@ -50,9 +52,21 @@ def write_raw(events: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The raw table with its event_date partition column."""
+    """The raw table with its event_date partition column: rows of batch loads plus rows
+    committed by continuous ingestion, if any."""
     schema = StructType([*RAW_EVENTS.fields, StructField(EVENT_DATE, DateType())])
-    return spark.read.schema(schema).parquet(path)
+    parts = []
+    if path_exists(spark, path):
+        parts.append(spark.read.schema(schema).parquet(path))
+    stream_area = f"{path.rstrip('/')}/{STREAM_AREA}"
+    if path_exists(spark, f"{stream_area}/_spark_metadata"):
+        parts.append(spark.read.schema(schema).parquet(stream_area))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def raw_day(spark: SparkSession, path: str, ds: _dt.date) -> DataFrame:
