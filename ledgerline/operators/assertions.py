@@ -91,31 +91,48 @@ def negative_flows(mart: DataFrame) -> DataFrame:
     return mart.where((F.col("inflow") < 0) | (F.col("outflow") < 0))
 
 
-def _count_rows(df: DataFrame, assertion: str, model: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(assertion).alias("assertion"), F.lit(model).alias("model"), "failures"
+def suite(staged: DataFrame, mart: DataFrame) -> DataFrame:
+    """The eleven assertions, one row each: assertion, model, failures, passed.
+
+    Three passes over the staged events (not-null counts, repeated ids, bad category
+    values for both columns in one grouping) and one over the mart (all four not-null
+    counts and both invariants as conditional counts). Callers that also build the mart
+    from the staged events should pass them materialized, so they are computed once."""
+    staging_nulls = staged.agg(
+        *[F.sum(F.col(c).isNull().cast("long")).alias(f"not_null_{c}") for c in STAGING_NOT_NULL]
+    )
+    repeated = unique_values(staged, "event_id").agg(
+        F.count(F.lit(1)).alias("unique_event_id")
+    )
+    bad_values = accepted_values(staged).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    accepted = bad_values.agg(
+        *[F.sum(F.when(F.col("column_name") == c, F.col("n")).otherwise(0)).cast("long")
+          .alias(f"accepted_values_{c}") for c in ACCEPTED]
+    )
+    gap = F.abs(F.col("net_change") - (F.col("inflow") - F.col("outflow")))
+    mart_counts = mart.agg(
+        *[F.sum(F.col(c).isNull().cast("long")).alias(f"not_null_{c}") for c in MART_NOT_NULL],
+        F.sum(F.coalesce(gap > decimal_lit("0.01"), F.lit(False)).cast("long"))
+        .alias("assert_balance_reconciles"),
+        F.sum(F.coalesce((F.col("inflow") < 0) | (F.col("outflow") < 0), F.lit(False))
+              .cast("long")).alias("assert_inflow_outflow_non_negative"),
     )
 
-
-def suite(staged: DataFrame, mart: DataFrame) -> DataFrame:
-    """The eleven assertions, one row each: assertion, model, failures, passed."""
-    nn = not_null(staged, mart).select(
-        F.concat(F.lit("not_null_"), F.col("column_name")).alias("assertion"), "model", "failures"
+    def rows(counts: DataFrame, model: str, names: list[str]) -> DataFrame:
+        entries = [
+            F.struct(F.lit(n).alias("assertion"), F.lit(model).alias("model"),
+                     F.coalesce(F.col(n), F.lit(0)).cast("long").alias("failures"))
+            for n in names
+        ]
+        return counts.select(F.inline(F.array(*entries)))
+
+    out = (
+        rows(staging_nulls, "staging", [f"not_null_{c}" for c in STAGING_NOT_NULL])
+        .unionByName(rows(repeated, "staging", ["unique_event_id"]))
+        .unionByName(rows(accepted, "staging", [f"accepted_values_{c}" for c in ACCEPTED]))
+        .unionByName(rows(mart_counts, "mart", [f"not_null_{c}" for c in MART_NOT_NULL]
+                          + ["assert_balance_reconciles", "assert_inflow_outflow_non_negative"]))
     )
-    accepted = accepted_values(staged)
-    parts = [
-        nn,
-        _count_rows(unique_values(staged, "event_id"), "unique_event_id", "staging"),
-        *[
-            _count_rows(accepted.where(F.col("column_name") == c), f"accepted_values_{c}", "staging")
-            for c in ACCEPTED
-        ],
-        _count_rows(not_reconciled(mart), "assert_balance_reconciles", "mart"),
-        _count_rows(negative_flows(mart), "assert_inflow_outflow_non_negative", "mart"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     return out.select("assertion", "model", "failures", (F.col("failures") == 0).alias("passed"))
 
 

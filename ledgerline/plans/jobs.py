@@ -201,23 +201,23 @@ def incremental_balance(
     )
     starts = touched.groupBy("seller_id").agg(F.min("dt").alias("from_dt"))
     starts = materialize(starts, work_dir(spark, "affected"))
+    # One row per affected seller: sized once, then reused by every join below.
+    starts = bounded_broadcast(starts)
 
     raw_table.write_raw(new_rows, raw_path, mode="append")
     raw = raw_table.read_raw(spark, raw_path)
     earliest = starts.select(F.min("from_dt")).scalar()
-    in_scope = raw.where(F.col(EVENT_DATE) >= earliest).join(
-        bounded_broadcast(starts), "seller_id"
-    ).where(day_of("event_ts") >= F.col("from_dt"))
+    in_scope = raw.where(F.col(EVENT_DATE) >= earliest).join(starts, "seller_id").where(day_of("event_ts") >= F.col("from_dt"))
     candidate_ids = staging.valid_key_filter(in_scope).select("event_id")
     copies = raw.join(
         bounded_broadcast(candidate_ids.distinct()), "event_id", "left_semi"
     ).select(*raw_table.RAW_COLUMNS)
-    kept = staging.staged_events(copies).join(bounded_broadcast(starts), "seller_id").where(
+    kept = staging.staged_events(copies).join(starts, "seller_id").where(
         day_of("event_ts") >= F.col("from_dt")
     ).select(*EVENT_COLUMNS)
 
     openings = (
-        previous.join(bounded_broadcast(starts), "seller_id")
+        previous.join(starts, "seller_id")
         .where(F.col("dt") < F.col("from_dt"))
         .groupBy("seller_id")
         .agg(F.max_by("running_balance", "dt").cast(TOTAL).alias("opening_balance"))
@@ -238,7 +238,7 @@ def incremental_balance(
             .alias("running_balance"),
         )
     )
-    unchanged = previous.join(bounded_broadcast(starts), "seller_id", "left").where(
+    unchanged = previous.join(starts, "seller_id", "left").where(
         F.col("from_dt").isNull() | (F.col("dt") < F.col("from_dt"))
     ).select(*balances_cols())
     publish_mart(mart, unchanged.unionByName(recomputed))

@@ -180,8 +180,11 @@ def assert_non_negative(spark: SparkSession, base: str) -> DataFrame:
 
 def assertion_suite(spark: SparkSession, base: str) -> DataFrame:
     """The eleven assertions on staged events and the published mart. A scheduled run
-    passes this report to `assertions.enforce_suite`, which fails the job on violations."""
-    return assertions.suite(staging.staged_events(_raw(spark, base)), _snapshot(spark, base))
+    passes this report to `assertions.enforce_suite`, which fails the job on violations.
+    The staged events are written once to the shared folder, since three assertions
+    read them."""
+    staged = materialize(staging.staged_events(_raw(spark, base)), work_dir(spark, "staged"))
+    return assertions.suite(staged, _snapshot(spark, base))
 
 
 def key_constraints(spark: SparkSession, base: str) -> DataFrame:

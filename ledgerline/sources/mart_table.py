@@ -27,6 +27,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._published: tuple[str, StructType] | None = None
 
     @property
     def log_path(self) -> str:
@@ -38,9 +39,11 @@ class VersionedTable:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/versions/{version}"
         out = df
+        if partition_by:
+            # Clustered by partition value; AQE splits oversized ones and merges small ones.
+            out = out.hint("rebalance", *partition_by)
         if sort_by:
-            keys = [*(partition_by or []), *sort_by]
-            out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            out = out.sortWithinPartitions(*(partition_by or []), *sort_by)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -49,6 +52,7 @@ class VersionedTable:
             [(version, path, df.schema.json())], "version string, path string, schema string"
         )
         entry.write.mode("append").parquet(self.log_path)
+        self._published = (path, df.schema)
         return path
 
     def current(self) -> tuple[str, StructType] | None:
@@ -65,8 +69,9 @@ class VersionedTable:
         return top[0]["path"], StructType.fromJson(json.loads(top[0]["schema"]))
 
     def read(self) -> DataFrame:
-        """The current version."""
-        found = self.current()
+        """The current version. A writer reads back what it has just published without
+        consulting the log again."""
+        found = self._published or self.current()
         if found is None:
             raise FileNotFoundError(f"no version published under {self.root}")
         path, schema = found

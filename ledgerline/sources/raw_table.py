@@ -30,11 +30,12 @@ def stamp_loaded_at(events: DataFrame, loaded_at: _dt.datetime | None = None) ->
 
 
 def _layout(rows: DataFrame) -> DataFrame:
-    # Range partitioning on (day, seller, time) splits a hot day, and the hot seller
-    # within it, over several writer tasks; each file is sorted by seller and time.
+    # One shuffle clustered by day; AQE's rebalance splits a hot day over several writer
+    # tasks and merges small days, with no sampling pass over the input. Each file is
+    # sorted by seller and time.
     return (
         rows.withColumn(EVENT_DATE, day_of("event_ts"))
-        .repartitionByRange(EVENT_DATE, "seller_id", "event_ts")
+        .hint("rebalance", EVENT_DATE)
         .sortWithinPartitions(EVENT_DATE, "seller_id", "event_ts")
     )
 
