@@ -13,24 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import bounded_broadcast
+from ledgerline.sources.storage import materialize, work_dir
 
 FENCE = 3.0
 MIN_HISTORY = 30
 ACCURACY = 1000
 
 
-def _fences(history: DataFrame, keys: list[str]) -> DataFrame:
+def fences(history: DataFrame) -> DataFrame:
+    """Fences per (event_type, seller_id) and per event_type alone (seller_id NULL, level
+    'event_type'), from one pass over the history: a rollup computes both levels."""
     q = F.percentile_approx(F.col("amount").cast("double"), [0.25, 0.75], ACCURACY)
-    return (
+    by = (
         history.where(F.col("amount").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("history_rows"), q.alias("_q"))
-        .select(
-            *keys,
-            "history_rows",
-            (F.col("_q")[0] - F.lit(FENCE) * (F.col("_q")[1] - F.col("_q")[0])).alias("lower"),
-            (F.col("_q")[1] + F.lit(FENCE) * (F.col("_q")[1] - F.col("_q")[0])).alias("upper"),
-        )
+        .rollup("event_type", "seller_id")
+        .agg(F.count(F.lit(1)).alias("history_rows"), q.alias("_q"),
+             F.grouping_id().alias("_level"))
+    )
+    iqr = F.col("_q")[1] - F.col("_q")[0]
+    return by.where(F.col("_level") < 3).select(
+        "event_type",
+        "seller_id",
+        F.when(F.col("_level") == 0, F.lit("seller_type")).otherwise(F.lit("event_type"))
+        .alias("level"),
+        "history_rows",
+        (F.col("_q")[0] - F.lit(FENCE) * iqr).alias("lower"),
+        (F.col("_q")[1] + F.lit(FENCE) * iqr).alias("upper"),
     )
 
 
@@ -38,17 +46,21 @@ def learned_outliers(history: DataFrame, events: DataFrame,
                      min_history: int = MIN_HISTORY) -> DataFrame:
     """Every row of `events` with the bounds applied to it, where they came from
     (seller_type, event_type or none) and whether its amount lies outside them."""
-    by_seller = _fences(history, ["seller_id", "event_type"]).where(
-        F.col("history_rows") >= min_history
+    # Written once: the fences are computed from the whole history, then sized and joined.
+    learned = bounded_broadcast(
+        materialize(fences(history), work_dir(history.sparkSession, "fences"))
     )
-    by_type = _fences(history, ["event_type"])
-    s = bounded_broadcast(by_seller).select(
-        "seller_id", "event_type", F.col("lower").alias("s_lower"), F.col("upper").alias("s_upper")
+    s = learned.where(
+        (F.col("level") == "seller_type") & (F.col("history_rows") >= min_history)
+    ).select("seller_id", "event_type", F.col("lower").alias("s_lower"),
+             F.col("upper").alias("s_upper"))
+    t = learned.where(F.col("level") == "event_type").select(
+        F.col("event_type").alias("_t_type"), F.col("lower").alias("t_lower"),
+        F.col("upper").alias("t_upper"),
     )
-    t = bounded_broadcast(by_type).select(
-        "event_type", F.col("lower").alias("t_lower"), F.col("upper").alias("t_upper")
+    joined = events.join(s, ["seller_id", "event_type"], "left").join(
+        t, F.col("event_type").eqNullSafe(F.col("_t_type")), "left"
     )
-    joined = events.join(s, ["seller_id", "event_type"], "left").join(t, ["event_type"], "left")
     lower = F.coalesce("s_lower", "t_lower")
     upper = F.coalesce("s_upper", "t_upper")
     basis = (

@@ -192,10 +192,7 @@ def incremental_balance(
 
     new_valid = staging.valid_key_filter(new_rows)
     new_ids = new_valid.select("event_id")
-    old_hits = staging.staged_events(
-        old_raw.join(bounded_broadcast(new_ids.distinct()), "event_id", "left_semi")
-        .select(*raw_table.RAW_COLUMNS)
-    )
+    old_hits = staging.staged_events(copies_of(spark, old_raw, new_ids))
     touched = new_valid.select("seller_id", day_of("event_ts").alias("dt")).unionByName(
         old_hits.select("seller_id", day_of("event_ts").alias("dt"))
     )
@@ -209,10 +206,9 @@ def incremental_balance(
     earliest = starts.select(F.min("from_dt")).scalar()
     in_scope = raw.where(F.col(EVENT_DATE) >= earliest).join(starts, "seller_id").where(day_of("event_ts") >= F.col("from_dt"))
     candidate_ids = staging.valid_key_filter(in_scope).select("event_id")
-    copies = raw.join(
-        bounded_broadcast(candidate_ids.distinct()), "event_id", "left_semi"
-    ).select(*raw_table.RAW_COLUMNS)
-    kept = staging.staged_events(copies).join(starts, "seller_id").where(
+    kept = staging.staged_events(copies_of(spark, raw, candidate_ids)).join(
+        starts, "seller_id"
+    ).where(
         day_of("event_ts") >= F.col("from_dt")
     ).select(*EVENT_COLUMNS)
 
@@ -245,6 +241,22 @@ def incremental_balance(
     return mart.read().select(*balances_cols())
 
 
+def copies_of(spark: SparkSession, raw: DataFrame, ids: DataFrame) -> DataFrame:
+    """Every raw row whose event_id is among `ids`. The days holding such rows are found
+    first from the id column alone (Parquet reads one column); full rows are then read
+    from those day partitions only. The day list is bounded by the calendar."""
+    wanted = bounded_broadcast(materialize(ids.distinct(), work_dir(spark, "wanted-ids")))
+    days = [
+        r[0] for r in raw.select("event_id", EVENT_DATE).join(wanted, "event_id", "left_semi")
+        .select(EVENT_DATE).distinct().collect()
+    ]
+    known = [d for d in days if d is not None]
+    in_days = F.col(EVENT_DATE).isin(known) if known else F.lit(False)
+    if len(known) < len(days):
+        in_days = in_days | F.col(EVENT_DATE).isNull()
+    return raw.where(in_days).join(wanted, "event_id", "left_semi").select(*raw_table.RAW_COLUMNS)
+
+
 def balances_cols() -> list[str]:
     return ["dt", "seller_id", "inflow", "outflow", "net_change", "running_balance"]
 
