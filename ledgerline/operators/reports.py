@@ -159,3 +159,77 @@ SELECT fr.dt, CAST(file_rows AS BIGINT) AS file_rows, CAST(coalesce(raw_rows, 0)
        CAST(coalesce(unseen_ids, 0) AS BIGINT) AS unseen_ids, coalesce(raw_rows, 0) > 0 AS is_reload
 FROM fr LEFT JOIN rr ON fr.dt = rr.dt LEFT JOIN u ON fr.dt = u.dt
 """
+
+
+def sign_direction_mismatches(raw: DataFrame) -> DataFrame:
+    """Rows whose signed_amount contradicts their direction or amount: an 'in' row with a
+    negative signed amount, an 'out' row with a positive one, or |signed_amount| differing
+    from amount. Balances use only the sign, so these rows move money the wrong way.
+    `reason` names the first contradiction found."""
+    signed, amount, direction = F.col("signed_amount"), F.col("amount"), F.col("direction")
+    reason = (
+        F.when((direction == "in") & (signed < 0), F.lit("in_with_negative_sign"))
+        .when((direction == "out") & (signed > 0), F.lit("out_with_positive_sign"))
+        .when(F.abs(signed) != amount, F.lit("magnitude_differs"))
+    )
+    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def source_quality_scorecard(raw: DataFrame) -> DataFrame:
+    """Per producer (source_system, NULL its own group): rows, rows missing a required
+    field, rows with an amount out of range, rows outside the category domains, rows
+    whose sign contradicts their direction, and the share of rows with any of these.
+    One grouped aggregate with map-side partial counts."""
+    from ledgerline.operators.quality import (
+        amount_out_of_range,
+        missing_required,
+        outside_domains,
+    )
+
+    signed, direction = F.col("signed_amount"), F.col("direction")
+    wrong_sign = F.coalesce(
+        ((direction == "in") & (signed < 0)) | ((direction == "out") & (signed > 0)), F.lit(False)
+    )
+    flags = {
+        "missing_required": missing_required(raw),
+        "amount_out_of_range": amount_out_of_range(raw),
+        "outside_domains": outside_domains(raw),
+        "wrong_sign": wrong_sign,
+    }
+    any_flag = F.lit(False)
+    for cond in flags.values():
+        any_flag = any_flag | cond
+    return raw.groupBy("source_system").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.sum(F.when(c, 1).otherwise(0)).cast("long").alias(name) for name, c in flags.items()],
+        (F.sum(F.when(any_flag, 1).otherwise(0)) / F.count(F.lit(1))).cast("double")
+        .alias("flagged_share"),
+    )
+
+
+SIGN_DIRECTION_MISMATCHES_SQL = """
+SELECT *, CASE WHEN direction = 'in' AND signed_amount < 0 THEN 'in_with_negative_sign'
+               WHEN direction = 'out' AND signed_amount > 0 THEN 'out_with_positive_sign'
+               ELSE 'magnitude_differs' END AS reason
+FROM ledger_raw
+WHERE (direction = 'in' AND signed_amount < 0) OR (direction = 'out' AND signed_amount > 0)
+   OR abs(signed_amount) <> amount
+"""
+
+SOURCE_QUALITY_SCORECARD_SQL = """
+WITH f AS (
+  SELECT source_system,
+    (event_id IS NULL OR event_id = '' OR event_ts IS NULL OR seller_id IS NULL OR seller_id = '') AS m,
+    (amount IS NULL OR abs(amount) > 10000) AS a,
+    NOT (coalesce(event_type IN ('order','payout','refund','fee'), false)
+         AND coalesce(direction IN ('in','out'), false)) AS d,
+    coalesce((direction = 'in' AND signed_amount < 0) OR (direction = 'out' AND signed_amount > 0), false) AS w
+  FROM ledger_raw)
+SELECT source_system, count(*) AS rows,
+       CAST(count(*) FILTER (WHERE m) AS BIGINT) AS missing_required,
+       CAST(count(*) FILTER (WHERE a) AS BIGINT) AS amount_out_of_range,
+       CAST(count(*) FILTER (WHERE d) AS BIGINT) AS outside_domains,
+       CAST(count(*) FILTER (WHERE w) AS BIGINT) AS wrong_sign,
+       CAST(count(*) FILTER (WHERE m OR a OR d OR w) AS DOUBLE) / count(*) AS flagged_share
+FROM f GROUP BY source_system
+"""

@@ -519,3 +519,15 @@ def stream_dq_metrics(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(metrics).select(
         "dt", "name", "severity", "passed", "failed_rows", "rate", "total_rows"
     )
+
+
+# Data-quality views by producer --------------------------------------------------------
+
+def sign_direction_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Raw rows whose signed amount contradicts their direction or amount."""
+    return reports.sign_direction_mismatches(_raw(spark, base))
+
+
+def source_quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Quality findings per producer system of raw."""
+    return reports.source_quality_scorecard(_raw(spark, base))
