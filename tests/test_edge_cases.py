@@ -109,3 +109,19 @@ def test_redelivery_content_compare_treats_nulls_equal(spark):
 
 def test_odd_tables_have_dirty_rows(data_dir):
     assert os.path.exists(os.path.join(data_dir, "odd", "ledger_raw.parquet"))
+
+
+def test_views_answer_sql_by_name(spark, data_dir):
+    from ledgerline.operators import balances
+    from ledgerline.sources.views import publish_views
+
+    raw_df = spark.read.parquet(os.path.join(data_dir, "sf0.001", "ledger_raw.parquet"))
+    names = publish_views(raw_df, prefix="t_")
+    by_sql = spark.sql(
+        f"SELECT seller_id, max(running_balance) AS top FROM {names['seller_balance_daily']} "
+        "GROUP BY seller_id"
+    )
+    direct = balances.daily_balance(raw_df).groupBy("seller_id").agg(
+        F.max("running_balance").alias("top"))
+    assert sorted(by_sql.collect()) == sorted(direct.collect())
+    assert spark.table(names["stg_events"]).count() == staging.staged_events(raw_df).count()
