@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerline.functions import day_of
 from ledgerline.schema import EVENT_COLUMNS, EVENT_DATE, LOADED_AT, RAW_EVENTS
-from ledgerline.sources.storage import materialize, path_exists, work_dir
+from ledgerline.sources.storage import materialize_counted, path_exists, work_dir
 
 RAW_COLUMNS = [*EVENT_COLUMNS, LOADED_AT]
 # Hidden sub-folder where continuous ingestion commits rows through Spark's file sink.
@@ -87,13 +87,12 @@ def load_day(
     leaving every other day untouched. An empty slice clears the day."""
     spark = file_rows.sparkSession
     day_slice = file_rows.where(day_of("event_ts") == F.lit(ds))
-    staged = materialize(
+    staged, count = materialize_counted(
         stamp_loaded_at(day_slice, loaded_at), work_dir(spark, "load-day-slice")
     )
-    count = staged.count()
     (
-        staged.sortWithinPartitions("seller_id", "event_ts")
-        .coalesce(max(1, min(staged.rdd.getNumPartitions(), 1 + count // 2_000_000)))
+        staged.hint("rebalance")
+        .sortWithinPartitions("seller_id", "event_ts")
         .write.mode("overwrite")
         .parquet(f"{raw_path.rstrip('/')}/{EVENT_DATE}={ds.isoformat()}")
     )
@@ -104,7 +103,8 @@ def load_all(raw_path: str, file_rows: DataFrame, loaded_at: _dt.datetime | None
     """Replaces the whole raw table with every file row (nothing filtered) and returns the
     count. The file is parsed into a staging folder before the table is touched."""
     spark = file_rows.sparkSession
-    staged = materialize(stamp_loaded_at(file_rows, loaded_at), work_dir(spark, "load-all"))
-    count = staged.count()
+    staged, count = materialize_counted(
+        stamp_loaded_at(file_rows, loaded_at), work_dir(spark, "load-all")
+    )
     write_raw(staged, raw_path, mode="overwrite")
     return count
