@@ -111,14 +111,17 @@ def backfill_days(
     threshold: float = DEFAULT_ERROR_RATE_THRESHOLD,
 ) -> DataFrame:
     """Loads and gates each day in ascending order (a blocked day does not stop later ones),
-    then rebuilds the mart once from the final raw table. Each finished day is recorded in
-    a progress table, so a rerun after a stop resumes with the first unfinished day; every
-    load replaces its whole day, so no day is ever duplicated."""
+    then rebuilds the mart once from the final raw table. The file is parsed once into a
+    day-partitioned staging table, so each day reads only its own slice. Each finished day
+    is recorded in a progress table, so a rerun after a stop resumes with the first
+    unfinished day; every load replaces its whole day, so no day is ever duplicated."""
     done = _progress(spark, progress_path)
+    staged = raw_table.stage_by_day(file_rows, work_dir(spark, "backfill-file"))
     for ds in sorted(days):
         if ds in done:
             continue
-        loaded = raw_table.load_day(raw_path, file_rows, ds)
+        day_rows = staged.where(F.col(EVENT_DATE) == F.lit(ds)).select(*EVENT_COLUMNS)
+        loaded = raw_table.replace_day(raw_path, day_rows, ds)
         report = gate_day(spark, raw_path, ds, threshold).collect()
         blocking = any(r["blocking"] for r in report)
         spark.createDataFrame(

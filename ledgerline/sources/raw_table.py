@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerline.functions import day_of
-from ledgerline.schema import EVENT_COLUMNS, EVENT_DATE, LOADED_AT, RAW_EVENTS
-from ledgerline.sources.storage import materialize_counted, path_exists, work_dir
+from ledgerline.schema import EVENT_COLUMNS, EVENT_DATE, EVENTS, LOADED_AT, RAW_EVENTS
+from ledgerline.sources.storage import materialize, materialize_counted, path_exists, work_dir
 
 RAW_COLUMNS = [*EVENT_COLUMNS, LOADED_AT]
 # Hidden sub-folder where continuous ingestion commits rows through Spark's file sink.
@@ -75,6 +75,38 @@ def raw_day(spark: SparkSession, path: str, ds: _dt.date) -> DataFrame:
     return read_raw(spark, path).where(F.col(EVENT_DATE) == F.lit(ds)).select(*RAW_COLUMNS)
 
 
+def replace_day(raw_path: str, day_rows: DataFrame, ds: _dt.date,
+                loaded_at: _dt.datetime | None = None) -> int:
+    """Overwrites day ds of the raw table with `day_rows` (already parsed and staged) and
+    returns how many rows were written. Only that day's partition is touched; an empty
+    `day_rows` leaves the day empty. `day_rows` should be staged data: it is read twice,
+    once to count and once to write."""
+    count = day_rows.count()
+    (
+        stamp_loaded_at(day_rows, loaded_at)
+        .hint("rebalance")
+        .sortWithinPartitions("seller_id", "event_ts")
+        .write.mode("overwrite")
+        .parquet(f"{raw_path.rstrip('/')}/{EVENT_DATE}={ds.isoformat()}")
+    )
+    return count
+
+
+def stage_by_day(file_rows: DataFrame, path: str) -> DataFrame:
+    """Parses the whole file once into a day-partitioned staging table, so each day's
+    slice is a pruned read rather than another scan of the file."""
+    (
+        file_rows.select(*EVENT_COLUMNS)
+        .withColumn(EVENT_DATE, day_of("event_ts"))
+        .hint("rebalance", EVENT_DATE)
+        .write.mode("errorifexists")
+        .partitionBy(EVENT_DATE)
+        .parquet(path)
+    )
+    schema = StructType([*EVENTS.fields, StructField(EVENT_DATE, DateType())])
+    return file_rows.sparkSession.read.schema(schema).parquet(path)
+
+
 def load_day(
     raw_path: str,
     file_rows: DataFrame,
@@ -86,17 +118,9 @@ def load_day(
     fails before anything is deleted; then only the day's partition is overwritten,
     leaving every other day untouched. An empty slice clears the day."""
     spark = file_rows.sparkSession
-    day_slice = file_rows.where(day_of("event_ts") == F.lit(ds))
-    staged, count = materialize_counted(
-        stamp_loaded_at(day_slice, loaded_at), work_dir(spark, "load-day-slice")
-    )
-    (
-        staged.hint("rebalance")
-        .sortWithinPartitions("seller_id", "event_ts")
-        .write.mode("overwrite")
-        .parquet(f"{raw_path.rstrip('/')}/{EVENT_DATE}={ds.isoformat()}")
-    )
-    return count
+    day_slice = file_rows.where(day_of("event_ts") == F.lit(ds)).select(*EVENT_COLUMNS)
+    staged = materialize(day_slice, work_dir(spark, "load-day-slice"))
+    return replace_day(raw_path, staged, ds, loaded_at)
 
 
 def load_all(raw_path: str, file_rows: DataFrame, loaded_at: _dt.datetime | None = None) -> int:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """As materialize, also returning the row count, observed during the same write."""
+    """As materialize, also returning the row count. The count is observed during the
+    write; an input with no partitions reports no metrics, which means no rows."""
     seen = Observation("rows")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), seen.get["rows"]
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    try:
+        return back, seen.get["rows"]
+    except (Py4JJavaError, KeyError):
+        return back, back.count()
