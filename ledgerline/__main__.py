@@ -14,6 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from ledgerline import session
 from ledgerline.operators.quality import DQCheckFailed
 from ledgerline.plans import runs
 
@@ -24,7 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("path", help="folder of the tables, or the CSV file to audit")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"ledgerline-{args.job}").getOrCreate()
+    spark = session.apply(SparkSession.builder.appName(f"ledgerline-{args.job}").getOrCreate())
     if args.job == "audit":
         try:
             runs.audit_file(spark, args.path)

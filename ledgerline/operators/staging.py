@@ -50,6 +50,24 @@ def staged_events(raw: DataFrame) -> DataFrame:
     return dedup_earliest(valid_key_filter(raw).select(*EVENT_COLUMNS))
 
 
+def day_slice(events: DataFrame, ds) -> DataFrame:
+    """Rows whose event_ts falls on calendar day `ds`; NULL times belong to no day."""
+    from ledgerline.functions import day_of
+
+    return events.where(day_of("event_ts") == F.lit(ds))
+
+
+def chronological_order(events: DataFrame) -> DataFrame:
+    """The events with `position`, their 1-based place when sorted by event_ts, then
+    seller_id (NULLs first), then the remaining columns. Numbered without a
+    single-partition window."""
+    from ledgerline.operators.numbering import numbered
+
+    order = [F.col(c).asc_nulls_first() for c in ["event_ts", "seller_id", "event_id",
+                                                    *EVENT_COLUMNS[3:]]]
+    return numbered(events.select(*EVENT_COLUMNS), order, "position")
+
+
 def sign_amounts(events: DataFrame) -> DataFrame:
     """Derives direction and signed_amount from event_type and amount. Types match
     exactly; an unknown or NULL type gives NULL for both. amount is copied unchanged."""

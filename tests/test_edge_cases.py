@@ -125,3 +125,23 @@ def test_views_answer_sql_by_name(spark, data_dir):
         F.max("running_balance").alias("top"))
     assert sorted(by_sql.collect()) == sorted(direct.collect())
     assert spark.table(names["stg_events"]).count() == staging.staged_events(raw_df).count()
+
+
+def test_day_slice_and_chronological_order(spark):
+    rows = [row(event_id="late", event_ts=dt.datetime(2026, 6, 1, 23, 0, 0)),
+            row(event_id="none", event_ts=None),
+            row(event_id="early", event_ts=dt.datetime(2026, 6, 1, 1, 0, 0)),
+            row(event_id="next", event_ts=dt.datetime(2026, 6, 2, 0, 0, 0))]
+    events = typed(spark, rows)
+    assert sorted(r["event_id"] for r in staging.day_slice(events, dt.date(2026, 6, 1)).collect()) \
+        == ["early", "late"]
+    order = [r["event_id"] for r in staging.chronological_order(events).orderBy("position").collect()]
+    assert order == ["none", "early", "late", "next"]
+
+
+def test_recommended_conf_sizes_partitions():
+    from ledgerline.session import recommended_conf
+
+    conf = recommended_conf(input_bytes=100 * 1024 ** 4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
