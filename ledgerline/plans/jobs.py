@@ -22,7 +22,7 @@ from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.schema import DEFAULT_ERROR_RATE_THRESHOLD, EVENT_COLUMNS, EVENT_DATE, TOTAL
 from ledgerline.sources import raw_table
 from ledgerline.sources.mart_table import VersionedTable, publish_mart, upsert
-from ledgerline.sources.storage import materialize, work_dir
+from ledgerline.sources.storage import materialize, scratch, work_dir
 
 
 @dataclass
@@ -45,12 +45,13 @@ def gate_day(spark: SparkSession, raw_path: str, ds: _dt.date,
     return quality.dq_report(raw_table.raw_day(spark, raw_path, ds), threshold)
 
 
-def publish_balances(spark: SparkSession, raw_path: str, mart: VersionedTable) -> DataFrame:
+def publish_balances(spark: SparkSession, raw_path: str, mart: VersionedTable,
+                     staged_path: str) -> tuple[DataFrame, DataFrame]:
     """Rebuilds the mart from all raw history and publishes it; returns staged events and
     the published mart for the assertions that follow. The staged events are written once
-    to the shared folder because both the mart and the assertions read them."""
+    to `staged_path` because both the mart and the assertions read them."""
     raw = raw_table.read_raw(spark, raw_path).select(*raw_table.RAW_COLUMNS)
-    staged = materialize(staging.staged_events(raw), work_dir(spark, "staged"))
+    staged = materialize(staging.staged_events(raw), staged_path)
     publish_mart(mart, balances.balances_from_staged(staged))
     return staged, mart.read()
 
@@ -74,14 +75,15 @@ def daily_run(
     if result.has_blocking_failures:
         result.error = quality.DQCheckFailed(quality.summary_lines(report), report)
     else:
-        staged, published = publish_balances(spark, raw_path, mart)
-        result.mart_published = True
-        suite = assertions.suite(staged, published)
-        try:
-            result.assertion_rows = assertions.enforce_suite(suite)
-        except assertions.AssertionsFailed as failed:
-            result.assertion_rows = failed.rows
-            result.error = failed
+        with scratch(spark, "staged") as staged_path:
+            staged, published = publish_balances(spark, raw_path, mart, staged_path)
+            result.mart_published = True
+            suite = assertions.suite(staged, published)
+            try:
+                result.assertion_rows = assertions.enforce_suite(suite)
+            except assertions.AssertionsFailed as failed:
+                result.assertion_rows = failed.rows
+                result.error = failed
     if raise_on_failure and result.error is not None:
         raise result.error
     return result
@@ -95,9 +97,10 @@ def full_rebuild(
     the assertions with no raw gate. Fails after the mart has been written when an
     assertion fails. Returns the published mart."""
     raw_table.load_all(raw_path, file_rows)
-    staged, published = publish_balances(spark, raw_path, mart)
-    if raise_on_failure:
-        assertions.enforce_suite(assertions.suite(staged, published))
+    with scratch(spark, "staged") as staged_path:
+        staged, published = publish_balances(spark, raw_path, mart, staged_path)
+        if raise_on_failure:
+            assertions.enforce_suite(assertions.suite(staged, published))
     return published
 
 
@@ -116,18 +119,21 @@ def backfill_days(
     is recorded in a progress table, so a rerun after a stop resumes with the first
     unfinished day; every load replaces its whole day, so no day is ever duplicated."""
     done = _progress(spark, progress_path)
-    staged = raw_table.stage_by_day(file_rows, work_dir(spark, "backfill-file"))
-    for ds in sorted(days):
-        if ds in done:
-            continue
-        day_rows = staged.where(F.col(EVENT_DATE) == F.lit(ds)).select(*EVENT_COLUMNS)
-        loaded = raw_table.replace_day(raw_path, day_rows, ds)
-        report = gate_day(spark, raw_path, ds, threshold).collect()
-        blocking = any(r["blocking"] for r in report)
-        spark.createDataFrame(
-            [(ds, loaded, blocking)], "ds date, loaded_rows long, has_blocking_failures boolean"
-        ).write.mode("append").parquet(progress_path)
-    publish_balances(spark, raw_path, mart)
+    with scratch(spark, "backfill-file") as stage_path:
+        staged = raw_table.stage_by_day(file_rows, stage_path)
+        for ds in sorted(days):
+            if ds in done:
+                continue
+            day_rows = staged.where(F.col(EVENT_DATE) == F.lit(ds)).select(*EVENT_COLUMNS)
+            loaded = raw_table.replace_day(raw_path, day_rows, ds)
+            report = gate_day(spark, raw_path, ds, threshold).collect()
+            blocking = any(r["blocking"] for r in report)
+            spark.createDataFrame(
+                [(ds, loaded, blocking)],
+                "ds date, loaded_rows long, has_blocking_failures boolean",
+            ).write.mode("append").parquet(progress_path)
+    with scratch(spark, "staged") as staged_path:
+        publish_balances(spark, raw_path, mart, staged_path)
     return spark.read.schema(
         "ds date, loaded_rows long, has_blocking_failures boolean"
     ).parquet(progress_path).where(F.col("ds").isin(list(days)))
@@ -147,15 +153,15 @@ def gated_load_day(
 ) -> tuple[bool, list]:
     """Check-before-write load: gates the file's slice for ds, and replaces the day in raw
     only when nothing blocks. Returns whether the day was loaded, and the report rows."""
-    staged_slice = materialize(
-        file_rows.where(day_of("event_ts") == F.lit(ds)).select(*EVENT_COLUMNS),
-        work_dir(spark, "gated-slice"),
-    )
-    report = [r.asDict() for r in quality.dq_report(staged_slice, threshold).collect()]
-    if any(r["blocking"] for r in report):
-        return False, report
-    raw_table.load_day(raw_path, staged_slice, ds)
-    return True, report
+    with scratch(spark, "gated-slice") as path:
+        staged_slice = materialize(
+            file_rows.where(day_of("event_ts") == F.lit(ds)).select(*EVENT_COLUMNS), path
+        )
+        report = [r.asDict() for r in quality.dq_report(staged_slice, threshold).collect()]
+        if any(r["blocking"] for r in report):
+            return False, report
+        raw_table.replace_day(raw_path, staged_slice, ds)
+        return True, report
 
 
 def mart_full_refresh(spark: SparkSession, raw: DataFrame, mart: VersionedTable) -> DataFrame:
@@ -189,66 +195,73 @@ def incremental_balance(
     events whose ids occur in the affected range are re-deduplicated, by a semi join of the
     raw ids. The opening balances used are kept as a table per run."""
     previous = mart.read().select(*balances_cols())
-    stamped = raw_table.stamp_loaded_at(new_events)
-    new_rows = materialize(stamped, work_dir(spark, "incoming"))
-    old_raw = raw_table.read_raw(spark, raw_path)
-
-    new_valid = staging.valid_key_filter(new_rows)
-    new_ids = new_valid.select("event_id")
-    old_hits = staging.staged_events(copies_of(spark, old_raw, new_ids))
-    touched = new_valid.select("seller_id", day_of("event_ts").alias("dt")).unionByName(
-        old_hits.select("seller_id", day_of("event_ts").alias("dt"))
-    )
-    starts = touched.groupBy("seller_id").agg(F.min("dt").alias("from_dt"))
-    starts = materialize(starts, work_dir(spark, "affected"))
-    # One row per affected seller: sized once, then reused by every join below.
-    starts = bounded_broadcast(starts)
-
-    raw_table.write_raw(new_rows, raw_path, mode="append")
-    raw = raw_table.read_raw(spark, raw_path)
-    earliest = starts.select(F.min("from_dt")).scalar()
-    in_scope = raw.where(F.col(EVENT_DATE) >= earliest).join(starts, "seller_id").where(day_of("event_ts") >= F.col("from_dt"))
-    candidate_ids = staging.valid_key_filter(in_scope).select("event_id")
-    kept = staging.staged_events(copies_of(spark, raw, candidate_ids)).join(
-        starts, "seller_id"
-    ).where(
-        day_of("event_ts") >= F.col("from_dt")
-    ).select(*EVENT_COLUMNS)
-
-    openings = (
-        previous.join(starts, "seller_id")
-        .where(F.col("dt") < F.col("from_dt"))
-        .groupBy("seller_id")
-        .agg(F.max_by("running_balance", "dt").cast(TOTAL).alias("opening_balance"))
-    )
-    openings = materialize(
-        starts.join(openings, "seller_id", "left").select(
-            "seller_id", "from_dt",
-            F.coalesce("opening_balance", F.lit(0).cast(TOTAL)).alias("opening_balance"),
-        ),
-        openings_path,
-    )
-    recomputed = (
-        balances.with_running_balance(balances.daily_flows(kept))
-        .join(openings, "seller_id")
-        .select(
-            "dt", "seller_id", "inflow", "outflow", "net_change",
-            (F.col("running_balance") + F.col("opening_balance")).cast(TOTAL)
-            .alias("running_balance"),
+    with scratch(spark, "incremental") as tmp:
+        stamped = raw_table.stamp_loaded_at(new_events)
+        new_rows = materialize(stamped, f"{tmp}/incoming")
+        old_raw = raw_table.read_raw(spark, raw_path)
+
+        new_valid = staging.valid_key_filter(new_rows)
+        new_ids = new_valid.select("event_id")
+        old_hits = staging.staged_events(copies_of(spark, old_raw, new_ids, f"{tmp}/new-ids"))
+        touched = new_valid.select("seller_id", day_of("event_ts").alias("dt")).unionByName(
+            old_hits.select("seller_id", day_of("event_ts").alias("dt"))
+        )
+        starts = touched.groupBy("seller_id").agg(F.min("dt").alias("from_dt"))
+        starts = materialize(starts, f"{tmp}/affected")
+        # One row per affected seller: sized once, then reused by every join below.
+        starts = bounded_broadcast(starts)
+
+        raw_table.write_raw(new_rows, raw_path, mode="append")
+        raw = raw_table.read_raw(spark, raw_path)
+        earliest = starts.select(F.min("from_dt")).scalar()
+        in_scope = (
+            raw.where(F.col(EVENT_DATE) >= earliest)
+            .join(starts, "seller_id")
+            .where(day_of("event_ts") >= F.col("from_dt"))
+        )
+        candidate_ids = staging.valid_key_filter(in_scope).select("event_id")
+        copies = copies_of(spark, raw, candidate_ids, f"{tmp}/candidate-ids")
+        kept = (
+            staging.staged_events(copies)
+            .join(starts, "seller_id")
+            .where(day_of("event_ts") >= F.col("from_dt"))
+            .select(*EVENT_COLUMNS)
+        )
+
+        openings = (
+            previous.join(starts, "seller_id")
+            .where(F.col("dt") < F.col("from_dt"))
+            .groupBy("seller_id")
+            .agg(F.max_by("running_balance", "dt").cast(TOTAL).alias("opening_balance"))
+        )
+        openings = materialize(
+            starts.join(openings, "seller_id", "left").select(
+                "seller_id", "from_dt",
+                F.coalesce("opening_balance", F.lit(0).cast(TOTAL)).alias("opening_balance"),
+            ),
+            openings_path,
+        )
+        recomputed = (
+            balances.with_running_balance(balances.daily_flows(kept))
+            .join(openings, "seller_id")
+            .select(
+                "dt", "seller_id", "inflow", "outflow", "net_change",
+                (F.col("running_balance") + F.col("opening_balance")).cast(TOTAL)
+                .alias("running_balance"),
+            )
         )
-    )
-    unchanged = previous.join(starts, "seller_id", "left").where(
-        F.col("from_dt").isNull() | (F.col("dt") < F.col("from_dt"))
-    ).select(*balances_cols())
-    publish_mart(mart, unchanged.unionByName(recomputed))
+        unchanged = previous.join(starts, "seller_id", "left").where(
+            F.col("from_dt").isNull() | (F.col("dt") < F.col("from_dt"))
+        ).select(*balances_cols())
+        publish_mart(mart, unchanged.unionByName(recomputed))
     return mart.read().select(*balances_cols())
 
 
-def copies_of(spark: SparkSession, raw: DataFrame, ids: DataFrame) -> DataFrame:
+def copies_of(spark: SparkSession, raw: DataFrame, ids: DataFrame, ids_path: str) -> DataFrame:
     """Every raw row whose event_id is among `ids`. The days holding such rows are found
     first from the id column alone (Parquet reads one column); full rows are then read
     from those day partitions only. The day list is bounded by the calendar."""
-    wanted = bounded_broadcast(materialize(ids.distinct(), work_dir(spark, "wanted-ids")))
+    wanted = bounded_broadcast(materialize(ids.distinct(), ids_path))
     days = [
         r[0] for r in raw.select("event_id", EVENT_DATE).join(wanted, "event_id", "left_semi")
         .select(EVENT_DATE).distinct().collect()

@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerline.functions import day_of
 from ledgerline.schema import EVENT_COLUMNS, EVENT_DATE, EVENTS, LOADED_AT, RAW_EVENTS
-from ledgerline.sources.storage import materialize, materialize_counted, path_exists, work_dir
+from ledgerline.sources.storage import materialize, materialize_counted, path_exists, scratch
 
 RAW_COLUMNS = [*EVENT_COLUMNS, LOADED_AT]
 # Hidden sub-folder where continuous ingestion commits rows through Spark's file sink.
@@ -119,16 +119,15 @@ def load_day(
     leaving every other day untouched. An empty slice clears the day."""
     spark = file_rows.sparkSession
     day_slice = file_rows.where(day_of("event_ts") == F.lit(ds)).select(*EVENT_COLUMNS)
-    staged = materialize(day_slice, work_dir(spark, "load-day-slice"))
-    return replace_day(raw_path, staged, ds, loaded_at)
+    with scratch(spark, "load-day-slice") as path:
+        return replace_day(raw_path, materialize(day_slice, path), ds, loaded_at)
 
 
 def load_all(raw_path: str, file_rows: DataFrame, loaded_at: _dt.datetime | None = None) -> int:
     """Replaces the whole raw table with every file row (nothing filtered) and returns the
     count. The file is parsed into a staging folder before the table is touched."""
     spark = file_rows.sparkSession
-    staged, count = materialize_counted(
-        stamp_loaded_at(file_rows, loaded_at), work_dir(spark, "load-all")
-    )
-    write_raw(staged, raw_path, mode="overwrite")
+    with scratch(spark, "load-all") as path:
+        staged, count = materialize_counted(stamp_loaded_at(file_rows, loaded_at), path)
+        write_raw(staged, raw_path, mode="overwrite")
     return count

@@ -7,6 +7,8 @@ never on a machine-local disk, so a lost executor or a restarted driver finds th
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 
@@ -62,3 +64,18 @@ def materialize_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
         return back, seen.get["rows"]
     except (Py4JJavaError, KeyError):
         return back, back.count()
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh folder under the shared root for data consumed inside the `with` block; the
+    folder, which this run created, is deleted when the block ends."""
+    path = work_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
