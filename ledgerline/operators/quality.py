@@ -474,3 +474,14 @@ STREAM_DQ_METRICS_SQL = (
     "SELECT dt, name, severity, passed, failed_rows, rate, total_rows FROM ("
     + report_by_day_sql("ledger_upload") + ")"
 )
+
+
+def store_metrics(metrics: DataFrame, path: str) -> None:
+    """Appends or replaces the processed days in a day-partitioned metrics table: days
+    present in `metrics` are overwritten, every other stored day is kept."""
+    (
+        metrics.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dt")
+        .parquet(path)
+    )

@@ -142,8 +142,13 @@ def dq_report_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dq_metrics_by_day(spark: SparkSession, base: str) -> DataFrame:
-    """The five checks per event day of the raw table."""
-    return quality.metrics_by_day(_raw(spark, base))
+    """The five checks per event day of the raw table, stored in a day-partitioned metrics
+    table and read back."""
+    path = f"{work_dir(spark, 'dq-metrics')}/metrics"
+    quality.store_metrics(quality.metrics_by_day(_raw(spark, base)), path)
+    return spark.read.parquet(path).select(
+        "dt", "name", "severity", "passed", "failed_rows", "rate", "total_rows"
+    )
 
 
 def dq_text_report(spark: SparkSession, base: str) -> DataFrame:

@@ -171,3 +171,26 @@ def test_key_constraints_refuse_bad_writes(spark):
     assert got[("mart", "primary_key")] == 0
     with pytest.raises(assertions.AssertionsFailed):
         assertions.enforce_constraints(report)
+
+
+def test_constrained_write_refuses_before_writing(spark, scratch):
+    path = seeded_raw(spark, scratch)
+    before = business(raw_table.read_raw(spark, path))
+    with pytest.raises(assertions.AssertionsFailed):
+        jobs.constrained_raw_write(path, typed(spark, [row(event_id="k"), row(event_id="k")]))
+    assert business(raw_table.read_raw(spark, path)) == before
+    report = jobs.constrained_raw_write(path, typed(spark, [row(event_id="ok")]))
+    assert report.where("NOT passed").count() == 0
+    assert "ok" in [r[0] for r in business(raw_table.read_raw(spark, path))]
+
+
+def test_metrics_table_replaces_only_processed_days(spark, scratch):
+    path = f"{scratch}/metrics"
+    day1 = typed(spark, [row(event_id="a"), row(event_id="a")])
+    day2 = typed(spark, [row(event_id="b", event_ts=dt.datetime(2026, 6, 2, 1, 0, 0))])
+    quality.store_metrics(quality.metrics_by_day(day1.unionByName(day2)), path)
+    quality.store_metrics(quality.metrics_by_day(typed(spark, [row(event_id="c")])), path)
+    got = {(r["dt"], r["name"]): r["failed_rows"] for r in spark.read.parquet(path).collect()}
+    assert got[(DAY1, "unique_event_id")] == 0
+    assert got[(DAY2, "unique_event_id")] == 0
+    assert len(got) == 10
