@@ -202,6 +202,7 @@ def incremental_balance(
     mart: VersionedTable,
     new_events: DataFrame,
     openings_path: str,
+    stage_input: bool = True,
 ) -> DataFrame:
     """Appends new events to raw and updates the mart by recomputing, for each affected
     seller only, the days from its earliest affected day on, starting from the seller's
@@ -214,7 +215,9 @@ def incremental_balance(
     previous = mart.read().select(*balances_cols())
     with scratch(spark, "incremental") as tmp:
         stamped = raw_table.stamp_loaded_at(new_events)
-        new_rows = materialize(stamped, f"{tmp}/incoming")
+        # A delivered file is staged so it is parsed once; a micro-batch can always be
+        # re-read from its durable source files, so streams pass stage_input=False.
+        new_rows = materialize(stamped, f"{tmp}/incoming") if stage_input else stamped
         old_raw = raw_table.read_raw(spark, raw_path)
 
         new_valid = staging.valid_key_filter(new_rows)

@@ -121,7 +121,7 @@ def balance_stream(spark: SparkSession, landing: str, raw_path: str, mart: Versi
     def apply(batch: DataFrame, batch_id: int) -> None:
         jobs.incremental_balance(
             spark, raw_path, mart, batch.select(*EVENT_COLUMNS),
-            work_dir(spark, f"openings-batch-{batch_id}"),
+            work_dir(spark, f"openings-batch-{batch_id}"), stage_input=False,
         )
 
     writer = src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
