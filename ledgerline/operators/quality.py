@@ -171,13 +171,6 @@ def dq_report(
     return _report_rows(counts, threshold, []).select(*REPORT_COLUMNS)
 
 
-def single_check(events: DataFrame, name: str, max_amount=DEFAULT_MAX_AMOUNT) -> DataFrame:
-    """One check's row: name, severity, passed, failed_rows."""
-    return dq_report(events, max_amount=max_amount).where(F.col("name") == name).select(
-        "name", "severity", "passed", "failed_rows"
-    )
-
-
 def required_fields_check(events: DataFrame) -> DataFrame:
     """Rows missing event_id, event_ts or seller_id, counted once per row; no shuffle."""
     return _single_row_check(events, missing_required(events), "required_fields_not_null", "error")
