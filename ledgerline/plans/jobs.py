@@ -22,7 +22,7 @@ from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.schema import DEFAULT_ERROR_RATE_THRESHOLD, EVENT_COLUMNS, EVENT_DATE, TOTAL
 from ledgerline.sources import raw_table
 from ledgerline.sources.mart_table import VersionedTable, publish_mart, upsert
-from ledgerline.sources.storage import materialize, scratch, work_dir
+from ledgerline.sources.storage import materialize, scratch
 
 
 @dataclass
