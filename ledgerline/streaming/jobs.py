@@ -30,7 +30,7 @@ from ledgerline.schema import (
 )
 from ledgerline.sources.mart_table import VersionedTable
 from ledgerline.sources.raw_table import STREAM_AREA
-from ledgerline.sources.storage import work_dir
+from ledgerline.sources.storage import materialize, path_exists, scratch, work_dir
 
 
 def landing_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
@@ -132,31 +132,35 @@ def dq_metrics_stream(spark: SparkSession, landing: str, metrics_path: str, coun
                       checkpoint: str, threshold: float = DEFAULT_ERROR_RATE_THRESHOLD,
                       available_now: bool = True,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keeps per-(day, id) check counters as state; after each batch the touched days'
-    five check rows are recomputed from the counters and replace those days in the
-    day-partitioned metrics table. Counts do not depend on the batch split."""
+    """Keeps per-(day, id) check counters as streaming state. After each batch, the updated
+    counters replace their keys in a day-partitioned counters table (only the touched days
+    are rewritten), and those days' five check rows replace theirs in the day-partitioned
+    metrics table. Counts do not depend on the batch split, and a replayed batch writes the
+    same totals again."""
     src = landing_stream(spark, landing, "parquet", max_files_per_trigger)
     per_id = quality.id_counts(src, [day_of("event_ts")]).withColumnRenamed("_g0", "dt")
+    counter_cols = ["dt", "event_id", "n", "c1", "c3", "c4"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{counters_path.rstrip('/')}/batch={batch_id}")
-        days = batch.select(F.col("dt").alias("_day")).distinct()
-        latest = (
-            spark.read.parquet(counters_path)
-            .join(days, F.col("dt").eqNullSafe(F.col("_day")), "left_semi")
-            .groupBy("dt", "event_id")
-            .agg(*[F.max(c).alias(c) for c in ["n", "c1", "c3", "c4"]])
-        )
-        counts = quality.counts_from_ids(latest, ["dt"])
-        rows = quality.report_rows(counts, threshold, ["dt"]).select(
-            "dt", "name", "severity", "passed", "failed_rows", "rate", "total_rows"
-        )
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dt")
-            .parquet(metrics_path)
-        )
+        with scratch(spark, f"dq-batch-{batch_id}") as tmp:
+            updates = materialize(batch.select(*counter_cols), f"{tmp}/updates")
+            days = updates.select(F.col("dt").alias("_day")).distinct()
+            merged = updates
+            if path_exists(spark, counters_path):
+                kept = (
+                    spark.read.parquet(counters_path)
+                    .join(days, F.col("dt").eqNullSafe(F.col("_day")), "left_semi")
+                    .join(updates.select("dt", "event_id"), ["dt", "event_id"], "left_anti")
+                )
+                merged = kept.select(*counter_cols).unionByName(updates)
+            # Staged before the overwrite: a table is never read and overwritten in one step.
+            merged = materialize(merged, f"{tmp}/merged")
+            _replace_days(merged, counters_path)
+            counts = quality.counts_from_ids(merged, ["dt"])
+            rows = quality.report_rows(counts, threshold, ["dt"]).select(
+                "dt", "name", "severity", "passed", "failed_rows", "rate", "total_rows"
+            )
+            _replace_days(rows, metrics_path)
 
     writer = (
         per_id.writeStream.outputMode("update")
@@ -164,3 +168,12 @@ def dq_metrics_stream(spark: SparkSession, landing: str, metrics_path: str, coun
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer, available_now)
+
+
+def _replace_days(rows: DataFrame, path: str) -> None:
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dt")
+        .parquet(path)
+    )
