@@ -20,7 +20,9 @@ def _zero() -> Column:
     return F.lit(0).cast("decimal(18,2)")
 
 
-def _flows(amount: Column) -> list[Column]:
+def flow_sums(amount: Column) -> list[Column]:
+    """inflow, outflow and net_change aggregates of a signed amount; 0.00 when nothing
+    counts, and a NULL amount counts as nothing."""
     return [
         F.sum(F.when(amount > 0, amount).otherwise(_zero())).cast(TOTAL).alias("inflow"),
         F.sum(F.when(amount < 0, -amount).otherwise(_zero())).cast(TOTAL).alias("outflow"),
@@ -34,7 +36,7 @@ def daily_flows(events: DataFrame) -> DataFrame:
     counts. Only the sign of signed_amount matters. NULL dt or seller form their own group."""
     return (
         events.groupBy(day_of("event_ts").alias("dt"), F.col("seller_id"))
-        .agg(*_flows(F.col("signed_amount")))
+        .agg(*flow_sums(F.col("signed_amount")))
     )
 
 

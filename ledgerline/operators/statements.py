@@ -234,3 +234,56 @@ WHERE NOT has_f OR NOT has_s
    OR snap_net_change IS DISTINCT FROM fresh_net_change
    OR snap_running_balance IS DISTINCT FROM fresh_running_balance
 """)
+
+
+def currency_flows(staged: DataFrame) -> DataFrame:
+    """Per (dt, seller_id, currency) of the staged ledger: rows, inflow, outflow and net
+    change, as daily_flows computes them. The balance mart sums across currencies; this
+    shows how much of each day's movement was in which currency (NULL its own group)."""
+    from ledgerline.functions import day_of
+    from ledgerline.operators.balances import flow_sums
+
+    return staged.groupBy(
+        day_of("event_ts").alias("dt"), F.col("seller_id"), F.col("currency")
+    ).agg(F.count(F.lit(1)).alias("rows"), *flow_sums(F.col("signed_amount")))
+
+
+def seller_activity_gaps(balances: DataFrame, min_gap_days: int = 1) -> DataFrame:
+    """Each run of idle days between two active days of a seller: the active day before it,
+    the active day after it, and the idle days in between (at least `min_gap_days`). A lag
+    over each seller's active days, so the window holds one row per seller and day."""
+    w = Window.partitionBy("seller_id").orderBy("dt")
+    prev = F.lag("dt").over(w)
+    gaps = balances.select("seller_id", prev.alias("last_active"), F.col("dt").alias("next_active"))
+    idle = F.datediff("next_active", "last_active") - 1
+    return gaps.where(F.col("last_active").isNotNull()).select(
+        "seller_id", "last_active", "next_active", idle.cast("int").alias("idle_days")
+    ).where(F.col("idle_days") >= min_gap_days)
+
+
+CURRENCY_FLOWS_SQL = """
+WITH staged AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY event_id
+      ORDER BY event_ts, seller_id NULLS FIRST, event_type NULLS FIRST, currency NULLS FIRST,
+               amount NULLS FIRST, signed_amount NULLS FIRST, direction NULLS FIRST,
+               source_system NULLS FIRST) AS rn
+    FROM ledger_raw
+    WHERE seller_id IS NOT NULL AND seller_id <> '' AND event_id IS NOT NULL
+      AND event_ts IS NOT NULL) s
+  WHERE rn = 1)
+SELECT CAST(event_ts AS DATE) AS dt, seller_id, currency, count(*) AS rows,
+       CAST(coalesce(sum(CASE WHEN signed_amount > 0 THEN signed_amount END), 0) AS DECIMAL(38,2)) AS inflow,
+       CAST(coalesce(sum(CASE WHEN signed_amount < 0 THEN -signed_amount END), 0) AS DECIMAL(38,2)) AS outflow,
+       CAST(coalesce(sum(signed_amount), 0) AS DECIMAL(38,2)) AS net_change
+FROM staged GROUP BY 1, 2, 3
+"""
+
+SELLER_ACTIVITY_GAPS_SQL = _over_balances("""
+, g AS (SELECT seller_id, lag(dt) OVER (PARTITION BY seller_id ORDER BY dt) AS last_active,
+               dt AS next_active FROM b)
+SELECT seller_id, last_active, next_active,
+       CAST(date_diff('day', last_active, next_active) - 1 AS INTEGER) AS idle_days
+FROM g WHERE last_active IS NOT NULL AND date_diff('day', last_active, next_active) - 1 >= 1
+""")

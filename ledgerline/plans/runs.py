@@ -536,3 +536,13 @@ def sign_direction_mismatches(spark: SparkSession, base: str) -> DataFrame:
 def source_quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Quality findings per producer system of raw."""
     return reports.source_quality_scorecard(_raw(spark, base))
+
+
+def currency_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Staged daily flows per seller and currency."""
+    return statements.currency_flows(staging.staged_events(_raw(spark, base)))
+
+
+def seller_activity_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of idle days between each seller's active days."""
+    return statements.seller_activity_gaps(balances.daily_balance(_raw(spark, base)))
