@@ -9,7 +9,7 @@ aggregation. Works on typed tables and on files read as text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -478,3 +478,42 @@ def store_metrics(metrics: DataFrame, path: str) -> None:
         .partitionBy("dt")
         .parquet(path)
     )
+
+
+def metrics_trend(metrics: DataFrame, days: int = 7, factor: float = 2.0) -> DataFrame:
+    """Per (dt, check) of a per-day metrics table: the day's value (the error rate for
+    error_row_rate, else failed_rows / total_rows), its mean over the previous `days`
+    calendar days with metrics, and `alert` when the value exceeds `factor` times that
+    baseline. Rows without a day are left out. The window holds one row per day and check."""
+    value = F.coalesce(
+        F.col("rate"),
+        F.when(F.col("total_rows") > 0, F.col("failed_rows") / F.col("total_rows")),
+        F.lit(0.0),
+    ).cast("double")
+    w = (
+        Window.partitionBy("name")
+        .orderBy(F.unix_date(F.col("dt")))
+        .rangeBetween(-days, -1)
+    )
+    out = metrics.where(F.col("dt").isNotNull()).withColumn("value", value)
+    baseline = F.avg("value").over(w)
+    return out.select(
+        "dt", "name", "severity", "value", baseline.alias("baseline")
+    ).withColumn(
+        "alert",
+        F.coalesce(
+            (F.col("value") > F.lit(factor) * F.col("baseline")) & (F.col("value") > 0),
+            F.lit(False),
+        ),
+    )
+
+
+DQ_METRICS_TREND_SQL = (
+    "WITH m AS (SELECT dt, name, severity, CAST(coalesce(rate, CASE WHEN total_rows > 0"
+    " THEN failed_rows / total_rows END, 0.0) AS DOUBLE) AS value FROM ("
+    + report_by_day_sql("ledger_raw")
+    + ") WHERE dt IS NOT NULL), t AS (SELECT dt, name, severity, value, avg(value) OVER ("
+    "PARTITION BY name ORDER BY dt RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAYS"
+    " PRECEDING) AS baseline FROM m) SELECT dt, name, severity, value, baseline,"
+    " coalesce(value > 2.0 * baseline AND value > 0, false) AS alert FROM t"
+)

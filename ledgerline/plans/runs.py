@@ -546,3 +546,8 @@ def currency_flows(spark: SparkSession, base: str) -> DataFrame:
 def seller_activity_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Runs of idle days between each seller's active days."""
     return statements.seller_activity_gaps(balances.daily_balance(_raw(spark, base)))
+
+
+def dq_metrics_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Each day's quality values of raw against their trailing 7-day baseline, with alerts."""
+    return quality.metrics_trend(quality.metrics_by_day(_raw(spark, base)))
