@@ -80,3 +80,46 @@ def test_dq_metrics_stream_ignores_batch_split(spark, data_dir, scratch):
     b = sorted(map(repr, want.select(*cols).collect()))
     assert a == b
     assert got.where(F.col("dt").isNull()).count() in (0, 5)
+
+
+def _split_landing(landing, files, scratch):
+    hidden = f"{scratch}/later"
+    os.makedirs(hidden)
+    for f in files[1:]:
+        os.rename(f"{landing}/{f}", f"{hidden}/{f}")
+    return hidden
+
+
+def _release(landing, files, hidden):
+    for f in files[1:]:
+        os.rename(f"{hidden}/{f}", f"{landing}/{f}")
+
+
+def test_dq_metrics_stream_restart_gives_same_result(spark, data_dir, scratch):
+    up, landing, files = landing_in_parts(spark, data_dir, scratch)
+    hidden = _split_landing(landing, files, scratch)
+    args = (f"{scratch}/metrics", f"{scratch}/counters", f"{scratch}/ckpt")
+    streams.dq_metrics_stream(spark, landing, *args)
+    _release(landing, files, hidden)
+    streams.dq_metrics_stream(spark, landing, *args, max_files_per_trigger=1)
+    got = spark.read.parquet(f"{scratch}/metrics").select(
+        "dt", "name", "severity", "passed", "failed_rows", "rate", "total_rows")
+    want = quality.metrics_by_day(up)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
+
+
+def test_balance_stream_restart_gives_same_mart(spark, data_dir, scratch):
+    up, landing, files = landing_in_parts(spark, data_dir, scratch, parts=2)
+    history = spark.read.parquet(os.path.join(data_dir, "sf0.001", "ledger_raw.parquet"))
+    raw_path = f"{scratch}/raw"
+    raw_table.write_raw(history, raw_path)
+    mart = VersionedTable(spark, f"{scratch}/mart")
+    publish_mart(mart, balances.daily_balance(history))
+    hidden = _split_landing(landing, files, scratch)
+    streams.balance_stream(spark, landing, raw_path, mart, f"{scratch}/ckpt")
+    _release(landing, files, hidden)
+    streams.balance_stream(spark, landing, raw_path, VersionedTable(spark, f"{scratch}/mart"),
+                           f"{scratch}/ckpt")
+    got = VersionedTable(spark, f"{scratch}/mart").read().drop("month")
+    want = balances.daily_balance(history.select(*EVENT_COLUMNS).unionByName(up))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
