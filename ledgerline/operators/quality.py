@@ -37,7 +37,6 @@ CHECKS = [
     (5, "error_row_rate", "error"),
 ]
 CHECK_NAMES = [name for _, name, _ in CHECKS]
-BLOCKING_CHECKS = [name for _, name, severity in CHECKS if severity == "error"]
 
 
 class DQCheckFailed(Exception):
