@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 from ledgerline.functions import month_key
 
 
+LOG_SCHEMA = "version string, path string, schema string, tag string"
+
+
 class VersionedTable:
     """A table whose readers switch atomically from one complete version to the next."""
 
@@ -28,14 +31,16 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._published: tuple[str, StructType] | None = None
+        self._tag: str | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
     def publish(self, df: DataFrame, partition_by: list[str] | None = None,
-                sort_by: list[str] | None = None) -> str:
-        """Writes `df` as a new version, then makes it current. Returns its path."""
+                sort_by: list[str] | None = None, tag: str | None = None) -> str:
+        """Writes `df` as a new version, then makes it current; `tag` is a free-form label
+        kept in the log (for example how far a snapshot reaches). Returns its path."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/versions/{version}"
         out = df
@@ -49,7 +54,7 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         entry = self.spark.createDataFrame(
-            [(version, path, df.schema.json())], "version string, path string, schema string"
+            [(version, path, df.schema.json(), tag)], LOG_SCHEMA
         )
         entry.write.mode("append").parquet(self.log_path)
         self._published = (path, df.schema)
@@ -58,16 +63,19 @@ class VersionedTable:
     def current(self) -> tuple[str, StructType] | None:
         """(path, schema) of the newest published version, or None before the first."""
         try:
-            log = self.spark.read.schema(
-                "version string, path string, schema string"
-            ).parquet(self.log_path)
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
             top = log.orderBy(F.col("version").desc()).limit(1).collect()
         except AnalysisException:
             return None
         if not top:
             return None
+        self._tag = top[0]["tag"]
         return top[0]["path"], StructType.fromJson(json.loads(top[0]["schema"]))
 
+    def current_tag(self) -> str | None:
+        """The tag of the newest published version, or None."""
+        return self._tag if self.current() is not None else None
+
     def read(self) -> DataFrame:
         """The current version. A writer reads back what it has just published without
         consulting the log again."""

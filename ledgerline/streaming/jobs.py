@@ -104,11 +104,40 @@ def seed_dedup_log(history: DataFrame, log_path: str) -> None:
     )
 
 
-def read_dedup_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The current staged events: the earliest row per id over the change log."""
-    return staging.dedup_earliest(
-        spark.read.schema(EVENTS).parquet(log_path).select(*EVENT_COLUMNS)
-    )
+def read_dedup_log(spark: SparkSession, log_path: str,
+                   snapshots: VersionedTable | None = None) -> DataFrame:
+    """The current staged events: the earliest row per id over the change log. With
+    compacted snapshots, only the newest snapshot and the batches after it are read."""
+    changes = spark.read.parquet(log_path)
+    if snapshots is None or snapshots.current() is None:
+        return staging.dedup_earliest(changes.select(*EVENT_COLUMNS))
+    through = int(snapshots.current_tag())
+    newer = changes.where(F.col("batch") > through).select(*EVENT_COLUMNS)
+    return staging.dedup_earliest(snapshots.read().select(*EVENT_COLUMNS).unionByName(newer))
+
+
+def compact_dedup_log(spark: SparkSession, log_path: str, snapshots: VersionedTable) -> int:
+    """Publishes the current staged events as a snapshot tagged with the last batch it
+    covers, so later reads skip every older batch folder. Returns that batch id. Safe to
+    run while the stream is stopped or between its batches: batches written after the
+    snapshot are read on top of it."""
+    through = spark.read.parquet(log_path).agg(F.max("batch")).collect()[0][0]
+    # Bounded to the batches seen now, so a batch landing during compaction is not lost.
+    if snapshots.current() is None:
+        current = staging.dedup_earliest(
+            spark.read.parquet(log_path).where(F.col("batch") <= through).select(*EVENT_COLUMNS)
+        )
+    else:
+        done = int(snapshots.current_tag())
+        current = staging.dedup_earliest(
+            snapshots.read().select(*EVENT_COLUMNS).unionByName(
+                spark.read.parquet(log_path)
+                .where((F.col("batch") > done) & (F.col("batch") <= through))
+                .select(*EVENT_COLUMNS)
+            )
+        )
+    snapshots.publish(current, tag=str(through))
+    return through
 
 
 def balance_stream(spark: SparkSession, landing: str, raw_path: str, mart: VersionedTable,

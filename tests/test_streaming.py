@@ -123,3 +123,23 @@ def test_balance_stream_restart_gives_same_mart(spark, data_dir, scratch):
     got = VersionedTable(spark, f"{scratch}/mart").read().drop("month")
     want = balances.daily_balance(history.select(*EVENT_COLUMNS).unionByName(up))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_compacted_dedup_log_reads_the_same(spark, data_dir, scratch):
+    up, landing, files = landing_in_parts(spark, data_dir, scratch)
+    history = spark.read.parquet(os.path.join(data_dir, "sf0.001", "ledger_raw.parquet"))
+    log = f"{scratch}/kept"
+    snaps = VersionedTable(spark, f"{scratch}/snapshots")
+    streams.seed_dedup_log(history, log)
+    hidden = _split_landing(landing, files, scratch)
+    streams.dedup_stream(spark, landing, log, f"{scratch}/ckpt")
+    through = streams.compact_dedup_log(spark, log, snaps)
+    assert through == 0
+    _release(landing, files, hidden)
+    streams.dedup_stream(spark, landing, log, f"{scratch}/ckpt", max_files_per_trigger=1)
+    got = streams.read_dedup_log(spark, log, snaps)
+    want = staging.staged_events(history.select(*EVENT_COLUMNS).unionByName(up))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    streams.compact_dedup_log(spark, log, snaps)
+    again = streams.read_dedup_log(spark, log, snaps)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
