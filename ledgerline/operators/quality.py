@@ -330,18 +330,22 @@ t AS (
 r AS (
   SELECT *, CASE WHEN total_rows > 0 THEN (f1 + f2 + f3) / total_rows ELSE 0.0 END AS err_rate
   FROM t),
+v AS (
+  SELECT *, (f1 > 0 OR f2 > 0 OR f3 > 0 OR err_rate > 0.02) AS blocking FROM r),
 checks AS (
   SELECT 1 AS position, 'required_fields_not_null' AS name, 'error' AS severity,
-         f1 = 0 AS passed, f1 AS failed_rows, CAST(NULL AS DOUBLE) AS rate FROM r
-  UNION ALL SELECT 2, 'unique_event_id', 'error', f2 = 0, f2, NULL FROM r
-  UNION ALL SELECT 3, 'amount_within_range', 'error', f3 = 0, f3, NULL FROM r
-  UNION ALL SELECT 4, 'categorical_domains', 'warning', f4 = 0, f4, NULL FROM r
-  UNION ALL SELECT 5, 'error_row_rate', 'error', err_rate <= 0.02, 0, err_rate FROM r)
+         f1 = 0 AS passed, f1 AS failed_rows, CAST(NULL AS DOUBLE) AS rate, total_rows,
+         blocking FROM v
+  UNION ALL SELECT 2, 'unique_event_id', 'error', f2 = 0, f2, NULL, total_rows, blocking FROM v
+  UNION ALL SELECT 3, 'amount_within_range', 'error', f3 = 0, f3, NULL, total_rows, blocking FROM v
+  UNION ALL SELECT 4, 'categorical_domains', 'warning', f4 = 0, f4, NULL, total_rows, blocking
+            FROM v
+  UNION ALL SELECT 5, 'error_row_rate', 'error', err_rate <= 0.02, 0, err_rate, total_rows,
+            blocking FROM v)
 SELECT CAST(position AS INTEGER) AS position, name, severity, passed,
        CAST(failed_rows AS BIGINT) AS failed_rows, CAST(rate AS DOUBLE) AS rate,
-       CAST(total_rows AS BIGINT) AS total_rows,
-       (f1 > 0 OR f2 > 0 OR f3 > 0 OR err_rate > 0.02) AS blocking
-FROM checks, r
+       CAST(total_rows AS BIGINT) AS total_rows, blocking
+FROM checks
 """
 
 _TYPED_AMOUNT_BAD = "amount IS NULL OR abs(amount) > 10000"
