@@ -54,34 +54,28 @@ def redelivery_report(raw: DataFrame) -> DataFrame:
     """For each non-NULL event_id held by several rows: copies, first and last event time,
     distinct event days, and whether the copies differ in content (NULL equals NULL).
 
-    Two grouped aggregates, (id, day) then id, both with map-side partial aggregation, so a
-    hot id is reduced before any shuffle."""
+    One grouped aggregate with map-side partial aggregation, so a hot id is reduced before
+    the shuffle. The set of an id's event days is bounded by the calendar, not by its
+    number of copies."""
     content = F.struct(*[F.col(c) for c in TIE_BREAK_COLUMNS])
-    per_day = (
+    per_id = (
         raw.where(F.col("event_id").isNotNull())
-        .groupBy("event_id", day_of("event_ts").alias("d"))
+        .groupBy("event_id")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("event_ts").alias("lo"),
-            F.max("event_ts").alias("hi"),
+            F.count(F.lit(1)).alias("copies"),
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+            F.size(F.collect_set(day_of("event_ts"))).alias("days"),
             F.min(content).alias("cmin"),
             F.max(content).alias("cmax"),
         )
     )
-    per_id = per_day.groupBy("event_id").agg(
-        F.sum("n").alias("copies"),
-        F.min("lo").alias("first_ts"),
-        F.max("hi").alias("last_ts"),
-        F.count("d").cast("int").alias("days"),
-        F.min("cmin").alias("cmin"),
-        F.max("cmax").alias("cmax"),
-    )
     return per_id.where(F.col("copies") > 1).select(
         "event_id",
         F.col("copies").cast("long").alias("copies"),
         "first_ts",
         "last_ts",
-        "days",
+        F.col("days").cast("int").alias("days"),
         (~F.col("cmin").eqNullSafe(F.col("cmax"))).alias("content_differs"),
     )
 
