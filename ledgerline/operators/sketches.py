@@ -77,3 +77,10 @@ def heavy_sellers(events: DataFrame, min_share: float = 0.01) -> DataFrame:
         F.col("_n").cast("double").alias("approx_rows"),
         (F.col("_n") / total).cast("double").alias("share"),
     ).where(F.col("share") >= min_share)
+
+
+APPROX_HEAVY_SELLERS_SQL = """
+WITH c AS (SELECT seller_id, count(*) AS n FROM ledger_raw GROUP BY seller_id),
+s AS (SELECT seller_id, n, CAST(n AS DOUBLE) / (SELECT count(*) FROM ledger_raw) AS share FROM c)
+SELECT seller_id, CAST(n AS DOUBLE) AS approx_rows, share FROM s WHERE share >= 0.01
+"""
