@@ -1,6 +1,7 @@
 """Command line: run one ledger job over a folder of tables and show or save its result.
 
     python -m ledgerline daily_balance /data/ledger [--out /data/out/daily_balance]
+    python -m ledgerline daily_balance /data/ledger --explain
     python -m ledgerline audit /landing/events.csv
 
 Jobs are the functions of `ledgerline.plans.runs`. `audit` checks a delivered CSV file
@@ -24,6 +25,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", help="a job of ledgerline.plans.runs, or 'audit'")
     parser.add_argument("path", help="folder of the tables, or the CSV file to audit")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan instead of running the job")
     args = parser.parse_args(argv)
     spark = session.apply(SparkSession.builder.appName(f"ledgerline-{args.job}").getOrCreate())
     if args.job == "audit":
@@ -36,7 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     if job is None or args.job.startswith("_"):
         parser.error(f"unknown job {args.job}")
     result = job(spark, args.path)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(50, truncate=False)
