@@ -194,3 +194,27 @@ def test_metrics_table_replaces_only_processed_days(spark, scratch):
     assert got[(DAY1, "unique_event_id")] == 0
     assert got[(DAY2, "unique_event_id")] == 0
     assert len(got) == 10
+
+
+def test_incremental_moves_event_to_earlier_copy(spark, scratch):
+    d = dt.datetime
+    history = raw(spark, [
+        row(event_id="x", event_ts=d(2026, 6, 5, 9, 0, 0), seller_id="A", signed_amount=Decimal("50.00")),
+        row(event_id="y", event_ts=d(2026, 6, 6, 9, 0, 0), seller_id="A", signed_amount=Decimal("5.00")),
+        row(event_id="z", event_ts=d(2026, 6, 1, 9, 0, 0), seller_id="B", signed_amount=Decimal("7.00")),
+    ])
+    new = typed(spark, [
+        # A redelivery of x with an earlier time and another seller: it wins deduplication.
+        row(event_id="x", event_ts=d(2026, 6, 3, 9, 0, 0), seller_id="B", signed_amount=Decimal("50.00")),
+        row(event_id="w", event_ts=d(2026, 6, 9, 9, 0, 0), seller_id="C", signed_amount=Decimal("1.00")),
+    ])
+    path = f"{scratch}/raw"
+    raw_table.write_raw(history, path)
+    mart = VersionedTable(spark, f"{scratch}/mart")
+    publish_mart(mart, balances.daily_balance(history))
+    got = jobs.incremental_balance(spark, path, mart, new, f"{scratch}/openings")
+    cols = raw_table.RAW_COLUMNS[:-1]
+    full = balances.daily_balance(history.select(*cols).unionByName(new.select(*cols)))
+    assert sorted(got.collect()) == sorted(full.collect())
+    a_rows = {r["dt"]: r["running_balance"] for r in got.where("seller_id = 'A'").collect()}
+    assert a_rows == {dt.date(2026, 6, 6): Decimal("5.00")}
