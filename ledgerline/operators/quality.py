@@ -18,6 +18,7 @@ from ledgerline.functions import (
     day_of,
     decimal_lit,
     in_domain,
+    parse_timestamp_text,
     text_amount_out_of_range,
 )
 from ledgerline.schema import (
@@ -305,8 +306,11 @@ def metrics_by_day(
 ) -> DataFrame:
     """The five checks per event day (NULL event_ts forms one NULL day); an id repeated on
     two days is not a duplicate here. One row per (dt, check)."""
-    dt = day_of("event_ts") if not isinstance(events.schema["event_ts"].dataType, StringType) \
-        else F.to_date(F.col("event_ts"))
+    if isinstance(events.schema["event_ts"].dataType, StringType):
+        # Text times are parsed with the delivery rule; a malformed time has no day.
+        dt = F.to_date(parse_timestamp_text(F.col("event_ts"))[0])
+    else:
+        dt = day_of("event_ts")
     counts = check_counts(events, [dt], max_amount=max_amount).withColumnRenamed("_g0", "dt")
     return _report_rows(counts, threshold, ["dt"]).select(
         "dt", "name", "severity", "passed", "failed_rows", "rate", "total_rows"

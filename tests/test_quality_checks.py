@@ -159,3 +159,13 @@ def test_metrics_by_day_do_not_join_days(spark):
     assert uniq == {dt.date(2026, 6, 1): 0, dt.date(2026, 6, 2): 0, None: 0}
     req = {r["dt"]: r["failed_rows"] for r in out if r["name"] == "required_fields_not_null"}
     assert req[None] == 1
+
+
+def test_metrics_by_day_on_text_input_tolerates_malformed_times(spark):
+    df = as_text(spark, [row(), row(event_id="e2")]).withColumn(
+        "event_ts", F.when(F.col("event_id") == "e2", F.lit("not-a-time")).otherwise(
+            F.col("event_ts")))
+    out = quality.metrics_by_day(df).collect()
+    import datetime as dt
+    totals = {r["dt"]: r["total_rows"] for r in out if r["name"] == "error_row_rate"}
+    assert totals == {dt.date(2026, 6, 1): 1, None: 1}
