@@ -74,7 +74,7 @@ def parse_timestamp_text(c: Column) -> tuple[Column, Column]:
     ok = F.coalesce(c.rlike(TIMESTAMP_TEXT), F.lit(False))
 
     def part(pos: int, n: int) -> Column:
-        return F.substring(c, pos, n).cast("int")
+        return F.substring(c, pos, n).try_cast("int")
 
     # Built from the fields, so the session time zone plays no part; second 60 is invalid.
     value = F.when(
