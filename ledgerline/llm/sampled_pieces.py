@@ -15,6 +15,7 @@ from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import accumulate
 from math import exp, log
 from random import Random
 
@@ -68,10 +69,12 @@ class PieceLattice:
                 elif end == start + 1:
                     ids = tuple(self._bytes[b] for b in word[start].encode("utf-8", "replace"))
                     edges.append((ids, end, self._rare * len(ids) + ahead[end]))
-            top = max(e[2] for e in edges)
-            ahead[start] = top + log(sum(exp(e[2] - top) for e in edges))
-            edges = [(ids, end, exp(w - ahead[start])) for ids, end, w in edges]
-            nodes[start] = (np.cumsum([e[2] for e in edges]).tolist(), edges)
+            top = max([e[2] for e in edges])
+            chances = [exp(e[2] - top) for e in edges]
+            total = sum(chances)
+            ahead[start] = top + log(total)
+            edges = [(ids, end, c / total) for (ids, end, _), c in zip(edges, chances)]
+            nodes[start] = ([c / total for c in accumulate(chances)], edges)
         return nodes
 
 
