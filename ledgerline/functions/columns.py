@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 # A delivered timestamp: exactly 'YYYY-MM-DD HH:MM:SS'.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # A delivered money value: optional '-', digits, an optional point and at most two digits.
-MONEY_TEXT = r"^-?\d+(\.\d{0,2})?$"
+MONEY_TEXT = r"^-?\d+(\.\d{0,2})?\z"
 # A number as a lenient reader accepts it once surrounding spaces are trimmed:
 # optional sign, digits with an optional fraction, optional exponent.
-NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def decimal_lit(value, precision: int = 38, scale: int = 2) -> Column:
@@ -63,7 +63,10 @@ def text_amount_out_of_range(c: Column, max_amount) -> Column:
     t = F.trim(c)
     is_number = F.coalesce(t.rlike(NUMBER_TEXT), F.lit(False))
     value = t.try_cast("decimal(38,18)")
-    too_big = value.isNull() | (F.abs(value) > decimal_lit(max_amount, 38, 18))
+    limit = decimal_lit(max_amount, 38, 18)
+    # Digits beyond the 18th place are lost in the cast; behind the limit itself they decide.
+    cut = F.regexp_extract(t, r"^([+-]?\d*\.\d{18})\d*[1-9]\d*\z", 1).try_cast("decimal(38,18)")
+    too_big = value.isNull() | (F.abs(value) > limit) | F.coalesce(F.abs(cut) >= limit, F.lit(False))
     return ~is_number | too_big
 
 

@@ -18,6 +18,7 @@ from ledgerline.schema import EVENT_COLUMNS
 
 KINDS = ["duplicate", "blank_seller", "huge_amount"]
 HUGE_AMOUNT = "999999.99"
+NEW_ID = "inj-"
 
 
 def inject_faults(events: DataFrame, fraction: float = 0.02, seed: int = 42) -> DataFrame:
@@ -27,7 +28,9 @@ def inject_faults(events: DataFrame, fraction: float = 0.02, seed: int = 42) ->
     base = events.select(*EVENT_COLUMNS, F.lit(None).cast("string").alias("injected_kind"))
     if fraction <= 0:
         return base
-    n = events.count()
+    # No input id starts with one more NEW_ID than the input ids do at most.
+    lead = F.length(F.regexp_extract("event_id", f"^({NEW_ID})*", 0)) / len(NEW_ID)
+    n, repeats = events.agg(F.count(F.lit(1)), F.max(lead)).first()
     if n == 0:
         return base
     k = max(1, math.floor(n * fraction))
@@ -47,7 +50,7 @@ def inject_faults(events: DataFrame, fraction: float = 0.02, seed: int = 42) ->
         (F.abs(F.xxhash64(F.lit(seed + 1), F.col("_rank")) % 3) + 1).cast("int"),
     )
     new_id = F.concat(
-        F.lit("inj-"), F.col("_rank").cast("string"), F.lit("-"),
+        F.lit(NEW_ID * (int(repeats or 0) + 1)), F.col("_rank").cast("string"), F.lit("-"),
         F.substring(F.sha2(F.concat_ws("|", F.lit(seed), F.col("_rank"),
                                        F.coalesce(F.col("event_id"), F.lit(""))), 256), 1, 16),
     )

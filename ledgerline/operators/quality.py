@@ -9,7 +9,7 @@ aggregation. Works on typed tables and on files read as text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -28,6 +28,7 @@ from ledgerline.schema import (
     EVENT_TYPES,
     REQUIRED_COLUMNS,
 )
+from ledgerline.sources.storage import path_exists
 
 # Report order, check name, severity.
 CHECKS = [
@@ -37,6 +38,8 @@ CHECKS = [
     (4, "categorical_domains", "warning"),
     (5, "error_row_rate", "error"),
 ]
+METRICS = ("dt date, name string, severity string, passed boolean, failed_rows long, rate double,"
+           " total_rows long")
 CHECK_NAMES = [name for _, name, _ in CHECKS]
 
 
@@ -244,29 +247,26 @@ def gate_verdict(report: DataFrame) -> DataFrame:
     )
 
 
-def summary_lines(rows: list) -> str:
-    """Readable summary: a header plus one line per check marked OK or FAIL (severity)."""
-    rows = sorted(rows, key=lambda r: r["position"])
-    total = rows[0]["total_rows"] if rows else 0
-    lines = [f"Data-quality report: {total} rows checked"]
-    for r in rows:
-        status = "OK" if r["passed"] else f"FAIL ({r['severity']})"
-        lines.append(f"  [{status}] {r['name']}: {_details(r)}")
-    return "\n".join(lines)
+def collected(report: DataFrame) -> list[dict]:
+    """The report's rows on the driver, in report order, each with its details as text."""
+    rows = report.withColumn("details", report_details()).collect()
+    return sorted((r.asDict() for r in rows), key=lambda r: r["position"])
 
 
-def _details(r) -> str:
-    if r["name"] == "error_row_rate":
-        return f"error rate {100.0 * (r['rate'] or 0.0):.2f}%"
-    return f"{r['failed_rows']} failing rows"
+def verdict_text(rows: list[dict]) -> str:
+    """What collected rows say, for logs: the verdict, then each finding."""
+    found = [f"{r['name']}: {r['details']}, {r['severity']}" for r in rows if not r["passed"]]
+    blocked = "blocked" if any(r["blocking"] for r in rows) else "may proceed"
+    checked = max((r["total_rows"] for r in rows), default=0)
+    return "; ".join([f"{checked} rows, {blocked}", *found])
 
 
-def enforce(report: DataFrame) -> list:
-    """Collects the five report rows and raises DQCheckFailed when an error check failed;
-    otherwise returns the rows for downstream steps. Only the report reaches the driver."""
-    rows = [r.asDict() for r in report.collect()]
+def enforce(report: DataFrame) -> list[dict]:
+    """Raises DQCheckFailed when an error check failed; otherwise returns the five collected rows
+    for downstream steps. Only the report reaches the driver."""
+    rows = collected(report)
     if any(r["blocking"] for r in rows):
-        raise DQCheckFailed(summary_lines(rows), rows)
+        raise DQCheckFailed(verdict_text(rows), rows)
     return rows
 
 
@@ -487,6 +487,13 @@ def store_metrics(metrics: DataFrame, path: str) -> None:
     )
 
 
+def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """The metrics table; without rows if no day has been stored yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], METRICS)
+    return spark.read.schema(METRICS).parquet(path).select(*[c.split()[0] for c in METRICS.split(",")])
+
+
 def metrics_trend(metrics: DataFrame, days: int = 7, factor: float = 2.0) -> DataFrame:
     """Per (dt, check) of a per-day metrics table: the day's value (the error rate for
     error_row_rate, else failed_rows / total_rows), its mean over the previous `days`

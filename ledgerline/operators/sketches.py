@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import day_of
+from ledgerline.operators.joins import bounded_broadcast
 
 # log2 of the sketch's register count: 2^14 registers, about 0.8% standard error.
 SELLER_SKETCH_LG_K = 14
@@ -35,25 +36,30 @@ def active_sellers_daily(staged: DataFrame) -> DataFrame:
 
 def amount_quantiles(events: DataFrame) -> DataFrame:
     """Per event_type (NULL its own group): the count of non-NULL amounts and estimates of
-    the 0.5, 0.9, 0.99 and 0.999 quantiles, each an amount that occurs in the group."""
+    the 0.5, 0.9, 0.99 and 0.999 quantiles, each an amount that occurs in the group.
+
+    The estimates pass through doubles, which blur amounts of 16 digits and more, so a second
+    pass takes the group's amount nearest to each."""
+    known = events.where(F.col("amount").isNotNull()).select("event_type", "amount")
     q = F.percentile_approx("amount", QUANTILES, QUANTILE_ACCURACY)
+    estimates = bounded_broadcast(known.groupBy(F.col("event_type").alias("_type")).agg(q.alias("_q")))
+    names = ["p50", "p90", "p99", "p999"]
     return (
-        events.where(F.col("amount").isNotNull())
+        known.join(estimates, F.col("event_type").eqNullSafe(F.col("_type")))
         .groupBy("event_type")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-        .select(
-            "event_type",
-            "n",
-            *[F.col("_q")[i].cast("decimal(18,2)").alias(name)
-              for i, name in enumerate(["p50", "p90", "p99", "p999"])],
-        )
+        .agg(F.count(F.lit(1)).alias("n"),
+             *[F.min(F.struct(F.abs(F.col("amount") - F.col("_q")[i]).alias("off"), "amount")).alias(name)
+               for i, name in enumerate(names)])
+        .select("event_type", "n", *[F.col(f"{name}.amount").alias(name) for name in names])
     )
 
 
 def distinct_ids(events: DataFrame) -> DataFrame:
     """One row: exact rows, an estimate of distinct non-NULL event ids, and the implied
     redelivered rows (rows minus distinct ids minus NULL-id rows). No shuffle of ids."""
-    est = F.hll_sketch_estimate(F.hll_sketch_agg("event_id", ID_SKETCH_LG_K)).cast("double")
+    # The sketch ignores empty strings, so every id gets a character in front.
+    marked = F.concat(F.lit("#"), "event_id")
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(marked, ID_SKETCH_LG_K)).cast("double")
     return events.agg(
         F.count(F.lit(1)).alias("rows"),
         est.alias("approx_ids"),

@@ -10,9 +10,9 @@ version that readers switch to only after it has been written.
 from __future__ import annotations
 
 import datetime as _dt
+import warnings
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.schema import DEFAULT_ERROR_RATE_THRESHOLD, EVENT_COLUMNS, EVENT_DATE, TOTAL
 from ledgerline.sources import raw_table
 from ledgerline.sources.mart_table import VersionedTable, publish_mart, upsert
-from ledgerline.sources.storage import materialize, scratch
+from ledgerline.sources.storage import materialize, path_exists, scratch
 
 
 @dataclass
@@ -69,11 +69,10 @@ def daily_run(
     blocks rebuild the mart from all history and assert it. Stops at the first failure;
     raw keeps the new day even when the gate blocks, and the mart then stays unchanged."""
     result = RunResult(ds=ds, loaded_rows=raw_table.load_day(raw_path, file_rows, ds))
-    report = [r.asDict() for r in gate_day(spark, raw_path, ds, threshold).collect()]
-    result.report = sorted(report, key=lambda r: r["position"])
+    report = result.report = quality.collected(gate_day(spark, raw_path, ds, threshold))
     result.has_blocking_failures = any(r["blocking"] for r in report)
     if result.has_blocking_failures:
-        result.error = quality.DQCheckFailed(quality.summary_lines(report), report)
+        result.error = quality.DQCheckFailed(quality.verdict_text(report), report)
     else:
         with scratch(spark, "staged") as staged_path:
             staged, published = publish_balances(spark, raw_path, mart, staged_path)
@@ -94,13 +93,17 @@ def full_rebuild(
     raise_on_failure: bool = True,
 ) -> DataFrame:
     """Reloads the whole raw table from one file, rebuilds and publishes the mart, and runs
-    the assertions with no raw gate. Fails after the mart has been written when an
-    assertion fails. Returns the published mart."""
+    the assertions with no raw gate. When one fails, the mart has been written already; the
+    job then fails, or with `raise_on_failure` off warns. Returns the published mart."""
     raw_table.load_all(raw_path, file_rows)
     with scratch(spark, "staged") as staged_path:
         staged, published = publish_balances(spark, raw_path, mart, staged_path)
-        if raise_on_failure:
+        try:
             assertions.enforce_suite(assertions.suite(staged, published))
+        except assertions.AssertionsFailed as failed:
+            if raise_on_failure:
+                raise
+            warnings.warn(str(failed), stacklevel=2)
     return published
 
 
@@ -115,49 +118,49 @@ def backfill_days(
 ) -> DataFrame:
     """Loads and gates each day in ascending order (a blocked day does not stop later ones),
     then rebuilds the mart once from the final raw table. The file is parsed once into a
-    day-partitioned staging table, so each day reads only its own slice. Each finished day
-    is recorded in a progress table, so a rerun after a stop resumes with the first
-    unfinished day; every load replaces its whole day, so no day is ever duplicated."""
-    done = _progress(spark, progress_path)
+    day-partitioned staging table, so each day reads only its own slice.
+
+    Finished days are recorded in a progress table under the file's content, so a rerun after a
+    stop resumes with the first unfinished day, while a corrected file starts afresh. So does any
+    rerun after a finished backfill. Every load replaces its whole day, so no day is duplicated."""
     with scratch(spark, "backfill-file") as stage_path:
         staged = raw_table.stage_by_day(file_rows, stage_path)
-        for ds in sorted(days):
-            if ds in done:
-                continue
-            day_rows = staged.where(F.col(EVENT_DATE) == F.lit(ds)).select(*EVENT_COLUMNS)
-            loaded = raw_table.replace_day(raw_path, day_rows, ds)
+        content = staged.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*EVENT_COLUMNS).cast("decimal(38)"))).first()
+        past = _progress(spark, progress_path).where(F.col("run").startswith(f"{content[0]}/{content[1]}/"))
+        run = f"{content[0]}/{content[1]}/{past.where('ds IS NULL').count()}"
+        done = {r.ds for r in past.where(F.col("run") == run).collect()}
+        for ds in sorted(set(days) - done):
+            loaded = raw_table.replace_day(raw_path, raw_table.staged_day(staged, ds), ds)
             report = gate_day(spark, raw_path, ds, threshold).collect()
-            blocking = any(r["blocking"] for r in report)
-            spark.createDataFrame(
-                [(ds, loaded, blocking)],
-                "ds date, loaded_rows long, has_blocking_failures boolean",
-            ).write.mode("append").parquet(progress_path)
+            _record(spark, progress_path, run, ds, loaded, any(r["blocking"] for r in report))
     with scratch(spark, "staged") as staged_path:
         publish_balances(spark, raw_path, mart, staged_path)
-    return spark.read.schema(
-        "ds date, loaded_rows long, has_blocking_failures boolean"
-    ).parquet(progress_path).where(F.col("ds").isin(list(days)))
+    _record(spark, progress_path, run, None, None, None)  # finished
+    return _progress(spark, progress_path).where((F.col("run") == run) & F.col("ds").isin(list(days))).drop("run")
+
+
+PROGRESS = "run string, ds date, loaded_rows long, has_blocking_failures boolean"
+
 
+def _progress(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PROGRESS)
+    return spark.read.schema(PROGRESS).parquet(path)
 
-def _progress(spark: SparkSession, path: str) -> set:
-    try:
-        rows = spark.read.schema("ds date").parquet(path).collect()
-    except AnalysisException:
-        return set()
-    return {r["ds"] for r in rows}
+
+def _record(spark: SparkSession, path: str, *row) -> None:
+    spark.createDataFrame([row], PROGRESS).write.mode("append").parquet(path)
 
 
 def gated_load_day(
     spark: SparkSession, raw_path: str, file_rows: DataFrame, ds: _dt.date,
     threshold: float = DEFAULT_ERROR_RATE_THRESHOLD,
 ) -> tuple[bool, list]:
-    """Check-before-write load: gates the file's slice for ds, and replaces the day in raw
+    """Check-before-write load: parses the whole file, gates the file's slice for ds, and replaces the day in raw
     only when nothing blocks. Returns whether the day was loaded, and the report rows."""
-    with scratch(spark, "gated-slice") as path:
-        staged_slice = materialize(
-            file_rows.where(day_of("event_ts") == F.lit(ds)).select(*EVENT_COLUMNS), path
-        )
-        report = [r.asDict() for r in quality.dq_report(staged_slice, threshold).collect()]
+    with scratch(spark, "gated-load") as path:
+        staged_slice = raw_table.staged_day(raw_table.stage_by_day(file_rows, path), ds)
+        report = quality.collected(quality.dq_report(staged_slice, threshold))
         if any(r["blocking"] for r in report):
             return False, report
         raw_table.replace_day(raw_path, staged_slice, ds)
@@ -167,8 +170,8 @@ def gated_load_day(
 def constrained_raw_write(raw_path: str, batch: DataFrame, mart_rows: DataFrame | None = None,
                           loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Appends a batch to the raw table only if it satisfies the legacy constraints (all
-    nine columns present, event_id unique; for mart rows, (seller_id, dt) unique and
-    present). The batch is staged and checked first; nothing is written when a rule
+    nine columns present, event_id unique in the batch and the table; for mart rows,
+    (seller_id, dt) unique and present). The batch is staged and checked first; nothing is written when a rule
     fails, and AssertionsFailed names the broken rules. Returns the constraint report."""
     spark = batch.sparkSession
     with scratch(spark, "constrained-batch") as path:
@@ -177,6 +180,10 @@ def constrained_raw_write(raw_path: str, batch: DataFrame, mart_rows: DataFrame
             [], "dt date, seller_id string")
         report = assertions.key_constraints(staged, mart)
         assertions.enforce_constraints(report)
+        stored = raw_table.read_raw(spark, raw_path).select("event_id")
+        if taken := staged.join(stored, "event_id", "left_semi").count():
+            raise assertions.AssertionsFailed(
+                f"write refused, constraints violated: raw.primary_key ({taken} stored already)", [])
         raw_table.write_raw(raw_table.stamp_loaded_at(staged, loaded_at), raw_path)
         return spark.createDataFrame([r.asDict() for r in report.collect()], report.schema)
 
@@ -203,6 +210,7 @@ def incremental_balance(
     new_events: DataFrame,
     openings_path: str,
     stage_input: bool = True,
+    load: str | None = None,
 ) -> DataFrame:
     """Appends new events to raw and updates the mart by recomputing, for each affected
     seller only, the days from its earliest affected day on, starting from the seller's
@@ -211,14 +219,17 @@ def incremental_balance(
     A seller-day is affected when a new row lands on it, or when a new copy of an event
     moves that event away from it (a copy with an earlier time wins deduplication). Only
     events whose ids occur in the affected range are re-deduplicated, by a semi join of the
-    raw ids. The opening balances used are kept as a table per run."""
+    raw ids. The opening balances used are kept as a table per run.
+
+    A run under a `load` id can be repeated after a stop at any point: it replaces the rows that
+    it added to raw, and looks for affected sellers in raw without them."""
     previous = mart.read().select(*balances_cols())
     with scratch(spark, "incremental") as tmp:
         stamped = raw_table.stamp_loaded_at(new_events)
         # A delivered file is staged so it is parsed once; a micro-batch can always be
         # re-read from its durable source files, so streams pass stage_input=False.
         new_rows = materialize(stamped, f"{tmp}/incoming") if stage_input else stamped
-        old_raw = raw_table.read_raw(spark, raw_path)
+        old_raw = raw_table.read_raw(spark, raw_path, without_load=load)
 
         new_valid = staging.valid_key_filter(new_rows)
         new_ids = new_valid.select("event_id")
@@ -231,7 +242,7 @@ def incremental_balance(
         # One row per affected seller: sized once, then reused by every join below.
         starts = bounded_broadcast(starts)
 
-        raw_table.write_raw(new_rows, raw_path, mode="append")
+        raw_table.write_raw(new_rows, raw_path, load=load)
         raw = raw_table.read_raw(spark, raw_path)
         earliest = starts.select(F.min("from_dt")).scalar()
         in_scope = (

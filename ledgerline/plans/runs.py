@@ -146,9 +146,7 @@ def dq_metrics_by_day(spark: SparkSession, base: str) -> DataFrame:
     table and read back."""
     path = f"{work_dir(spark, 'dq-metrics')}/metrics"
     quality.store_metrics(quality.metrics_by_day(_raw(spark, base)), path)
-    return spark.read.parquet(path).select(
-        "dt", "name", "severity", "passed", "failed_rows", "rate", "total_rows"
-    )
+    return quality.read_metrics(spark, path)
 
 
 def dq_text_report(spark: SparkSession, base: str) -> DataFrame:
@@ -313,7 +311,7 @@ def load_day(spark: SparkSession, base: str, ds: _dt.date = _dt.date(2026, 6, 30
 
 def load_all(spark: SparkSession, base: str) -> DataFrame:
     """The raw table after a full reload from the delivered file."""
-    _, raw_path = _raw_table(spark, base, "load-all")
+    raw_path = f"{work_dir(spark, 'load-all')}/raw"
     raw_table.load_all(raw_path, _upload(spark, base))
     return raw_table.read_raw(spark, raw_path).select(*raw_table.RAW_COLUMNS)
 
@@ -358,11 +356,11 @@ def backfill_days(spark: SparkSession, base: str,
 
 
 def full_rebuild(spark: SparkSession, base: str) -> DataFrame:
-    """The mart as written by a full rebuild from the delivered file. The assertions run
-    after the write; their verdict is reported by `assertions.enforce_suite`."""
-    work, raw_path = _raw_table(spark, base, "full-rebuild")
+    """The mart as written by a full rebuild from the delivered file. The assertions run after
+    the write; what they find is warned about."""
+    work = work_dir(spark, "full-rebuild")
     mart = _published_snapshot(spark, base, work)
-    return jobs.full_rebuild(spark, raw_path, _upload(spark, base), mart,
+    return jobs.full_rebuild(spark, f"{work}/raw", _upload(spark, base), mart,
                              raise_on_failure=False).select(*jobs.balances_cols())
 
 
@@ -379,14 +377,16 @@ def mart_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The published mart after merging balances computed from the delivered file."""
     work = work_dir(spark, "mart-upsert")
     mart = _published_snapshot(spark, base, work)
-    return jobs.mart_upsert(mart, balances.daily_balance(_upload(spark, base)))
+    updates = materialize(balances.daily_balance(_upload(spark, base)), f"{work}/updates")
+    return jobs.mart_upsert(mart, updates)
 
 
 def daily_balance_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Legacy: balances straight from raw rows, merged into the published mart."""
     work = work_dir(spark, "legacy-upsert")
     mart = _published_snapshot(spark, base, work)
-    return jobs.mart_upsert(mart, balances.balances_from_raw(_raw(spark, base)))
+    updates = materialize(balances.balances_from_raw(_raw(spark, base)), f"{work}/updates")
+    return jobs.mart_upsert(mart, updates)
 
 
 def incremental_balance(spark: SparkSession, base: str) -> DataFrame:
@@ -407,13 +407,13 @@ def file_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_file(spark: SparkSession, csv_path: str) -> list:
-    """Reads a delivered CSV file as text, prints one summary line per check, and raises
+    """Reads a delivered CSV file as text, prints the verdict and each finding, and raises
     DQCheckFailed when an error check fails."""
     report = quality.dq_report(files.read_events_csv(spark, csv_path, as_text=True))
-    rows = [r.asDict() for r in report.collect()]
-    print(quality.summary_lines(rows))
+    rows = quality.collected(report)
+    print(quality.verdict_text(rows))
     if any(r["blocking"] for r in rows):
-        raise quality.DQCheckFailed(quality.summary_lines(rows), rows)
+        raise quality.DQCheckFailed(quality.verdict_text(rows), rows)
     return rows
 
 
@@ -481,7 +481,8 @@ LANDING_FILES = 4
 
 def _landing(spark: SparkSession, base: str, work: str) -> str:
     landing = f"{work}/landing"
-    _upload(spark, base).repartition(LANDING_FILES, "event_id").write.parquet(landing)
+    # By time, so that redeliveries of an id arrive in different batches.
+    _upload(spark, base).repartition(LANDING_FILES, F.hash("event_ts", "seller_id")).write.parquet(landing)
     return landing
 
 
@@ -521,9 +522,7 @@ def stream_dq_metrics(spark: SparkSession, base: str) -> DataFrame:
     metrics = f"{work}/metrics"
     streams.dq_metrics_stream(spark, landing, metrics, f"{work}/counters",
                               f"{work}/checkpoint", max_files_per_trigger=1)
-    return spark.read.parquet(metrics).select(
-        "dt", "name", "severity", "passed", "failed_rows", "rate", "total_rows"
-    )
+    return quality.read_metrics(spark, metrics)
 
 
 # Data-quality views by producer --------------------------------------------------------

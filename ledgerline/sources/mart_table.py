@@ -30,7 +30,6 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._published: tuple[str, StructType] | None = None
         self._tag: str | None = None
 
     @property
@@ -57,7 +56,6 @@ class VersionedTable:
             [(version, path, df.schema.json(), tag)], LOG_SCHEMA
         )
         entry.write.mode("append").parquet(self.log_path)
-        self._published = (path, df.schema)
         return path
 
     def current(self) -> tuple[str, StructType] | None:
@@ -77,9 +75,8 @@ class VersionedTable:
         return self._tag if self.current() is not None else None
 
     def read(self) -> DataFrame:
-        """The current version. A writer reads back what it has just published without
-        consulting the log again."""
-        found = self._published or self.current()
+        """The newest published version, whoever wrote it."""
+        found = self.current()
         if found is None:
             raise FileNotFoundError(f"no version published under {self.root}")
         path, schema = found

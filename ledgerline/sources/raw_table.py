@@ -1,26 +1,28 @@
-"""The day-partitioned raw event table.
+"""The raw event table.
 
-Layout: Parquet under `<path>/event_date=YYYY-MM-DD/`, rows sorted by seller and time
-inside each day, plus `_loaded_at`, the load time. Days are replaced by overwriting
-exactly one partition folder, which clears the day even when the new slice is empty.
-Rows without an event time belong to no day and live in the NULL-date partition.
+Layout: Parquet under `<path>/event_date=YYYY-MM-DD/load=<id>/`, rows sorted by seller and
+time inside each day, plus `_loaded_at`, the load time. Batch loads and streams write the same
+layout. A load that is repeated under its id replaces its own folders, so nothing counts
+twice. Replacing a day overwrites its folder, with whatever any load put there. Rows without
+an event time belong to no day and live in the NULL-date partition.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ledgerline.functions import day_of
 from ledgerline.schema import EVENT_COLUMNS, EVENT_DATE, EVENTS, LOADED_AT, RAW_EVENTS
-from ledgerline.sources.storage import materialize, materialize_counted, path_exists, scratch
+from ledgerline.sources.storage import materialize_counted, path_exists, scratch
 
 RAW_COLUMNS = [*EVENT_COLUMNS, LOADED_AT]
-# Hidden sub-folder where continuous ingestion commits rows through Spark's file sink.
-STREAM_AREA = "_stream"
+# Partition column below the day: which load wrote a row.
+LOAD = "load"
 
 
 def stamp_loaded_at(events: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
@@ -29,45 +31,42 @@ def stamp_loaded_at(events: DataFrame, loaded_at: _dt.datetime | None = None) ->
     return events.select(*EVENT_COLUMNS, stamp.alias(LOADED_AT))
 
 
-def _layout(rows: DataFrame) -> DataFrame:
+def _layout(rows: DataFrame, load: str | None) -> DataFrame:
     # One shuffle clustered by day; AQE's rebalance splits a hot day over several writer
     # tasks and merges small days, with no sampling pass over the input. Each file is
     # sorted by seller and time.
     return (
         rows.withColumn(EVENT_DATE, day_of("event_ts"))
+        .withColumn(LOAD, F.lit(load or f"batch-{uuid.uuid4().hex}"))
         .hint("rebalance", EVENT_DATE)
-        .sortWithinPartitions(EVENT_DATE, "seller_id", "event_ts")
+        .sortWithinPartitions(EVENT_DATE, LOAD, "seller_id", "event_ts")
     )
 
 
-def write_raw(events: DataFrame, path: str, mode: str = "append") -> None:
-    """Writes raw rows (nine columns plus _loaded_at) day-partitioned. `append` creates the
-    table when missing; `overwrite` replaces the whole table (all days)."""
+def write_raw(events: DataFrame, path: str, mode: str = "append", load: str | None = None) -> None:
+    """Writes raw rows (nine columns plus _loaded_at). `append` creates the table when missing;
+    `overwrite` replaces the whole table (all days). An append under a `load` id that was used
+    before replaces what that load wrote to the same days."""
+    again = load is not None and mode == "append"
     (
-        _layout(events.select(*RAW_COLUMNS))
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(EVENT_DATE)
+        _layout(events.select(*RAW_COLUMNS), load)
+        .write.mode("overwrite" if again else mode)
+        .option("partitionOverwriteMode", "dynamic" if again else "static")
+        .partitionBy(EVENT_DATE, LOAD)
         .parquet(path)
     )
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The raw table with its event_date partition column: rows of batch loads plus rows
-    committed by continuous ingestion, if any."""
-    schema = StructType([*RAW_EVENTS.fields, StructField(EVENT_DATE, DateType())])
-    parts = []
-    if path_exists(spark, path):
-        parts.append(spark.read.schema(schema).parquet(path))
-    stream_area = f"{path.rstrip('/')}/{STREAM_AREA}"
-    if path_exists(spark, f"{stream_area}/_spark_metadata"):
-        parts.append(spark.read.schema(schema).parquet(stream_area))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def read_raw(spark: SparkSession, path: str, without_load: str | None = None) -> DataFrame:
+    """The raw table with its event_date partition column, optionally without one load's rows."""
+    schema = StructType([*RAW_EVENTS.fields, StructField(EVENT_DATE, DateType()),
+                         StructField(LOAD, StringType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema).drop(LOAD)
+    rows = spark.read.schema(schema).parquet(path)
+    if without_load is not None:
+        rows = rows.where(F.col(LOAD) != without_load)
+    return rows.drop(LOAD)
 
 
 def raw_day(spark: SparkSession, path: str, ds: _dt.date) -> DataFrame:
@@ -84,9 +83,12 @@ def replace_day(raw_path: str, day_rows: DataFrame, ds: _dt.date,
     count = day_rows.count()
     (
         stamp_loaded_at(day_rows, loaded_at)
+        .withColumn(LOAD, F.lit(f"batch-{uuid.uuid4().hex}"))
         .hint("rebalance")
-        .sortWithinPartitions("seller_id", "event_ts")
+        .sortWithinPartitions(LOAD, "seller_id", "event_ts")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(LOAD)
         .parquet(f"{raw_path.rstrip('/')}/{EVENT_DATE}={ds.isoformat()}")
     )
     return count
@@ -114,13 +116,16 @@ def load_day(
     loaded_at: _dt.datetime | None = None,
 ) -> int:
     """Replaces day `ds` of the raw table with the file's rows dated ds and returns their
-    count. The slice is parsed and written to a staging folder first, so a malformed file
-    fails before anything is deleted; then only the day's partition is overwritten,
-    leaving every other day untouched. An empty slice clears the day."""
-    spark = file_rows.sparkSession
-    day_slice = file_rows.where(day_of("event_ts") == F.lit(ds)).select(*EVENT_COLUMNS)
-    with scratch(spark, "load-day-slice") as path:
-        return replace_day(raw_path, materialize(day_slice, path), ds, loaded_at)
+    count. The whole file is parsed into a staging folder first, so a malformed value on any
+    row fails the load before anything is deleted. Then only the day's partition is
+    overwritten, leaving every other day untouched. An empty slice clears the day."""
+    with scratch(file_rows.sparkSession, "load-day") as path:
+        return replace_day(raw_path, staged_day(stage_by_day(file_rows, path), ds), ds, loaded_at)
+
+
+def staged_day(staged: DataFrame, ds: _dt.date) -> DataFrame:
+    """One day of a file staged by stage_by_day, from its partition only."""
+    return staged.where(F.col(EVENT_DATE) == F.lit(ds)).select(*EVENT_COLUMNS)
 
 
 def load_all(raw_path: str, file_rows: DataFrame, loaded_at: _dt.datetime | None = None) -> int:

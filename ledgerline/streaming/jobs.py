@@ -1,7 +1,7 @@
 """Streaming jobs over a landing folder of delivered event files.
 
-- Raw ingestion writes through Spark's file sink, whose commit log makes each source row
-  land exactly once, into the raw table's `_stream` area (read together with batch loads).
+- Raw ingestion writes each micro-batch to the raw table under a load id of its own. A batch
+  that is replayed after a stop replaces its own rows, so each source row lands exactly once.
 - Deduplication keeps the earliest delivery per id as streaming state; every micro-batch
   writes the ids it changed to its own folder of a change log, so a replayed batch simply
   rewrites the same folder. Reading takes the earliest row per id over the log, which
@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,15 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions import day_of
 from ledgerline.operators import quality, staging
 from ledgerline.plans import jobs
-from ledgerline.schema import (
-    DEFAULT_ERROR_RATE_THRESHOLD,
-    EVENT_COLUMNS,
-    EVENT_DATE,
-    EVENTS,
-    LOADED_AT,
-)
+from ledgerline.schema import DEFAULT_ERROR_RATE_THRESHOLD, EVENT_COLUMNS, EVENTS
+from ledgerline.sources.files import CSV_OPTIONS, TYPED_OPTIONS
 from ledgerline.sources.mart_table import VersionedTable
-from ledgerline.sources.raw_table import STREAM_AREA
+from ledgerline.sources.raw_table import stamp_loaded_at, write_raw
 from ledgerline.sources.storage import materialize, path_exists, scratch, work_dir
 
 
@@ -40,12 +37,7 @@ def landing_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        return (
-            reader.option("header", True)
-            .option("mode", "FAILFAST")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .csv(landing)
-        )
+        return reader.options(**CSV_OPTIONS, **TYPED_OPTIONS).csv(landing)
     return reader.parquet(landing)
 
 
@@ -62,18 +54,17 @@ def ingest_raw(spark: SparkSession, landing: str, raw_path: str, checkpoint: str
                fmt: str = "parquet") -> StreamingQuery:
     """Appends every new landing row to the raw table, stamped with its batch's load time,
     day-partitioned. Exactly once per source row across stops and restarts."""
-    rows = landing_stream(spark, landing, fmt, max_files_per_trigger).select(
-        *EVENT_COLUMNS,
-        F.current_timestamp().alias(LOADED_AT),
-        day_of("event_ts").alias(EVENT_DATE),
-    )
-    writer = (
-        rows.writeStream.format("parquet")
-        .partitionBy(EVENT_DATE)
-        .option("checkpointLocation", checkpoint)
-        .option("path", f"{raw_path.rstrip('/')}/{STREAM_AREA}")
-    )
-    return _run(writer, available_now)
+    src = landing_stream(spark, landing, fmt, max_files_per_trigger)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_raw(stamp_loaded_at(batch), raw_path, load=_load_id(checkpoint, batch_id))
+
+    return _run(src.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), available_now)
+
+
+def _load_id(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch alike whenever it is replayed from its stream's checkpoint."""
+    return f"stream-{zlib.crc32(checkpoint.rstrip('/').encode()):08x}-{batch_id}"
 
 
 def dedup_stream(spark: SparkSession, landing: str, log_path: str, checkpoint: str,
@@ -151,6 +142,7 @@ def balance_stream(spark: SparkSession, landing: str, raw_path: str, mart: Versi
         jobs.incremental_balance(
             spark, raw_path, mart, batch.select(*EVENT_COLUMNS),
             work_dir(spark, f"openings-batch-{batch_id}"), stage_input=False,
+            load=_load_id(checkpoint, batch_id),
         )
 
     writer = src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -179,7 +171,8 @@ def dq_metrics_stream(spark: SparkSession, landing: str, metrics_path: str, coun
                 kept = (
                     spark.read.parquet(counters_path)
                     .join(days, F.col("dt").eqNullSafe(F.col("_day")), "left_semi")
-                    .join(updates.select("dt", "event_id"), ["dt", "event_id"], "left_anti")
+                    .alias("k").join(updates.alias("u"), F.expr(
+                        "k.dt <=> u.dt AND k.event_id <=> u.event_id"), "left_anti")
                 )
                 merged = kept.select(*counter_cols).unionByName(updates)
             # Staged before the overwrite: a table is never read and overwritten in one step.

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.operators import balances, staging, statements
-from tests.rows import row, typed
+from tests.rows import Event, typed
 
 D = Decimal
 
@@ -14,7 +14,7 @@ D = Decimal
 def hand_ledger(spark):
     def ev(i, ts, seller, etype, signed):
         direction = "in" if signed > 0 else "out"
-        return row(event_id=i, event_ts=ts, seller_id=seller, event_type=etype,
+        return Event(event_id=i, event_ts=ts, seller_id=seller, event_type=etype,
                    amount=abs(signed), signed_amount=signed, direction=direction)
 
     return typed(spark, [
@@ -67,19 +67,19 @@ def test_latest_balance_is_total_net(spark, data_dir):
 
 def test_earliest_copy_wins_across_days_and_blank_ids_collapse(spark):
     rows = [
-        row(event_id="x", event_ts=dt.datetime(2026, 6, 5, 0, 0, 0), seller_id="S1"),
-        row(event_id="x", event_ts=dt.datetime(2026, 6, 4, 0, 0, 0), seller_id="S2"),
-        row(event_id="", event_ts=dt.datetime(2026, 6, 4, 0, 0, 0), seller_id="S3"),
-        row(event_id="", event_ts=dt.datetime(2026, 6, 4, 0, 0, 0), seller_id="S2"),
-        row(event_id="y", seller_id=None),
-        row(event_id="z", event_ts=None),
+        Event(event_id="x", event_ts=dt.datetime(2026, 6, 5, 0, 0, 0), seller_id="S1"),
+        Event(event_id="x", event_ts=dt.datetime(2026, 6, 4, 0, 0, 0), seller_id="S2"),
+        Event(event_id="", event_ts=dt.datetime(2026, 6, 4, 0, 0, 0), seller_id="S3"),
+        Event(event_id="", event_ts=dt.datetime(2026, 6, 4, 0, 0, 0), seller_id="S2"),
+        Event(event_id="y", seller_id=None),
+        Event(event_id="z", event_ts=None),
     ]
     kept = {r["event_id"]: r["seller_id"] for r in staging.staged_events(typed(spark, rows)).collect()}
     assert kept == {"x": "S2", "": "S2"}
 
 
 def test_one_sided_day_has_zero_not_null(spark):
-    rows = [row(signed_amount=D("-3.00"), direction="out"), row(event_id="e2", signed_amount=None)]
+    rows = [Event(signed_amount=D("-3.00"), direction="out"), Event(event_id="e2", signed_amount=None)]
     r = balances.daily_flows(typed(spark, rows)).collect()[0]
     assert (r["inflow"], r["outflow"], r["net_change"]) == (D("0.00"), D("3.00"), D("-3.00"))
 

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from ledgerline.functions import utc_day
 from ledgerline.operators import assertions, quality, reports, staging
 from ledgerline.sources import files, raw_table
-from tests.rows import raw, row, typed
+from tests.rows import Event, raw, typed
 
 
 def test_null_category_fails_domain_check_but_not_accepted_values(spark):
-    events = typed(spark, [row(event_type=None)])
+    events = typed(spark, [Event(event_type=None)])
     r = {x["name"]: x for x in quality.dq_report(events).collect()}
     assert r["categorical_domains"]["failed_rows"] == 1
     assert assertions.accepted_values(staging.staged_events(events)).count() == 0
 
 
 def test_unknown_type_warns_in_raw_and_fails_staging_assertion(spark):
-    events = typed(spark, [row(event_type="Order")])
+    events = typed(spark, [Event(event_type="Order")])
     r = {x["name"]: x for x in quality.dq_report(events).collect()}
     assert r["categorical_domains"]["severity"] == "warning" and not r["categorical_domains"]["blocking"]
     bad = assertions.accepted_values(staging.staged_events(events)).collect()
@@ -68,7 +68,7 @@ def test_text_read_keeps_na_tokens(spark, scratch):
 
 def test_load_day_parses_the_whole_file_before_deleting(spark, scratch):
     path = f"{scratch}/raw"
-    raw_table.write_raw(raw(spark, [row(event_id="keep")]), path)
+    raw_table.write_raw(raw(spark, [Event(event_id="keep")]), path)
     bad = f"{scratch}/bad.csv"
     with open(bad, "w") as f:
         f.write("event_id,event_ts,seller_id,event_type,currency,amount,signed_amount,"
@@ -94,14 +94,14 @@ def test_utc_day_ignores_session_time_zone(spark):
 
 def test_late_load_lag_uses_utc_dates(spark):
     loaded = dt.datetime(2026, 6, 3, 23, 30, 0, tzinfo=dt.timezone.utc)
-    out = reports.late_load_days(raw(spark, [row()], loaded_at=loaded)).collect()[0]
+    out = reports.late_load_days(raw(spark, [Event()], loaded_at=loaded)).collect()[0]
     assert (out["rows"], out["late_rows"], out["max_lag_days"]) == (1, 1, 2)
 
 
 def test_redelivery_content_compare_treats_nulls_equal(spark):
-    rows = [row(event_id="r", currency=None), row(event_id="r", currency=None,
+    rows = [Event(event_id="r", currency=None), Event(event_id="r", currency=None,
                                                   event_ts=dt.datetime(2026, 6, 2, 0, 0, 0)),
-            row(event_id="s"), row(event_id="s", source_system="billing")]
+            Event(event_id="s"), Event(event_id="s", source_system="billing")]
     got = {r["event_id"]: (r["copies"], r["days"], r["content_differs"])
            for r in reports.redelivery_report(typed(spark, rows)).collect()}
     assert got == {"r": (2, 2, False), "s": (2, 1, True)}
@@ -128,10 +128,10 @@ def test_views_answer_sql_by_name(spark, data_dir):
 
 
 def test_day_slice_and_chronological_order(spark):
-    rows = [row(event_id="late", event_ts=dt.datetime(2026, 6, 1, 23, 0, 0)),
-            row(event_id="none", event_ts=None),
-            row(event_id="early", event_ts=dt.datetime(2026, 6, 1, 1, 0, 0)),
-            row(event_id="next", event_ts=dt.datetime(2026, 6, 2, 0, 0, 0))]
+    rows = [Event(event_id="late", event_ts=dt.datetime(2026, 6, 1, 23, 0, 0)),
+            Event(event_id="none", event_ts=None),
+            Event(event_id="early", event_ts=dt.datetime(2026, 6, 1, 1, 0, 0)),
+            Event(event_id="next", event_ts=dt.datetime(2026, 6, 2, 0, 0, 0))]
     events = typed(spark, rows)
     assert sorted(r["event_id"] for r in staging.day_slice(events, dt.date(2026, 6, 1)).collect()) \
         == ["early", "late"]

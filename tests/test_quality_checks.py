@@ -1,171 +1,112 @@
-"""The raw quality checks on small hand-built inputs, typed and all-text."""
+"""The five checks, the gate and the exports, against counts worked out by hand."""
 
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
-from tests.rows import as_text, row, typed
+from tests.rows import Event, as_text, typed
+
+MORNING, NEXT_DAY = datetime(2026, 6, 1, 7), datetime(2026, 6, 2, 7)
+
+# One delivery with most kinds of fault, some of them together in a row.
+DELIVERY = [
+    Event("p-1", seller_id="K1"),
+    Event("p-2", seller_id="K2", event_type="payout", direction="out"),
+    Event("p-3", event_ts=None, amount=Decimal("10000.00")),   # required field
+    Event("p-4", amount=Decimal("10000.01")),                  # amount
+    Event("p-4", event_ts=NEXT_DAY),                           # shares its id with the last
+    Event("p-4", seller_id=None, event_type="gift"),           # id, required field, domain
+    Event(None, direction="sideways"),                         # required field, domain
+    Event(None, amount=None),                                  # id, with the last; required; amount
+    Event("p-5", amount=Decimal("-10000.01"), direction=None),  # amount, domain
+    Event("P-5", seller_id=" "),                               # another id; a space is a seller
+]
+FAILED = {"required_fields_not_null": 4, "unique_event_id": 5, "amount_within_range": 3, "categorical_domains": 3}
+
+
+def checks(df, **options):
+    return {r["name"]: r for r in quality.dq_report(df, **options).collect()}
+
+
+@pytest.mark.parametrize("form", [typed, as_text])
+def test_counts_of_a_faulty_delivery(spark, form):
+    got = checks(form(spark, DELIVERY))
+    assert {name: got[name]["failed_rows"] for name in FAILED} == FAILED
+    rate = got["error_row_rate"]
+    assert rate["total_rows"] == 10 and rate["rate"] == pytest.approx((4 + 5 + 3) / 10)
+    assert {n for n, r in got.items() if r["severity"] == "warning"} == {"categorical_domains"}
+    assert all(r["blocking"] and not r["passed"] for r in got.values())
+
+
+@pytest.mark.parametrize("events,blocks", [([], False), (DELIVERY[:2], False), (DELIVERY[:3], True),
+                                           ([Event(event_type="gift")], False)])
+def test_only_errors_stop_a_run(spark, events, blocks):
+    report = quality.dq_report(typed(spark, events))
+    if blocks:
+        with pytest.raises(quality.DQCheckFailed, match="required_fields_not_null: 1 failing rows"):
+            quality.enforce(report)
+    else:
+        assert [r["total_rows"] for r in quality.enforce(report)] == [len(events)] * 5
+
+
+def test_a_rate_at_the_threshold_passes(spark):
+    events = [Event(f"p-{i}", seller_id="K" if i else "") for i in range(4)]
+    assert checks(typed(spark, events), threshold=0.25)["error_row_rate"]["passed"]
+    assert not checks(typed(spark, events), threshold=0.24)["error_row_rate"]["passed"]
+
+
+def test_verdict_and_export_tell_the_same(spark):
+    report = quality.dq_report(typed(spark, DELIVERY))
+    verdict = quality.gate_verdict(report).first()
+    assert (verdict.total_rows, verdict.blocking, verdict.warnings) == (10, True, 1)
+    assert verdict.failed_checks == quality.CHECK_NAMES
+    record = quality.report_export(report).first()
+    assert record.has_blocking_failures
+    assert [(c.name, c.failed_rows) for c in record.checks][:4] == list(FAILED.items())
+    assert record.checks[4].details == "error rate 120.00%"
 
-FORMS = [typed, as_text]
 
-
-def report(spark, rows, form, threshold=0.02):
-    out = quality.dq_report(form(spark, rows), threshold).collect()
-    return {r["name"]: r for r in out}
-
-
-@pytest.mark.parametrize("form", FORMS)
-def test_clean_input_passes(spark, form):
-    rows = [
-        row(),
-        row(event_id="e2", seller_id="S101"),
-        row(event_id="e3", seller_id="S102", event_type="fee", direction="out",
-            amount=Decimal("1.00")),
-    ]
-    r = report(spark, rows, form)
-    assert all(x["passed"] for x in r.values())
-    assert not any(x["blocking"] for x in r.values())
-    assert r["error_row_rate"]["total_rows"] == 3
-
-
-@pytest.mark.parametrize("form", FORMS)
-def test_blank_seller_fails_required_fields(spark, form):
-    r = report(spark, [row(), row(event_id="e2", seller_id="")], form)
-    assert r["required_fields_not_null"]["failed_rows"] == 1
-    assert not r["required_fields_not_null"]["passed"]
-
-
-@pytest.mark.parametrize("form", FORMS)
-def test_duplicate_counts_every_copy(spark, form):
-    r = report(spark, [row(event_id="dup"), row(event_id="dup", seller_id="S999")], form)
-    assert r["unique_event_id"]["failed_rows"] == 2
-
-
-@pytest.mark.parametrize("form", FORMS)
-def test_outlier_amount(spark, form):
-    r = report(spark, [row(amount=Decimal("999999.99"))], form)
-    assert r["amount_within_range"]["failed_rows"] == 1
-
-
-@pytest.mark.parametrize("form", FORMS)
-def test_unknown_type_is_a_warning(spark, form):
-    r = report(spark, [row(event_type="chargeback")], form)
-    assert r["categorical_domains"]["failed_rows"] == 1
-    assert r["categorical_domains"]["severity"] == "warning"
-    assert not r["categorical_domains"]["blocking"]
+@pytest.mark.parametrize("amount,fails", [
+    ("9999.999", False), ("+7", False), ("  3.10  ", False), ("2E2", False), ("10000", False),
+    ("10000.0000000000000000000", False), ("9999.9999999999999999999", False),
+    ("10000.0000000000000000001", True), ("-10000.0000000000000000001", True), ("10000.001", True),
+    ("8.25\n", True), ("8,25", True), ("ten", True), ("Infinity", True), ("nan", True), ("", True), (None, True),
+])
+def test_text_amounts_are_compared_as_written(spark, amount, fails):
+    df = as_text(spark, [Event()]).withColumn("amount", F.lit(amount).cast("string"))
+    assert checks(df)["amount_within_range"]["failed_rows"] == int(fails)
 
 
-def test_gate_raises_on_duplicates(spark):
-    with pytest.raises(quality.DQCheckFailed) as err:
-        quality.enforce(quality.dq_report(typed(spark, [row(event_id="dup")] * 2)))
-    assert "unique_event_id" in str(err.value)
+def test_text_times_count_as_missing_only_when_blank(spark):
+    df = as_text(spark, [Event("a"), Event("b")]).withColumn(
+        "event_ts", F.when(F.col("event_id") == "a", "").otherwise("yesterday"))
+    assert checks(df)["required_fields_not_null"]["failed_rows"] == 1
 
 
-def test_gate_passes_clean_batch(spark):
-    rows = quality.enforce(quality.dq_report(typed(spark, [row(), row(event_id="e2",
-                                                                      seller_id="S101")])))
-    assert rows[0]["total_rows"] == 2
+def per_day(df, name, value="failed_rows"):
+    return {r["dt"]: r[value] for r in df.collect() if r["name"] == name}
 
 
-def test_error_rate_counts_per_check(spark):
-    r = report(spark, [row(event_id="dup")] * 4, typed)
-    assert r["error_row_rate"]["rate"] == 1.0
-    assert not r["error_row_rate"]["passed"]
+def test_days_are_checked_apart(spark):
+    events = [Event("a", MORNING), Event("a", MORNING), Event("a", NEXT_DAY), Event("a", None)]
+    got = quality.metrics_by_day(typed(spark, events))
+    assert per_day(got, "unique_event_id") == {date(2026, 6, 1): 2, date(2026, 6, 2): 0, None: 0}
+    assert per_day(got, "required_fields_not_null")[None] == 1
 
 
-def test_empty_input_passes_with_zero_rate(spark):
-    r = report(spark, [], typed)
-    assert all(x["passed"] for x in r.values())
-    assert r["error_row_rate"]["rate"] == 0.0
-    assert r["error_row_rate"]["total_rows"] == 0
+def test_text_times_without_a_day_share_one(spark):
+    df = as_text(spark, [Event("a"), Event("b")]).withColumn("event_ts", F.when(
+        F.col("event_id") == "a", F.col("event_ts")).otherwise("yesterday"))
+    assert per_day(quality.metrics_by_day(df), "error_row_rate", "total_rows") == {date(2026, 6, 1): 1, None: 1}
 
 
-@pytest.mark.parametrize("amount,fails", [
-    ("10000.00", False), ("-5.00", False), ("10000.01", True), ("-10000.01", True),
-    ("abc", True), ("NaN", True), (None, True), ("", True), ("inf", True),
-    ("10000.004", True), (" 12.50 ", False), ("1e3", False), ("1,234.50", True),
-])
-def test_text_amount_rule(spark, amount, fails):
-    df = as_text(spark, [row()]).withColumn("amount", F.lit(amount).cast("string"))
-    r = {x["name"]: x for x in quality.dq_report(df).collect()}
-    assert r["amount_within_range"]["failed_rows"] == (1 if fails else 0)
-
-
-def test_null_ids_equal_each_other(spark):
-    r = report(spark, [row(event_id=None), row(event_id=None)], typed)
-    assert r["required_fields_not_null"]["failed_rows"] == 2
-    assert r["unique_event_id"]["failed_rows"] == 2
-    assert r["error_row_rate"]["rate"] == 2.0
-
-
-def test_null_type_fails_domains(spark):
-    r = report(spark, [row(event_type=None)], typed)
-    assert r["categorical_domains"]["failed_rows"] == 1
-
-
-def test_whitespace_is_not_blank(spark):
-    r = report(spark, [row(seller_id=" ")], typed)
-    assert r["required_fields_not_null"]["failed_rows"] == 0
-
-
-def test_text_blank_timestamp_is_missing_but_malformed_is_present(spark):
-    df = as_text(spark, [row(), row(event_id="e2")])
-    df = df.withColumn("event_ts", F.when(F.col("event_id") == "e1", F.lit("")).otherwise(
-        F.lit("not-a-time")))
-    r = {x["name"]: x for x in quality.dq_report(df).collect()}
-    assert r["required_fields_not_null"]["failed_rows"] == 1
-
-
-def test_export_and_summary(spark):
-    rep = quality.dq_report(typed(spark, [row(event_id="dup")] * 2))
-    rec = quality.report_export(rep).collect()[0]
-    assert rec["has_blocking_failures"] is True
-    assert [c["name"] for c in rec["checks"]] == quality.CHECK_NAMES
-    text = quality.summary_lines([r.asDict() for r in rep.collect()])
-    assert "[FAIL (error)] unique_event_id" in text
-    assert "[OK] categorical_domains" in text
-
-
-def test_gate_verdict_lists_failed_checks_in_order(spark):
-    rep = quality.dq_report(typed(spark, [row(event_id="dup", event_type="chargeback")] * 2))
-    v = quality.gate_verdict(rep).collect()[0]
-    assert v["blocking"] is True
-    assert v["failed_checks"] == ["unique_event_id", "categorical_domains", "error_row_rate"]
-    assert v["warnings"] == 1
-
-
-def test_published_demo_counts(spark):
-    # 670 clean rows plus 3 blank-seller copies, 5 duplicates and 5 outliers.
-    clean = [row(event_id=f"e{i}") for i in range(670)]
-    dirty = [row(event_id=f"b{i}", seller_id="") for i in range(3)]
-    dirty += [row(event_id=f"e{i}") for i in range(5)]
-    dirty += [row(event_id=f"o{i}", amount=Decimal("999999.99")) for i in range(5)]
-    r = report(spark, clean + dirty, typed)
-    assert r["required_fields_not_null"]["failed_rows"] == 3
-    assert r["unique_event_id"]["failed_rows"] == 10
-    assert r["amount_within_range"]["failed_rows"] == 5
-    assert r["categorical_domains"]["failed_rows"] == 0
-    assert abs(r["error_row_rate"]["rate"] - 18 / 683) < 1e-12
-
-
-def test_metrics_by_day_do_not_join_days(spark):
-    import datetime as dt
-    rows = [row(event_id="x"), row(event_id="x", event_ts=dt.datetime(2026, 6, 2, 1, 0, 0)),
-            row(event_id="y", event_ts=None)]
-    out = quality.metrics_by_day(typed(spark, rows)).collect()
-    uniq = {r["dt"]: r["failed_rows"] for r in out if r["name"] == "unique_event_id"}
-    assert uniq == {dt.date(2026, 6, 1): 0, dt.date(2026, 6, 2): 0, None: 0}
-    req = {r["dt"]: r["failed_rows"] for r in out if r["name"] == "required_fields_not_null"}
-    assert req[None] == 1
-
-
-def test_metrics_by_day_on_text_input_tolerates_malformed_times(spark):
-    df = as_text(spark, [row(), row(event_id="e2")]).withColumn(
-        "event_ts", F.when(F.col("event_id") == "e2", F.lit("not-a-time")).otherwise(
-            F.col("event_ts")))
-    out = quality.metrics_by_day(df).collect()
-    import datetime as dt
-    totals = {r["dt"]: r["total_rows"] for r in out if r["name"] == "error_row_rate"}
-    assert totals == {dt.date(2026, 6, 1): 1, None: 1}
+@pytest.mark.parametrize("events,rows", [([], 0), ([Event("a", None)], 5)])
+def test_metrics_are_stored_with_their_types(spark, scratch, events, rows):
+    metrics = quality.metrics_by_day(typed(spark, events))
+    quality.store_metrics(metrics, f"{scratch}/metrics")
+    back = quality.read_metrics(spark, f"{scratch}/metrics")
+    assert back.dtypes == metrics.dtypes and back.count() == rows
+    assert quality.read_metrics(spark, f"{scratch}/nothing").count() == 0

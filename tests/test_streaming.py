@@ -2,7 +2,9 @@
 nothing."""
 
 import os
+from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import balances, quality, staging
@@ -10,12 +12,14 @@ from ledgerline.schema import EVENT_COLUMNS
 from ledgerline.sources import raw_table
 from ledgerline.sources.mart_table import VersionedTable, publish_mart
 from ledgerline.streaming import jobs as streams
+from tests.rows import Event, typed
 
 
 def landing_in_parts(spark, data_dir, scratch, parts=3):
     up = spark.read.parquet(os.path.join(data_dir, "sf0.001", "ledger_upload.parquet"))
     landing = f"{scratch}/landing"
-    up.repartition(parts, "event_id").write.parquet(landing)
+    # Split so that ids, missing ids and missing times occur in several batches.
+    up.repartition(parts).write.parquet(landing)
     files = sorted(f for f in os.listdir(landing) if f.endswith(".parquet"))
     return up, landing, files
 
@@ -143,3 +147,49 @@ def test_compacted_dedup_log_reads_the_same(spark, data_dir, scratch):
     streams.compact_dedup_log(spark, log, snaps)
     again = streams.read_dedup_log(spark, log, snaps)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def test_a_day_load_replaces_streamed_rows_and_the_stream_goes_on(spark, scratch):
+    landing, path, ckpt = f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/ckpt"
+
+    def deliver(*ids):
+        typed(spark, [Event(i) for i in ids]).write.mode("append").parquet(landing)
+        streams.ingest_raw(spark, landing, path, ckpt)
+
+    def stored():
+        return sorted(r.event_id for r in raw_table.read_raw(spark, path).collect())
+
+    deliver("s1", "s2")
+    raw_table.load_day(path, typed(spark, [Event("n")]), date(2026, 6, 1))
+    assert stored() == ["n"]
+    deliver("s3")
+    assert stored() == ["n", "s3"]
+    raw_table.load_all(path, typed(spark, [Event("all")]))
+    deliver("s4")
+    assert stored() == ["all", "s4"]
+
+
+def test_metrics_count_missing_keys_once_over_batches(spark, scratch):
+    landing = f"{scratch}/landing"
+    for _ in range(2):
+        typed(spark, [Event(None, None)]).write.mode("append").parquet(landing)
+    streams.dq_metrics_stream(spark, landing, f"{scratch}/m", f"{scratch}/c", f"{scratch}/ckpt",
+                              max_files_per_trigger=1)
+    rows = quality.read_metrics(spark, f"{scratch}/m").collect()
+    assert {r.total_rows for r in rows} == {2}
+
+
+def test_csv_deliveries_are_checked_by_header(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    with open(f"{landing}/a.csv", "w") as f:
+        # Invented delivery with a quoted field.
+        f.write(",".join(EVENT_COLUMNS) + '\nc1,2026-06-01 08:00:00,"K,7",order,USD,1.00,1.00,in,till\n')
+    streams.ingest_raw(spark, landing, f"{scratch}/raw", f"{scratch}/ckpt", fmt="csv")
+    assert raw_table.read_raw(spark, f"{scratch}/raw").first().seller_id == "K,7"
+    swapped = EVENT_COLUMNS.copy()
+    swapped[2], swapped[3] = swapped[3], swapped[2]
+    with open(f"{landing}/b.csv", "w") as f:
+        f.write(",".join(swapped) + "\nc2,2026-06-01 08:00:00,order,K7,USD,1.00,1.00,in,till\n")
+    with pytest.raises(Exception):
+        streams.ingest_raw(spark, landing, f"{scratch}/raw", f"{scratch}/ckpt", fmt="csv")
