@@ -2,6 +2,7 @@
 
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import faults, quality, sketches, staging, outliers
 from ledgerline.schema import EVENT_COLUMNS
+from tests.rows import Event, typed
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +96,21 @@ def test_learned_outliers_flag_planted_amounts(spark, data_dir):
     assert huge.where(~F.col("is_outlier") & (F.col("basis") != "none")).count() == 0
     normal = flagged.where(F.col("basis") == "seller_type")
     assert normal.where(F.col("is_outlier")).count() < 0.05 * normal.count()
+
+
+def test_blank_ids_count_as_an_id(spark):
+    got = sketches.distinct_ids(typed(spark, [Event(""), Event("a"), Event("b"), Event(None)])).first()
+    assert (got.rows, round(got.approx_ids), round(got.approx_redelivered)) == (4, 3, 0)
+
+
+def test_large_quantiles_are_amounts_of_the_group(spark):
+    amount = Decimal("9007199254740993.17")
+    got = sketches.amount_quantiles(typed(spark, [Event(amount=amount)])).first()
+    assert (got.p50, got.p999) == (amount, amount)
+
+
+def test_injecting_twice_gives_new_ids_again(spark, upload):
+    once = faults.inject_faults(upload, 0.1).select(*upload.columns)
+    known = {r.event_id for r in once.select("event_id").collect()}
+    extra = faults.inject_faults(once, 0.1).where("injected_kind <> 'duplicate'").collect()
+    assert extra and not known & {r.event_id for r in extra}
