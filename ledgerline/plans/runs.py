@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import datetime as _dt
 
 from ledgerline.operators import (
+    ageing,
     assertions,
     balances,
     faults,
@@ -29,6 +30,7 @@ from ledgerline.schema import EVENTS, TOTAL
 from ledgerline.sources import files, raw_table
 from ledgerline.sources.mart_table import VersionedTable, publish_mart
 from ledgerline.sources.storage import materialize, read_table, work_dir
+from ledgerline.sources.views import publish_views
 from ledgerline.streaming import jobs as streams
 
 
@@ -550,3 +552,22 @@ def seller_activity_gaps(spark: SparkSession, base: str) -> DataFrame:
 def dq_metrics_trend(spark: SparkSession, base: str) -> DataFrame:
     """Each day's quality values of raw against their trailing 7-day baseline, with alerts."""
     return quality.metrics_trend(quality.metrics_by_day(_raw(spark, base)))
+
+
+# Where the money stands ------------------------------------------------------------------
+
+def seller_statement(spark: SparkSession, base: str) -> DataFrame:
+    """Itemised monthly statements of all sellers, read from the published views."""
+    names = publish_views(_raw(spark, base))
+    return ageing.seller_statement(spark.table(names["stg_events"]),
+                                   spark.table(names["seller_balance_daily"]))
+
+
+def raw_to_mart_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, the rows and money of raw that cleaning drops or keeps."""
+    return ageing.raw_to_mart_bridge(_raw(spark, base))
+
+
+def balance_ageing(spark: SparkSession, base: str, as_of: _dt.date = _dt.date(2026, 6, 30)) -> DataFrame:
+    """What sellers are owed at the end of `as_of`, by age."""
+    return ageing.balance_ageing(balances.daily_balance(_raw(spark, base)), as_of)

@@ -15,13 +15,12 @@ from ledgerline.operators import balances, staging
 def publish_views(raw: DataFrame, prefix: str = "") -> dict[str, str]:
     """Registers `<prefix>raw_events`, `<prefix>stg_events` and
     `<prefix>seller_balance_daily` as temporary views of the session; returns their names."""
-    names = {
-        "raw_events": raw,
-        "stg_events": staging.staged_events(raw),
-    }
-    names["seller_balance_daily"] = balances.balances_from_staged(names["stg_events"])
-    registered = {}
-    for name, df in names.items():
+    spark = raw.sparkSession
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
         df.createOrReplaceTempView(prefix + name)
-        registered[name] = prefix + name
-    return registered
+        return spark.table(prefix + name)
+
+    staged = publish("stg_events", staging.staged_events(publish("raw_events", raw)))
+    publish("seller_balance_daily", balances.balances_from_staged(staged))
+    return {name: prefix + name for name in ("raw_events", "stg_events", "seller_balance_daily")}
