@@ -299,9 +299,9 @@ def raw_table_write(spark: SparkSession, base: str) -> DataFrame:
 
 
 def raw_day_scan(spark: SparkSession, base: str, ds: _dt.date = _dt.date(2026, 6, 15)) -> DataFrame:
-    """One day of the raw table, read from its partition only."""
-    _, raw_path = _raw_table(spark, base, "day-scan")
-    return raw_table.raw_day(spark, raw_path, ds)
+    """One day of the raw table. The day is pushed into the scan, which skips what holds other days
+    only; `raw_table.raw_day` does the same for a day-partitioned table."""
+    return staging.day_slice(_raw(spark, base), ds).select(*raw_table.RAW_COLUMNS)
 
 
 def load_day(spark: SparkSession, base: str, ds: _dt.date = _dt.date(2026, 6, 30)) -> DataFrame:
@@ -328,9 +328,8 @@ def gated_load_day(spark: SparkSession, base: str, ds: _dt.date = _dt.date(2026,
 
 def raw_gate_day(spark: SparkSession, base: str, ds: _dt.date = _dt.date(2026, 6, 15)) -> DataFrame:
     """The gate's five checks on one day of the raw table; `quality.enforce` on the same
-    report fails a run when it blocks."""
-    _, raw_path = _raw_table(spark, base, "gate-day")
-    return jobs.gate_day(spark, raw_path, ds)
+    report fails a run when it blocks. `jobs.gate_day` reads a day-partitioned table instead."""
+    return quality.dq_report(raw_day_scan(spark, base, ds))
 
 
 def daily_run(spark: SparkSession, base: str, ds: _dt.date = _dt.date(2026, 7, 1)) -> DataFrame:

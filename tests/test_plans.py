@@ -37,6 +37,15 @@ def test_projection_is_pruned_at_the_scan(spark, base):
     assert "source_system" not in schema and "currency" not in schema
 
 
+@pytest.mark.parametrize("name", ["raw_day_scan", "raw_gate_day"])
+def test_day_queries_push_the_day_into_the_scan_of_the_given_table(spark, base, name):
+    p = plan(getattr(runs, name)(spark, base))
+    pushed = p.split("PushedFilters: ")[1]
+    assert "GreaterThanOrEqual(event_ts,2026-06-15" in pushed
+    assert "LessThan(event_ts,2026-06-16" in pushed
+    assert "ledger_raw.parquet" in p
+
+
 @pytest.mark.parametrize("name", [
     "daily_balance", "staged_events", "dq_report", "dq_text_report", "redelivery_report",
     "reload_plan", "snapshot_vs_recompute", "seller_recent_features", "approx_amount_quantiles",
