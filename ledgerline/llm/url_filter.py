@@ -4,7 +4,8 @@ The URLs that rules accept and those that they block each train a variable-order
 over characters. A character's probability mixes the counts behind all contexts up to five
 characters, longer ones counting for more as they have been seen more often. A URL's score is
 the difference of its log-likelihoods under the two models per character. The limit for the
-score is set on rule-judged URLs that took no part in the counts.
+score is set on rule-judged URLs that took no part in the counts. The counts stay in a table
+that grows with the URLs, and scores are joined from it.
 """
 
 from __future__ import annotations
@@ -12,11 +13,10 @@ from __future__ import annotations
 import string
 from collections import Counter
 from collections.abc import Iterator
-from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.sources.storage import materialize, read_table, work_dir
@@ -30,12 +30,11 @@ RULES = [
     ("net", "/fr/", "block"),
 ]
 LONGEST_CONTEXT = 5
-# Most frequent strings of up to LONGEST_CONTEXT + 1 characters that the models hold; rarer
-# ones are judged by their shorter contexts.
-MODEL_STRINGS = 200_000
 # Weight of a context's shorter neighbour, in observations.
 PRIOR = 2.0
 SCORE_STEP = 0.01
+# Gains are added up as whole parts of this size, so that a sum doesn't depend on its order.
+GAIN_PARTS = 10**9
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -85,43 +84,54 @@ def count_strings(ruled: DataFrame) -> DataFrame:
         "text").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
 
 
-class CharacterModels:
-    """Two models over the same strings; `score` is positive where the first fits better."""
-
-    def __init__(self, counts: dict[str, tuple[int, int]]):
-        seen = [Counter(), Counter()]
-        for text, both in counts.items():
-            for total, n in zip(seen, both):
-                total[text[:-1]] += n
-        self._gain: dict[str, float] = {}
-        chance: dict[str, tuple[float, ...]] = {}
-        for text in sorted(counts, key=len):
-            shorter = chance.get(text[1:], (1 / 256, 1 / 256)) if len(text) > 1 else (1 / 256, 1 / 256)
-            chance[text] = tuple((n + PRIOR * p) / (total[text[:-1]] + PRIOR)
-                                 for n, total, p in zip(counts[text], seen, shorter))
-            self._gain[text] = log(chance[text][0] / chance[text][1])
-
-    def score(self, url: str) -> float:
-        text, total = "\x02" + url + "\x03", 0.0
-        for i in range(1, len(text)):
-            for start in range(max(0, i - LONGEST_CONTEXT), i + 1):
-                if (gain := self._gain.get(text[start:i + 1])) is not None:
-                    total += gain
-                    break
-        return total / (len(text) - 1)
-
-
-def _scored(urls: DataFrame, models: CharacterModels) -> DataFrame:
-    """Adds score to rows that have a url."""
-    place = urls.columns.index("url")
+def _endings(urls: DataFrame) -> DataFrame:
+    """(row, ending, times): each character of a URL and of its end, behind its longest context."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [models.score(u or "") for u in batch.column(place).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             names=[*batch.schema.names, "score"])
-
-    return urls.mapInArrow(run, urls.withColumn("score", F.lit(0.0)).schema)
+            for part in range(0, batch.num_rows, 500):
+                rows, endings, times = [], [], []
+                for row, url in zip(*(c.to_pylist() for c in batch.slice(part, 500).columns)):
+                    text = "\x02" + url + "\x03"
+                    found = Counter(text[max(0, i - LONGEST_CONTEXT):i + 1] for i in range(1, len(text)))
+                    rows += [row] * len(found)
+                    endings += found.keys()
+                    times += found.values()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows, pa.int64()), pa.array(endings, pa.string()), pa.array(times, pa.int64())],
+                    names=["row", "ending", "times"])
+
+    return urls.select("row", "url").mapInArrow(run, "row long, ending string, times long")
+
+
+def _gains(endings: DataFrame, counts: DataFrame) -> DataFrame:
+    """(ending, gain): the logarithm of how much likelier the last character of each distinct
+    ending is among accepted URLs than among blocked ones, in GAIN_PARTS. Endings whose last
+    character was never seen are left out."""
+    context = Window.partitionBy(F.expr("left(text, length(text) - 1)"))
+    seen = counts.select("text", *(F.struct(
+        F.col(c).alias("n"), F.sum(c).over(context).alias("total")).alias(c) for c in ("allowed", "blocked")))
+    # A string that was seen was also seen behind each shorter context.
+    suffixes = F.transform(F.sequence(F.lit(1), F.length("ending")), lambda n: F.expr("ending").substr(-n, n))
+    known = endings.select("ending").distinct().select("ending", F.explode(suffixes).alias("text")).join(
+        seen, "text").groupBy("ending").agg(F.sort_array(F.collect_list(F.struct(
+            F.length("text").alias("size"), "allowed", "blocked"))).alias("known"))
+
+    def chance(ruling: str) -> Column:
+        return F.aggregate("known", F.lit(1 / 256), lambda shorter, s: (
+            s[ruling]["n"] + PRIOR * shorter) / (s[ruling]["total"] + PRIOR))
+
+    return known.select("ending", F.round(
+        F.log(chance("allowed") / chance("blocked")) * GAIN_PARTS).cast("long").alias("gain"))
+
+
+def _scored(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """Adds score to rows that have a url and a distinct row number."""
+    endings = _endings(urls)
+    sums = endings.join(_gains(endings, counts), "ending").groupBy("row").agg(
+        F.sum(F.col("times") * F.col("gain")).alias("gain"))
+    return urls.join(sums, "row", "left").withColumn(
+        "score", F.coalesce(F.col("gain") / GAIN_PARTS / (F.length("url") + 1), F.lit(0.0))).drop("row", "gain")
 
 
 def _limit(scored: DataFrame) -> float:
@@ -153,15 +163,16 @@ def judged(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, id_col:
     host, path = host_and_path(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("id"), F.coalesce(url_col, F.lit("")).alias("url"),
                         host.alias("host"), path.alias("path"))
-    ruled = materialize(_ruled(urls, rules), work_dir(spark, "urls"))
-    known = ruled.where("ruling IS NOT NULL")
+    ruled = materialize(_ruled(urls, rules).withColumn("row", F.monotonically_increasing_id()),
+                        work_dir(spark, "urls"))
     apart = F.crc32("url") % 10 == 0
-    kept = count_strings(known.where(~apart)).orderBy(F.desc(F.col("allowed") + F.col("blocked")), "text")
-    counts = {r.text: (r.allowed, r.blocked) for r in kept.limit(MODEL_STRINGS).toLocalIterator()}
-    both = all(sum(c[i] for c in counts.values()) for i in (0, 1))
-    models = CharacterModels(counts if both else {})
-    limit = _limit(_scored(known.where(apart), models))
-    return _scored(ruled, models).select(
+    counts = materialize(count_strings(ruled.where(F.col("ruling").isNotNull() & ~apart)),
+                         work_dir(spark, "url-strings"))
+    both = counts.agg((F.max("allowed") > 0) & (F.max("blocked") > 0)).first()[0]
+    scored = materialize(_scored(ruled, counts), work_dir(spark, "url-scores")) if both else ruled.withColumn(
+        "score", F.lit(0.0))
+    limit = _limit(scored.where(F.col("ruling").isNotNull() & apart)) if both else 0.0
+    return scored.select(
         F.col("id").alias(id_col), "host", "path", "rule",
         F.coalesce("ruling", F.when(F.col("score") >= limit, "allow").otherwise("block")).alias("verdict"),
         "score")

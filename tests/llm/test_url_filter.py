@@ -1,5 +1,9 @@
 import os
+import random
 import re
+from collections import Counter
+from math import log
+from zlib import crc32
 
 import pytest
 
@@ -32,6 +36,37 @@ def test_the_models_judge_urls_like_those_they_saw(spark):
     assert (got[1000], got[1001]) == ("block", "allow")
 
 
+def test_scores_use_every_string_however_rare(spark):
+    # Made-up URLs of random letters, which have about 400,000 distinct strings.
+    draw = random.Random(3)
+    urls = [f"http://{('a.com/', 'b.net/es/', 'c.org/')[i % 3]}{''.join(draw.choices('abcdefghijklmnopqrstuvwxyzäöü', k=200))}"
+            for i in range(900)]
+    seen, total = (Counter(), Counter()), (Counter(), Counter())
+    for i, url in enumerate(urls):
+        if i % 3 < 2 and crc32(url.encode()) % 10:
+            text = f"\x02{url}\x03"
+            strings = [text[j - n:j + 1] for j in range(1, len(text)) for n in range(min(j, 5) + 1)]
+            seen[i % 3].update(strings)
+            total[i % 3].update(s[:-1] for s in strings)
+    assert len(seen[0] | seen[1]) > 300_000
+
+    def chance(string, k):
+        shorter = chance(string[1:], k) if len(string) > 1 else 1 / 256
+        return (seen[k][string] + 2 * shorter) / (total[k][string[:-1]] + 2)
+
+    def score(url):
+        text, gain = f"\x02{url}\x03", 0.0
+        for j in range(1, len(text)):
+            known = [s for n in range(min(j, 5) + 1) if (s := text[j - n:j + 1]) in seen[0] or s in seen[1]]
+            gain += log(chance(known[-1], 0) / chance(known[-1], 1)) if known else 0
+        return gain / (len(text) - 1)
+
+    got = url_filter.judged(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert len(got) == len(urls)
+    for row in got[::10]:
+        assert row.score == pytest.approx(score(urls[row.page_id]), abs=1e-8)
+
+
 def test_all_pages_are_judged(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     got = url_filter.page_verdicts(spark, base).toPandas()
