@@ -254,11 +254,11 @@ def collected(report: DataFrame) -> list[dict]:
 
 
 def verdict_text(rows: list[dict]) -> str:
-    """What collected rows say, for logs: the verdict, then each finding."""
-    found = [f"{r['name']}: {r['details']}, {r['severity']}" for r in rows if not r["passed"]]
+    """What collected rows say, for people: the verdict, then a line for each check, passed or not."""
+    each = [f"{r['name']}: {r['details']}, {r['severity']}, {'passed' if r['passed'] else 'failed'}" for r in rows]
     blocked = "blocked" if any(r["blocking"] for r in rows) else "may proceed"
     checked = max((r["total_rows"] for r in rows), default=0)
-    return "; ".join([f"{checked} rows, {blocked}", *found])
+    return "\n".join([f"{checked} rows, {blocked}", *each])
 
 
 def enforce(report: DataFrame) -> list[dict]:

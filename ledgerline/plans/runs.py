@@ -408,7 +408,7 @@ def file_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_file(spark: SparkSession, csv_path: str) -> list:
-    """Reads a delivered CSV file as text, prints the verdict and each finding, and raises
+    """Reads a delivered CSV file as text, prints the verdict and each check, and raises
     DQCheckFailed when an error check fails."""
     report = quality.dq_report(files.read_events_csv(spark, csv_path, as_text=True))
     rows = quality.collected(report)

@@ -69,6 +69,15 @@ def test_verdict_and_export_tell_the_same(spark):
     assert record.checks[4].details == "error rate 120.00%"
 
 
+def test_the_summary_has_a_line_for_each_check(spark):
+    rows = quality.collected(quality.dq_report(typed(spark, DELIVERY[:3])))
+    verdict, *lines = quality.verdict_text(rows).splitlines()
+    assert verdict == "3 rows, blocked"
+    assert [line.split(":")[0] for line in lines] == quality.CHECK_NAMES
+    assert [line.endswith(", passed") for line in lines] == [r["passed"] for r in rows]
+    assert {r["passed"] for r in rows} == {True, False}
+
+
 @pytest.mark.parametrize("amount,fails", [
     ("9999.999", False), ("+7", False), ("  3.10  ", False), ("2E2", False), ("10000", False),
     ("10000.0000000000000000000", False), ("9999.9999999999999999999", False),
