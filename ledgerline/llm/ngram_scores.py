@@ -30,7 +30,7 @@ from ledgerline.llm.hashed_terms import slices
 from ledgerline.sources.storage import materialize, read_table, work_dir
 
 # Bytes of text in a part (unless one text is longer), and of all texts for each bucket.
-PART_BYTES = BUCKET_BYTES = 16 << 20
+PART_BYTES = BUCKET_BYTES = 8 << 20
 # What a text serves for. Parts hold texts of one role, and part % 3 is that role.
 SCORED_ONLY, COUNTED, DELETED = 0, 1, 2
 # One in so many of the texts to learn from is deleted to learn the weights.
