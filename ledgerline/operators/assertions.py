@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import decimal_lit
+from ledgerline.operators.joins import keys_present
 from ledgerline.schema import DIRECTIONS, EVENT_COLUMNS, EVENT_TYPES
 
 STAGING_NOT_NULL = ["event_id", "seller_id"]
@@ -145,16 +146,18 @@ def enforce_suite(report: DataFrame) -> list:
     return rows
 
 
-def key_constraints(raw_batch: DataFrame, mart: DataFrame) -> DataFrame:
-    """Legacy constraints checked before a write: raw requires all nine columns and a unique
-    event_id; the mart requires seller_id and dt and a unique (seller_id, dt). One row per
-    (table_name, rule) with violations and passed."""
-    return _constraints(raw_batch, "raw", ["event_id"], EVENT_COLUMNS).unionByName(
+def key_constraints(raw_batch: DataFrame, mart: DataFrame, stored: DataFrame) -> DataFrame:
+    """Legacy constraints checked before a write: raw requires all nine columns and an event_id
+    that neither the batch nor the `stored` raw table holds already; the mart requires seller_id
+    and dt and a unique (seller_id, dt). One row per (table_name, rule) with violations, the rows
+    to write that break the rule, and passed."""
+    return _constraints(raw_batch, "raw", ["event_id"], EVENT_COLUMNS, stored).unionByName(
         _constraints(mart, "mart", ["seller_id", "dt"], ["seller_id", "dt"])
     )
 
 
-def _constraints(df: DataFrame, table: str, keys: list[str], required: list[str]) -> DataFrame:
+def _constraints(df: DataFrame, table: str, keys: list[str], required: list[str],
+                 stored: DataFrame | None = None) -> DataFrame:
     non_null_key = F.lit(True)
     for k in keys:
         non_null_key = non_null_key & F.col(k).isNotNull()
@@ -162,7 +165,12 @@ def _constraints(df: DataFrame, table: str, keys: list[str], required: list[str]
         F.count(F.lit(1)).alias("n"),
         *[F.sum(F.col(c).isNull().cast("long")).alias(f"null_{c}") for c in required],
     )
-    shared = F.when(non_null_key & (F.col("n") > 1), F.col("n")).otherwise(0)
+    taken = F.col("n") > 1
+    if stored is not None:
+        held = keys_present(stored, df, keys).withColumn("held", F.lit(True))
+        per_key = per_key.join(held, keys, "left")
+        taken = taken | F.col("held").isNotNull()
+    shared = F.when(non_null_key & taken, F.col("n")).otherwise(0)
     totals = per_key.agg(
         F.sum(shared).cast("long").alias("primary_key"),
         *[F.sum(f"null_{c}").cast("long").alias(f"not_null:{c}") for c in required],
@@ -178,13 +186,14 @@ def _constraints(df: DataFrame, table: str, keys: list[str], required: list[str]
     )
 
 
-def enforce_constraints(report: DataFrame) -> None:
-    """Refuses the write: raises when any constraint rule has violations."""
+def enforce_constraints(report: DataFrame) -> list:
+    """Refuses the write: raises when any constraint rule has violations. Returns the report's rows."""
     rows = report.collect()
     failed = [f"{r['table_name']}.{r['rule']} ({r['violations']})" for r in rows if not r["passed"]]
     if failed:
         raise AssertionsFailed("write refused, constraints violated: " + ", ".join(failed),
                                [r.asDict() for r in rows])
+    return rows
 
 
 _STAGED = """(SELECT * FROM (
@@ -253,9 +262,9 @@ SELECT assertion, model, CAST(failures AS BIGINT) AS failures, failures = 0 AS p
 """
 
 KEY_CONSTRAINTS_SQL = """
-WITH raw_pk AS (SELECT coalesce(sum(n), 0) AS v FROM (
-    SELECT count(*) AS n FROM ledger_upload WHERE event_id IS NOT NULL GROUP BY event_id
-    HAVING count(*) > 1)),
+WITH raw_pk AS (SELECT count(*) AS v FROM ledger_upload WHERE event_id IN (
+    SELECT event_id FROM ledger_upload WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+    UNION SELECT event_id FROM ledger_raw WHERE event_id IS NOT NULL)),
 mart_pk AS (SELECT coalesce(sum(n), 0) AS v FROM (
     SELECT count(*) AS n FROM balance_snapshot WHERE seller_id IS NOT NULL AND dt IS NOT NULL
     GROUP BY seller_id, dt HAVING count(*) > 1)),

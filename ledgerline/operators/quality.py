@@ -255,12 +255,19 @@ def collected(report: DataFrame) -> list[dict]:
 
 def verdict_text(rows: list[dict]) -> str:
     """What collected rows say, for people: the verdict, then a line for each check, passed or not."""
-    each = [f"{r['name']}: {r['details']}, {r['severity']}, {'passed' if r['passed'] else 'failed'}" for r in rows]
+    each = [f"{r['name']}: {r['details']}, {'OK' if r['passed'] else 'FAIL (' + r['severity'] + ')'}" for r in rows]
     blocked = "blocked" if any(r["blocking"] for r in rows) else "may proceed"
     checked = max((r["total_rows"] for r in rows), default=0)
     return "\n".join([f"{checked} rows, {blocked}", *each])
 
 
+def printed(report: DataFrame) -> DataFrame:
+    """Prints what a report says and returns its rows, which are computed once for both."""
+    rows = collected(report)
+    print(verdict_text(rows))
+    return report.sparkSession.createDataFrame([[r[c] for c in report.columns] for r in rows], report.schema)
+
+
 def enforce(report: DataFrame) -> list[dict]:
     """Raises DQCheckFailed when an error check failed; otherwise returns the five collected rows
     for downstream steps. Only the report reaches the driver."""

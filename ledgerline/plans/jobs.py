@@ -169,23 +169,19 @@ def gated_load_day(
 
 def constrained_raw_write(raw_path: str, batch: DataFrame, mart_rows: DataFrame | None = None,
                           loaded_at: _dt.datetime | None = None) -> DataFrame:
-    """Appends a batch to the raw table only if it satisfies the legacy constraints (all
-    nine columns present, event_id unique in the batch and the table; for mart rows,
-    (seller_id, dt) unique and present). The batch is staged and checked first; nothing is written when a rule
+    """Appends a batch to the raw table only if it satisfies the legacy constraints (all nine
+    columns present, event_id unique in the batch and the table; for mart rows, (seller_id, dt)
+    unique and present). The batch is staged and checked first; nothing is written when a rule
     fails, and AssertionsFailed names the broken rules. Returns the constraint report."""
     spark = batch.sparkSession
     with scratch(spark, "constrained-batch") as path:
         staged = materialize(batch.select(*EVENT_COLUMNS), path)
         mart = mart_rows if mart_rows is not None else spark.createDataFrame(
             [], "dt date, seller_id string")
-        report = assertions.key_constraints(staged, mart)
-        assertions.enforce_constraints(report)
-        stored = raw_table.read_raw(spark, raw_path).select("event_id")
-        if taken := staged.join(stored, "event_id", "left_semi").count():
-            raise assertions.AssertionsFailed(
-                f"write refused, constraints violated: raw.primary_key ({taken} stored already)", [])
+        report = assertions.key_constraints(staged, mart, raw_table.read_raw(spark, raw_path))
+        rows = assertions.enforce_constraints(report)
         raw_table.write_raw(raw_table.stamp_loaded_at(staged, loaded_at), raw_path)
-        return spark.createDataFrame([r.asDict() for r in report.collect()], report.schema)
+        return spark.createDataFrame(rows, report.schema)
 
 
 def mart_full_refresh(spark: SparkSession, raw: DataFrame, mart: VersionedTable) -> DataFrame:

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 import datetime as _dt
 
+from ledgerline.functions import day_of
 from ledgerline.operators import (
     ageing,
     assertions,
     balances,
+    bookings,
     faults,
+    forecast,
     outliers,
     quality,
     reports,
@@ -139,8 +142,8 @@ def dq_gate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dq_report_export(spark: SparkSession, base: str) -> DataFrame:
-    """The raw table's report as one nested record."""
-    return quality.report_export(quality.dq_report(_raw(spark, base)))
+    """The raw table's report as one nested record, also printed with a line for each check."""
+    return quality.report_export(quality.printed(quality.dq_report(_raw(spark, base))))
 
 
 def dq_metrics_by_day(spark: SparkSession, base: str) -> DataFrame:
@@ -193,8 +196,9 @@ def assertion_suite(spark: SparkSession, base: str) -> DataFrame:
 
 
 def key_constraints(spark: SparkSession, base: str) -> DataFrame:
-    """Legacy key and not-null rules on a raw batch and on mart rows, before writing."""
-    return assertions.key_constraints(_upload(spark, base), _snapshot(spark, base))
+    """Legacy key and not-null rules on the delivered file, as an addition to the raw table, and on
+    mart rows. `jobs.constrained_raw_write` refuses a write that breaks one."""
+    return assertions.key_constraints(_upload(spark, base), _snapshot(spark, base), _raw(spark, base))
 
 
 # Reports -------------------------------------------------------------------------------
@@ -402,9 +406,9 @@ def incremental_balance(spark: SparkSession, base: str) -> DataFrame:
 # Files ----------------------------------------------------------------------------------
 
 def file_audit(spark: SparkSession, base: str) -> DataFrame:
-    """The five checks on the delivered text file, loading nothing. `audit_file` is the
-    command-line form that prints the summary and fails on a blocking check."""
-    return quality.dq_report(_text(spark, base))
+    """The five checks on the delivered text file, printed and returned, loading nothing.
+    `audit_file` is the command-line form, which fails on a blocking check."""
+    return quality.printed(quality.dq_report(_text(spark, base)))
 
 
 def audit_file(spark: SparkSession, csv_path: str) -> list:
@@ -464,15 +468,37 @@ def approx_distinct_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_heavy_sellers(spark: SparkSession, base: str) -> DataFrame:
-    """Sellers holding at least 1% of raw rows."""
+    """Sellers holding at least 1% of raw rows, with estimated row counts."""
     return sketches.heavy_sellers(_raw(spark, base))
 
 
+def delivery_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """How many event ids any two deliveries share, estimated: the days of raw and the delivered
+    file. The summary of each is stored, and the file is compared with those of the days."""
+    path = work_dir(spark, "deliveries")
+    days = sketches.delivery_summaries(_raw(spark, base), day_of("event_ts").cast("string"))
+    days = materialize(days, f"{path}/days")
+    file = materialize(sketches.delivery_summaries(_upload(spark, base), F.lit("ledger_upload")), f"{path}/file")
+    return sketches.delivery_overlap(days).unionByName(sketches.delivery_overlap(days, file))
+
+
 def amount_outliers_learned(spark: SparkSession, base: str) -> DataFrame:
     """Delivered-file amounts flagged against bounds learned from the staged raw history."""
     return outliers.learned_outliers(staging.staged_events(_raw(spark, base)), _upload(spark, base))
 
 
+def negative_balance_forecast(spark: SparkSession, base: str, as_of: _dt.date = _dt.date(2026, 5, 31)) -> DataFrame:
+    """How likely each solvent seller is to fall below zero within 30 days of `as_of`, and
+    whether it did."""
+    daily = materialize(balances.daily_balance(_raw(spark, base)), work_dir(spark, "forecast-daily"))
+    return forecast.negative_balance_forecast(daily, as_of)
+
+
+def double_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of staged events that were probably booked more than once under different ids."""
+    return bookings.double_bookings(staging.staged_events(_raw(spark, base)))
+
+
 # Streaming ------------------------------------------------------------------------------
 # The delivered file is split into several files in a landing folder and streamed one
 # file per micro-batch until drained; the result is read back from the job's tables.

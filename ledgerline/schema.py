@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
-    DateType,
     DecimalType,
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -49,8 +46,6 @@ EVENT_TYPES = ["order", "payout", "refund", "fee"]
 DIRECTIONS = ["in", "out"]
 # Direction of money for each event type: orders bring money in, the rest take it out.
 TYPE_DIRECTION = {"order": "in", "payout": "out", "refund": "out", "fee": "out"}
-# Producer names seen on events.
-SOURCE_SYSTEMS = ["checkout", "payouts-service", "support-refunds", "billing"]
 
 DEFAULT_MAX_AMOUNT = "10000"
 DEFAULT_ERROR_RATE_THRESHOLD = 0.02
@@ -75,26 +70,3 @@ EVENTS = StructType(
 EVENTS_TEXT = StructType([StructField(c, StringType()) for c in EVENT_COLUMNS])
 
 RAW_EVENTS = StructType(EVENTS.fields + [StructField(LOADED_AT, TimestampType())])
-
-BALANCE_COLUMNS = ["dt", "seller_id", "inflow", "outflow", "net_change", "running_balance"]
-
-BALANCES = StructType(
-    [
-        StructField("dt", DateType()),
-        StructField("seller_id", StringType()),
-        StructField("inflow", TOTAL),
-        StructField("outflow", TOTAL),
-        StructField("net_change", TOTAL),
-        StructField("running_balance", TOTAL),
-    ]
-)
-
-CHECK_RESULT = StructType(
-    [
-        StructField("name", StringType()),
-        StructField("passed", BooleanType()),
-        StructField("severity", StringType()),
-        StructField("details", StringType()),
-        StructField("failed_rows", LongType()),
-    ]
-)

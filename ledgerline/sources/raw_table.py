@@ -3,7 +3,7 @@
 Layout: Parquet under `<path>/event_date=YYYY-MM-DD/load=<id>/`, rows sorted by seller and
 time inside each day, plus `_loaded_at`, the load time. Batch loads and streams write the same
 layout. A load that is repeated under its id replaces its own folders, so nothing counts
-twice. Replacing a day overwrites its folder, with whatever any load put there. Rows without
+twice. Replacing a day replaces its folder, with whatever any load put there. Rows without
 an event time belong to no day and live in the NULL-date partition.
 """
 
@@ -18,11 +18,14 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ledgerline.functions import day_of
 from ledgerline.schema import EVENT_COLUMNS, EVENT_DATE, EVENTS, LOADED_AT, RAW_EVENTS
-from ledgerline.sources.storage import materialize_counted, path_exists, scratch
+from ledgerline.sources import storage
+from ledgerline.sources.storage import folder_names, materialize_counted, path_exists, scratch
 
 RAW_COLUMNS = [*EVENT_COLUMNS, LOADED_AT]
 # Partition column below the day: which load wrote a row.
 LOAD = "load"
+# Folder for days that are being replaced or were; its name hides it from readers.
+SWAPS = "_swaps"
 
 
 def stamp_loaded_at(events: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
@@ -76,24 +79,43 @@ def raw_day(spark: SparkSession, path: str, ds: _dt.date) -> DataFrame:
 
 def replace_day(raw_path: str, day_rows: DataFrame, ds: _dt.date,
                 loaded_at: _dt.datetime | None = None) -> int:
-    """Overwrites day ds of the raw table with `day_rows` (already parsed and staged) and
-    returns how many rows were written. Only that day's partition is touched; an empty
-    `day_rows` leaves the day empty. `day_rows` should be staged data: it is read twice,
-    once to count and once to write."""
+    """Puts `day_rows` (already parsed and staged) in the place of day ds of the raw table and
+    returns how many rows were written. Only that day's partition is touched; an empty `day_rows`
+    leaves the day empty. `day_rows` should be staged data: it is read twice, once to count and
+    once to write.
+
+    The new day is written beside the old one, and two renames then switch them, so a load that
+    stops while it writes leaves the old day whole. The replaced rows stay in the table's `_swaps`
+    folder, which readers don't see, until someone clears it."""
+    spark, root = day_rows.sparkSession, raw_path.rstrip("/")
+    finish_swaps(spark, root)
     count = day_rows.count()
+    day, swap = f"{EVENT_DATE}={ds.isoformat()}", f"{root}/{SWAPS}/{uuid.uuid4().hex}"
     (
         stamp_loaded_at(day_rows, loaded_at)
         .withColumn(LOAD, F.lit(f"batch-{uuid.uuid4().hex}"))
         .hint("rebalance")
         .sortWithinPartitions(LOAD, "seller_id", "event_ts")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .write.mode("errorifexists")
         .partitionBy(LOAD)
-        .parquet(f"{raw_path.rstrip('/')}/{EVENT_DATE}={ds.isoformat()}")
+        .parquet(f"{swap}/new/{day}")
     )
+    if path_exists(spark, f"{root}/{day}"):
+        storage.rename(spark, f"{root}/{day}", f"{swap}/old/{day}")
+    storage.rename(spark, f"{swap}/new/{day}", f"{root}/{day}")
     return count
 
 
+def finish_swaps(spark: SparkSession, raw_path: str) -> None:
+    """Puts new days in their place whose load stopped between its two renames. Every load of a day
+    does this first."""
+    swaps = f"{raw_path.rstrip('/')}/{SWAPS}"
+    for swap in folder_names(spark, swaps):
+        for day in folder_names(spark, f"{swaps}/{swap}/old"):
+            if path_exists(spark, f"{swaps}/{swap}/new/{day}") and not path_exists(spark, f"{raw_path.rstrip('/')}/{day}"):
+                storage.rename(spark, f"{swaps}/{swap}/new/{day}", f"{raw_path.rstrip('/')}/{day}")
+
+
 def stage_by_day(file_rows: DataFrame, path: str) -> DataFrame:
     """Parses the whole file once into a day-partitioned staging table, so each day's
     slice is a pruned read rather than another scan of the file."""

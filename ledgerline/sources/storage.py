@@ -47,11 +47,31 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _located(spark: SparkSession, path: str):
+    """The cluster's file system that holds `path`, and the path as it names it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    fs, hpath = _located(spark, path)
+    return fs.exists(hpath)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it doesn't exist."""
+    fs, hpath = _located(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Moves a folder to a path that doesn't exist yet."""
+    fs, hpath = _located(spark, source)
+    _, goal = _located(spark, target)
+    fs.mkdirs(goal.getParent())
+    if not fs.rename(hpath, goal):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 def materialize_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
@@ -74,8 +94,6 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hpath = _located(spark, path)
         if fs.exists(hpath):
             fs.delete(hpath, True)

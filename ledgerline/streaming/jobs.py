@@ -41,7 +41,7 @@ def landing_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     return reader.parquet(landing)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_stream(writer, available_now: bool) -> StreamingQuery:
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     q = writer.trigger(**trigger).start()
     if available_now:
@@ -59,7 +59,7 @@ def ingest_raw(spark: SparkSession, landing: str, raw_path: str, checkpoint: str
     def append(batch: DataFrame, batch_id: int) -> None:
         write_raw(stamp_loaded_at(batch), raw_path, load=_load_id(checkpoint, batch_id))
 
-    return _run(src.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), available_now)
+    return run_stream(src.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), available_now)
 
 
 def _load_id(checkpoint: str, batch_id: int) -> str:
@@ -85,7 +85,7 @@ def dedup_stream(spark: SparkSession, landing: str, log_path: str, checkpoint: s
         .foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def seed_dedup_log(history: DataFrame, log_path: str) -> None:
@@ -146,7 +146,7 @@ def balance_stream(spark: SparkSession, landing: str, raw_path: str, mart: Versi
         )
 
     writer = src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def dq_metrics_stream(spark: SparkSession, landing: str, metrics_path: str, counters_path: str,
@@ -189,7 +189,7 @@ def dq_metrics_stream(spark: SparkSession, landing: str, metrics_path: str, coun
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def _replace_days(rows: DataFrame, path: str) -> None:

@@ -114,3 +114,36 @@ def test_injecting_twice_gives_new_ids_again(spark, upload):
     known = {r.event_id for r in once.select("event_id").collect()}
     extra = faults.inject_faults(once, 0.1).where("injected_kind <> 'duplicate'").collect()
     assert extra and not known & {r.event_id for r in extra}
+
+
+def test_heavy_sellers_of_a_ledger_with_very_many(spark):
+    rows = spark.range(300_000).select(F.expr("""
+        CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 = 1 THEN NULL WHEN id % 50 = 2 THEN ''
+             WHEN id % 250 = 4 THEN 'light' ELSE concat('S', id) END""").alias("seller_id"))
+    exact = {r.seller_id: r["count"] for r in rows.groupBy("seller_id").count().where("count > 500").collect()}
+    got = {r.seller_id: r.approx_rows for r in sketches.heavy_sellers(rows).collect()}
+    assert set(got) == {"hot", None, ""} and set(exact) == {"hot", None, "", "light"}
+    assert all(abs(got[s] - exact[s]) <= 0.0025 * 300_000 for s in got)
+    assert sketches.heavy_sellers(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("statistic", [sketches.heavy_sellers, sketches.amount_quantiles])
+def test_one_scan_is_enough(spark, upload, statistic):
+    plan = statistic(upload)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_overlap_of_deliveries(spark):
+    ids = spark.range(1_200_000).select(F.col("id").cast("string").alias("event_id"), F.explode(F.expr("""
+        filter(array(if(id < 600000, 'a', null), if(id >= 500000, 'b', null), if(id % 40000 = 0, 'c', null)),
+               x -> x IS NOT NULL)""")).alias("delivery"))
+    ids = ids.union(spark.createDataFrame([("", "c"), ("", "b"), (None, "a"), (None, "c"), ("x", None), ("0", "c")],
+                                          "event_id string, delivery string"))
+    summaries = sketches.delivery_summaries(ids, F.col("delivery"))
+    exact = {("a", "b"): (100_000, 1_200_001), ("a", "c"): (15, 600_016), ("b", "c"): (18, 700_013)}
+    got = {(r.delivery_a, r.delivery_b): r.approx_shared for r in sketches.delivery_overlap(summaries).collect()}
+    assert set(got) == set(exact)
+    for pair, (shared, union) in exact.items():
+        assert abs(got[pair] - shared) <= 0.001 * union + 0.03 * shared
+    later = sketches.delivery_overlap(summaries.where("delivery <> 'b'"), summaries.where("delivery = 'b'"))
+    assert {(r.delivery_a, r.delivery_b) for r in later.collect()} == {("a", "b"), ("b", "c")}

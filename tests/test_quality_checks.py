@@ -74,10 +74,17 @@ def test_the_summary_has_a_line_for_each_check(spark):
     verdict, *lines = quality.verdict_text(rows).splitlines()
     assert verdict == "3 rows, blocked"
     assert [line.split(":")[0] for line in lines] == quality.CHECK_NAMES
-    assert [line.endswith(", passed") for line in lines] == [r["passed"] for r in rows]
+    assert [line.split(", ")[1] for line in lines] == [
+        "OK" if r["passed"] else f"FAIL ({r['severity']})" for r in rows]
     assert {r["passed"] for r in rows} == {True, False}
 
 
+def test_a_printed_report_is_returned_too(spark, capsys):
+    report = quality.dq_report(typed(spark, DELIVERY))
+    assert sorted(quality.printed(report).collect()) == sorted(report.collect())
+    assert len(capsys.readouterr().out.splitlines()) == 6
+
+
 @pytest.mark.parametrize("amount,fails", [
     ("9999.999", False), ("+7", False), ("  3.10  ", False), ("2E2", False), ("10000", False),
     ("10000.0000000000000000000", False), ("9999.9999999999999999999", False),

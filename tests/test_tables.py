@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import assertions, balances, quality
 from ledgerline.plans import jobs
-from ledgerline.sources import files, raw_table
+from ledgerline.sources import files, raw_table, storage
 from ledgerline.sources.mart_table import VersionedTable, publish_mart, upsert
 from tests.rows import Event, raw, typed
 
@@ -163,7 +163,7 @@ def test_incremental_update_equals_full_recompute(spark, scratch, data_dir):
 def test_key_constraints_refuse_bad_writes(spark):
     batch = typed(spark, [Event(event_id="k"), Event(event_id="k"), Event(event_id="m", currency=None)])
     mart = balances.daily_balance(typed(spark, [Event()]))
-    report = assertions.key_constraints(batch, mart)
+    report = assertions.key_constraints(batch, mart, batch.limit(0))
     got = {(r["table_name"], r["rule"]): r["violations"] for r in report.collect()}
     assert len(got) == 13
     assert got[("raw", "primary_key")] == 2
@@ -272,7 +272,7 @@ def test_a_writer_sees_versions_of_others(spark, scratch):
 
 def test_ids_stored_already_are_refused(spark, scratch):
     path = seeded_raw(spark, scratch)
-    with pytest.raises(assertions.AssertionsFailed, match="1 stored already"):
+    with pytest.raises(assertions.AssertionsFailed, match=r"raw.primary_key \(1\)"):
         jobs.constrained_raw_write(path, typed(spark, [Event("a"), Event("new")]))
     assert len(business(raw_table.read_raw(spark, path))) == 3
 
@@ -302,3 +302,37 @@ def test_a_repeated_incremental_load_counts_once(spark, scratch, monkeypatch):
     assert {(r.seller_id, r.running_balance) for r in got.collect()} == {
         ("A", Decimal("5.00")), ("B", Decimal("50.00"))}
     assert raw_table.read_raw(spark, path).count() == 3
+
+
+def test_ids_of_the_stored_table_count_as_taken(spark):
+    batch = typed(spark, [Event("new"), Event("twice"), Event("twice"), Event("stored"), Event(""), Event(None)])
+    stored = raw(spark, [Event("stored"), Event("stored"), Event(""), Event("other"), Event("other"), Event(None)])
+    report = assertions.key_constraints(batch, spark.createDataFrame([], "dt date, seller_id string"), stored)
+    found = {(r.table_name, r.rule): r.violations for r in report.collect()}
+    assert found["raw", "primary_key"] == 4  # twice (2), stored, ''
+    assert found["raw", "not_null:event_id"] == 1 and found["mart", "primary_key"] == 0
+
+
+def test_a_day_load_that_stops_leaves_the_old_day_whole(spark, scratch, monkeypatch):
+    path, ds = f"{scratch}/raw", dt.date(2026, 6, 1)
+    raw_table.load_day(path, typed(spark, [Event("old"), Event("older")]), ds)
+
+    def held():
+        return {r.event_id for r in raw_table.read_raw(spark, path).collect()}
+
+    fails = F.udf(lambda x: 1 // 0, "string")  # breaks the write, not the count before it
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        raw_table.replace_day(path, typed(spark, [Event("new")]).withColumn("currency", fails("currency")), ds)
+    assert held() == {"old", "older"}
+
+    def stop_before_the_second(spark, source, target, rename=storage.rename):
+        if "/new/" in source:
+            raise KeyboardInterrupt
+        rename(spark, source, target)
+
+    with monkeypatch.context() as m:
+        m.setattr(storage, "rename", stop_before_the_second)
+        with pytest.raises(KeyboardInterrupt):
+            raw_table.load_day(path, typed(spark, [Event("new")]), ds)
+    raw_table.load_day(path, typed(spark, [Event("next")]), dt.date(2026, 6, 2))  # has no row of that day
+    assert held() == {"new"}
