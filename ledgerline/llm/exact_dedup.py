@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from ledgerline.sources.storage import materialize, read_table, work_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-# A chunk ends after the first end of a sentence behind a vowel beyond its 512th character.
-# Text without one is cut at 8,192 characters.
-CHUNK = r"(?s).{512,8190}?[aeiou][.!?]|.{1,8192}"
+# Beyond its 512th character a chunk ends after the first end of a sentence behind a Latin vowel, or
+# after one of a few letters of each other script: those whose code ends in these hexadecimal digits.
+# Text without any is cut at 8,192 characters.
+LETTER_CODES = ["44-47", "C6-C7", "E4-E7"]
+_LETTERS = "".join(f"\\u{block:02X}{a}-\\u{block:02X}{b}" for a, b in (c.split("-") for c in LETTER_CODES)
+                   for block in range(1, 0xD8))
+CHUNK = rf"(?s).{{512,8190}}?(?:[aeiou][.!?]|(?![\x00-\xFF])[{_LETTERS}])|.{{1,8192}}"
 
 
 def recipes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 BUCKETS = 1 << 18
 # Labelled rows that a model is fitted on at most: those with the smallest hash of their id.
 SAMPLE_ROWS = 8_000
-# Weighed buckets at most, and the chi-square statistic that each of them must reach.
-MOST_WEIGHED, LEAST_CHI_SQUARE = 1024, 12.0
+# The chi-square statistic from which on a bucket is weighed.
+LEAST_CHI_SQUARE = 12.0
 # Characters handled at a time, so that a very long text needs little memory.
 SLICE_CHARS = 4_000_000
 
@@ -80,19 +80,43 @@ def telling_buckets(buckets: list[np.ndarray], grades: np.ndarray) -> np.ndarray
         chi = np.divide(n * (both * float(n) - count * float(m)) ** 2, spread,
                         out=np.zeros(BUCKETS), where=spread > 0)
         best = np.maximum(best, chi)
-    order = np.argsort(-best, kind="stable")[:MOST_WEIGHED]
-    return order[best[order] >= LEAST_CHI_SQUARE]
-
-
-def presence(buckets: list[np.ndarray], weighed: np.ndarray) -> np.ndarray:
-    """A row for each text with 1 where it has the weighed bucket."""
-    column = np.full(BUCKETS, -1)
-    column[weighed] = np.arange(len(weighed))
-    x = np.zeros((len(buckets), len(weighed)), np.float32)
-    for row, found in zip(x, buckets):
-        at = column[found]
-        row[at[at >= 0]] = 1
-    return x
+    return np.flatnonzero(best >= LEAST_CHI_SQUARE)
+
+
+class Presence:
+    """Which of the weighed buckets each text has, kept as a list, so that memory grows with what
+    texts have and not with what there is. Every text also has a bucket of no weight, and every
+    bucket a text of no weight, so that no sum is empty."""
+
+    def __init__(self, buckets: list[np.ndarray], weighed: np.ndarray):
+        column = np.full(BUCKETS, -1)
+        column[weighed] = np.arange(len(weighed))
+        found = [at[at >= 0] for at in (column[b] for b in buckets)]
+        at = np.concatenate([*found, np.empty(0, int)])
+        text = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        self._buckets, self._of_text = self._grouped(text, at, len(found), len(weighed))
+        self._texts, self._of_bucket = self._grouped(at, text, len(weighed), len(found))
+
+    @staticmethod
+    def _grouped(group: np.ndarray, member: np.ndarray, groups: int, nobody: int) -> tuple[np.ndarray, np.ndarray]:
+        """Members by group, each group ending with `nobody`, and where each group starts."""
+        order = np.argsort(np.concatenate([group, np.arange(groups)]), kind="stable")
+        start = np.concatenate([[0], np.cumsum(np.bincount(group, minlength=groups) + 1)[:-1]])
+        return np.concatenate([member, np.full(groups, nobody)])[order], start[:groups]
+
+    @staticmethod
+    def _sums(values: np.ndarray, members: np.ndarray, start: np.ndarray) -> np.ndarray:
+        if not len(start):
+            return np.zeros((0, *values.shape[1:]), values.dtype)
+        return np.add.reduceat(np.concatenate([values, np.zeros_like(values[:1], shape=(1, *values.shape[1:]))])[members], start)
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum of the values (one or a row for each bucket) of what it has."""
+        return self._sums(values, self._buckets, self._of_text)
+
+    def per_bucket(self, values: np.ndarray) -> np.ndarray:
+        """For each bucket, the sum of the values of the texts that have it."""
+        return self._sums(values, self._texts, self._of_bucket)
 
 
 def adam(params: dict[str, np.ndarray], gradient: Callable[[dict], dict], steps: int = 300,

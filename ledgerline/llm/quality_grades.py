@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.hashed_terms import (
     SAMPLE_ROWS,
+    Presence,
     adam,
     hashed,
     labelled_sample,
-    presence,
     scored,
     sigmoid,
     slices,
@@ -59,8 +59,8 @@ _CLASSES = _Classes()
 
 @lru_cache(maxsize=100_000)
 def _shape(classes: str) -> str:
-    """Runs of one class count once; a long shape is told by its start."""
-    return REPEATED_SIGN.sub(r"\1", classes)[:12]
+    """Runs of one class count once."""
+    return REPEATED_SIGN.sub(r"\1", classes)
 
 
 def features(text: str) -> set[int]:
@@ -84,7 +84,7 @@ def fit(buckets: list[np.ndarray], grades: np.ndarray) -> Callable[[str], list[f
     """Learns from each text's feature buckets and grade; returns the function that gives a
     text's probabilities of reaching grade 1, 2 and so on up to the largest grade seen."""
     weighed = telling_buckets(buckets, grades)
-    x = presence(buckets, weighed)
+    x = Presence(buckets, weighed)
     n, top = max(1, len(grades)), int(grades.max(initial=0))
     reached = grades[:, None] >= np.arange(1, top + 1)
 
@@ -93,7 +93,7 @@ def fit(buckets: list[np.ndarray], grades: np.ndarray) -> Callable[[str], list[f
 
     def gradient(p: dict) -> dict:
         # P(grade = g) = F(g) - F(g + 1), F(0) = 1, F(top + 1) = 0; the derivative of its log.
-        f = sigmoid((x @ p["weights"])[:, None] - thresholds(p))
+        f = sigmoid(x.per_text(p["weights"])[:, None] - thresholds(p))
         edge = np.hstack([np.ones((len(f), 1)), f, np.zeros((len(f), 1))])
         slope = edge * (1 - edge)
         row = np.arange(len(f))
@@ -103,7 +103,7 @@ def fit(buckets: list[np.ndarray], grades: np.ndarray) -> Callable[[str], list[f
         place[row, grades + 1] += slope[row, grades + 1] / mass
         at = place[:, 1:-1] / n  # with respect to position - threshold
         after = -at.sum(0)[::-1].cumsum()[::-1]
-        return {"weights": x.T @ at.sum(1) + PENALTY * p["weights"], "first": after[:1].sum(),
+        return {"weights": x.per_bucket(at.sum(1)) + PENALTY * p["weights"], "first": after[:1].sum(),
                 "gaps": after[1:] * np.exp(p["gaps"])}
 
     share = np.clip(reached.mean(0) if len(grades) else np.zeros(top), 1e-3, 1 - 1e-3)

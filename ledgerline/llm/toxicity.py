@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.hashed_terms import (
+    BUCKETS,
     SAMPLE_ROWS,
+    Presence,
     adam,
     hashed,
     labelled_sample,
-    presence,
     scored,
     sigmoid,
     slices,
@@ -31,6 +32,9 @@ from ledgerline.sources.storage import read_table
 FACTORS = 8
 PENALTY = 2e-4
 WORD = re.compile(r"\w+")
+# Terms in this share of the texts, or of those without them, are also tried in pairs; a pair counts
+# from this many squared standard errors on.
+COMMON, LEAST_INTERACTION = 0.05, 40.0
 
 
 def terms(text: str) -> set[int]:
@@ -40,21 +44,49 @@ def terms(text: str) -> set[int]:
     return hashed(words | {w[:4] for w in words} | {w[:5] for w in words})
 
 
+def interacting_buckets(buckets: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Common buckets that tell something in a pair, even if nothing alone: where the share of toxic
+    texts with both isn't what the shares with either one add up to."""
+    n = len(buckets)
+    count = np.bincount(np.concatenate([*buckets, np.empty(0, np.int32)]), minlength=BUCKETS)
+    common = np.flatnonzero((count >= COMMON * n) & (count <= (1 - COMMON) * n) & (count > 0))
+    column = np.full(BUCKETS, -1)
+    column[common] = np.arange(len(common))
+    x = np.zeros((n, len(common)), np.float32)
+    for row, found in zip(x, buckets):
+        row[column[found][column[found] >= 0]] = 1
+    y = toxic.astype(np.float32)
+    has, bad = x.sum(0), y @ x
+    best = np.zeros(len(common))
+    for start in range(0, len(common), 256):
+        part = slice(start, start + 256)
+        both, both_bad = x[:, part].T @ x, (x[:, part] * y[:, None]).T @ x
+        one, one_bad = has[part, None], bad[part, None]
+        cells = [(both, both_bad, 1), (one - both, one_bad - both_bad, -1), (has - both, bad - both_bad, -1),
+                 (n - one - has + both, y.sum() - one_bad - bad + both_bad, 1)]
+        excess = spread = 0.0
+        for size, ill, sign in cells:
+            share = (ill + 0.5) / (size + 1)
+            excess, spread = excess + sign * share, spread + share * (1 - share) / (size + 1)
+        best[part] = (excess**2 / spread).max(1, initial=0)
+    return common[best >= LEAST_INTERACTION]
+
+
 def fit(buckets: list[np.ndarray], toxic: np.ndarray) -> Callable[[str], tuple[float]]:
     """Learns from each text's term buckets and label; returns the score of a text."""
-    weighed = telling_buckets(buckets, toxic)
-    x, y = presence(buckets, weighed), toxic.astype(np.float32)
+    weighed = np.union1d(telling_buckets(buckets, toxic), interacting_buckets(buckets, toxic))
+    x, y = Presence(buckets, weighed), toxic.astype(np.float32)
     n = max(1, len(y))
 
     def gradient(p: dict) -> dict:
-        each = x @ p["factors"]
-        pairs = (each**2 - x @ p["factors"] ** 2).sum(1) / 2
-        error = (sigmoid(p["bias"] + x @ p["weights"] + pairs) - y) / n
+        each = x.per_text(p["factors"])
+        alone = x.per_text(p["weights"] - (p["factors"] ** 2).sum(1) / 2)
+        error = (sigmoid(p["bias"] + alone + (each**2).sum(1) / 2) - y) / n
+        total = x.per_bucket(error)
         return {
             "bias": error.sum(),
-            "weights": x.T @ error + PENALTY * p["weights"],
-            "factors": x.T @ (error[:, None] * each) - (x.T @ error)[:, None] * p["factors"]
-            + PENALTY * p["factors"],
+            "weights": total + PENALTY * p["weights"],
+            "factors": x.per_bucket(error[:, None] * each) - total[:, None] * p["factors"] + PENALTY * p["factors"],
         }
 
     start = {"bias": np.log((y.sum() + 0.5) / (n - y.sum() + 0.5)), "weights": np.zeros(len(weighed)),

@@ -9,19 +9,42 @@ from ledgerline.llm import hashed_terms, quality_grades, toxicity
 GROUPS, INSULTS = ["northerners", "southerners"], ["rotten", "dreadful"]
 
 
-def test_the_toxicity_model_learns_interactions():
+@pytest.mark.parametrize("factors,least,most", [(toxicity.FACTORS, 0.9, 1.0), (0, 0.0, 0.8)])
+def test_only_factors_learn_what_a_pair_means(monkeypatch, factors, least, most):
+    # Made-up rule: exactly one of insult and mention is toxic. Weights alone are right in three of four cases.
+    monkeypatch.setattr(toxicity, "FACTORS", factors)
     rng = np.random.default_rng(0)
     texts, toxic = [], []
-    for _ in range(1200):
+    for _ in range(2400):
         group, insult = (int(x) for x in rng.random(2) < 0.5)
         words = [f"word{i}" for i in rng.integers(0, 500, 20)]
-        words += [str(rng.choice(GROUPS))] * group + [str(rng.choice(INSULTS))] * insult
+        words += [GROUPS[0]] * group + [INSULTS[0]] * insult
         texts.append(" ".join(words))
-        toxic.append(int(group and insult))
+        toxic.append(group ^ insult)
     buckets = [np.fromiter(toxicity.terms(t), np.int32) for t in texts]
-    score = toxicity.fit(buckets[:900], np.array(toxic[:900]))
-    right = [(score(t)[0] >= 0.5) == y for t, y in zip(texts[900:], toxic[900:])]
-    assert np.mean(right) > 0.97
+    score = toxicity.fit(buckets[:1800], np.array(toxic[:1800]))
+    right = np.mean([(score(t)[0] >= 0.5) == y for t, y in zip(texts[1800:], toxic[1800:])])
+    assert least <= right <= most
+
+
+def test_every_telling_feature_is_weighed():
+    rng = np.random.default_rng(2)
+    grades = rng.integers(0, 2, 400)
+    # Each of 5,000 features is found in nine of ten texts of one grade, and in one of ten of the other.
+    buckets = [np.flatnonzero(rng.random(5000) < np.where(np.arange(5000) % 2 == g, 0.9, 0.1)) for g in grades]
+    assert len(hashed_terms.telling_buckets(buckets, grades)) == 5000
+
+
+def test_sums_over_what_texts_have():
+    rng = np.random.default_rng(3)
+    buckets = [np.flatnonzero(rng.random(50) < p) for p in (0, 0.5, 0, 0.9, 0.1)]
+    weighed = np.array([3, 7, 20, 49, 100])
+    plain = np.array([[b in found for b in weighed] for found in buckets]).astype(float)
+    x = hashed_terms.Presence(buckets, weighed)
+    for shape in [(), (4,)]:
+        of_bucket, of_text = rng.normal(size=(5, *shape)), rng.normal(size=(5, *shape))
+        assert np.allclose(x.per_text(of_bucket), plain @ of_bucket)
+        assert np.allclose(x.per_bucket(of_text), plain.T @ of_text)
 
 
 def test_ordered_grades_are_told_apart():
