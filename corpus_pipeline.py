@@ -4,6 +4,10 @@ Five stages, each over all rows that the one before kept: drop toxic documents,
 ones, keep one of each group of exact copies, keep one of each group of near copies, pack the
 rest. `run` writes each stage's rows to the shared folder before the next one reads them, so
 a lost executor never costs more than part of one stage.
+
+In every stage null texts count as empty ones, repeated rows are judged one by one, and an empty
+table stays empty. Both classifiers judge equal texts alike. Of equal texts, and of each group of
+near copies, one row stays: the longest, then the one with the smallest number.
 """
 
 from __future__ import annotations
@@ -35,9 +39,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that probably reach the first grade above poor."""
+    """Documents that probably reach the first grade above poor. All rated `documents` teach what the
+    grades are, also those that an earlier stage dropped."""
     graded = quality_grades.with_quality(
-        docs.withColumnsRenamed(_set_aside(docs)), read_table(spark, base, "labels"))
+        docs.withColumnsRenamed(_set_aside(docs)), read_table(spark, base, "labels"),
+        known=read_table(spark, base, "documents"))
     return _restored(graded.where("selected"), docs)
 
 
