@@ -22,6 +22,7 @@ from ledgerline.operators import (
     faults,
     forecast,
     outliers,
+    payables,
     quality,
     reports,
     sketches,
@@ -30,7 +31,8 @@ from ledgerline.operators import (
 )
 from ledgerline.plans import jobs
 from ledgerline.schema import EVENTS, TOTAL
-from ledgerline.sources import files, raw_table
+from ledgerline.sources import compaction, files, raw_table
+from ledgerline.sources.history_table import BalanceHistory
 from ledgerline.sources.mart_table import VersionedTable, publish_mart
 from ledgerline.sources.storage import materialize, read_table, work_dir
 from ledgerline.sources.views import publish_views
@@ -403,6 +405,35 @@ def incremental_balance(spark: SparkSession, base: str) -> DataFrame:
                                     f"{work}/openings")
 
 
+def balance_history(spark: SparkSession, base: str,
+                    first: _dt.date = _dt.date(2026, 6, 28), last: _dt.date = _dt.date(2026, 7, 3)) -> DataFrame:
+    """Every state of the balance mart's rows: as first published from raw (run 0), then after
+    loading each day from `first` to `last` (runs 1 and on) from the delivered file."""
+    work, raw_path = _raw_table(spark, base, "history")
+    history = BalanceHistory(spark, f"{work}/history")
+
+    def publish(run: int) -> None:
+        history.record(run, balances.daily_balance(raw_table.read_raw(spark, raw_path)))
+
+    publish(0)
+    staged = raw_table.stage_by_day(_upload(spark, base), f"{work}/file")
+    for run in range(1, (last - first).days + 2):
+        ds = first + _dt.timedelta(days=run - 1)
+        raw_table.replace_day(raw_path, raw_table.staged_day(staged, ds), ds)
+        publish(run)
+    return history.states()
+
+
+def compact_raw_table(spark: SparkSession, base: str) -> DataFrame:
+    """The raw table after merging the small files that several loads left in each day."""
+    raw_path = f"{work_dir(spark, 'compaction')}/raw"
+    for part in range(LANDING_FILES):
+        some = F.pmod(F.hash("event_id", "seller_id"), F.lit(LANDING_FILES)) == part
+        raw_table.write_raw(_raw(spark, base).where(some), raw_path)
+    compaction.compact(spark, raw_path).orderBy("event_date").show(10_000)
+    return raw_table.read_raw(spark, raw_path).select(*raw_table.RAW_COLUMNS)
+
+
 # Files ----------------------------------------------------------------------------------
 
 def file_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -593,6 +624,18 @@ def raw_to_mart_bridge(spark: SparkSession, base: str) -> DataFrame:
     return ageing.raw_to_mart_bridge(_raw(spark, base))
 
 
+def payables_rollforward(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly report of what the marketplace owes its sellers."""
+    staged = materialize(staging.staged_events(_raw(spark, base)), work_dir(spark, "payables"))
+    return payables.payables_rollforward(staged, balances.balances_from_staged(staged))
+
+
+def payout_settlement(spark: SparkSession, base: str) -> DataFrame:
+    """Which orders each payout, refund or fee was paid from."""
+    staged = materialize(staging.staged_events(_raw(spark, base)), work_dir(spark, "settlement"))
+    return payables.payout_settlement(staged)
+
+
 def balance_ageing(spark: SparkSession, base: str, as_of: _dt.date = _dt.date(2026, 6, 30)) -> DataFrame:
     """What sellers are owed at the end of `as_of`, by age."""
     return ageing.balance_ageing(balances.daily_balance(_raw(spark, base)), as_of)

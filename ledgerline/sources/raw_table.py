@@ -60,10 +60,14 @@ def write_raw(events: DataFrame, path: str, mode: str = "append", load: str | No
     )
 
 
+def raw_schema() -> StructType:
+    """The stored columns, and those that the folders' names hold."""
+    return StructType([*RAW_EVENTS.fields, StructField(EVENT_DATE, DateType()), StructField(LOAD, StringType())])
+
+
 def read_raw(spark: SparkSession, path: str, without_load: str | None = None) -> DataFrame:
     """The raw table with its event_date partition column, optionally without one load's rows."""
-    schema = StructType([*RAW_EVENTS.fields, StructField(EVENT_DATE, DateType()),
-                         StructField(LOAD, StringType())])
+    schema = raw_schema()
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema).drop(LOAD)
     rows = spark.read.schema(schema).parquet(path)
@@ -100,20 +104,36 @@ def replace_day(raw_path: str, day_rows: DataFrame, ds: _dt.date,
         .partitionBy(LOAD)
         .parquet(f"{swap}/new/{day}")
     )
+    switch_day(spark, root, swap, day)
+    return count
+
+
+def switch_day(spark: SparkSession, root: str, swap: str, day: str, merged: list[str] | None = None) -> None:
+    """Puts `<swap>/new/<day>` in the place of the table's folder for that day, which moves to
+    `<swap>/old`. With `merged`, the new folder stands for these loads only; others stay in the day."""
+    for load in merged or []:
+        storage.make_folder(spark, f"{swap}/merged/{day}/{load}")
     if path_exists(spark, f"{root}/{day}"):
         storage.rename(spark, f"{root}/{day}", f"{swap}/old/{day}")
+    _put_in_place(spark, root, swap, day)
+
+
+def _put_in_place(spark: SparkSession, root: str, swap: str, day: str) -> None:
+    merged = folder_names(spark, f"{swap}/merged/{day}")
+    for load in folder_names(spark, f"{swap}/old/{day}") if merged else []:
+        if load.startswith(f"{LOAD}=") and load not in merged:
+            storage.rename(spark, f"{swap}/old/{day}/{load}", f"{swap}/new/{day}/{load}")
     storage.rename(spark, f"{swap}/new/{day}", f"{root}/{day}")
-    return count
 
 
 def finish_swaps(spark: SparkSession, raw_path: str) -> None:
-    """Puts new days in their place whose load stopped between its two renames. Every load of a day
-    does this first."""
+    """Puts new days in their place whose switch stopped halfway. Every load of a day and every
+    compaction does this first."""
     swaps = f"{raw_path.rstrip('/')}/{SWAPS}"
     for swap in folder_names(spark, swaps):
         for day in folder_names(spark, f"{swaps}/{swap}/old"):
             if path_exists(spark, f"{swaps}/{swap}/new/{day}") and not path_exists(spark, f"{raw_path.rstrip('/')}/{day}"):
-                storage.rename(spark, f"{swaps}/{swap}/new/{day}", f"{raw_path.rstrip('/')}/{day}")
+                _put_in_place(spark, raw_path.rstrip("/"), f"{swaps}/{swap}", day)
 
 
 def stage_by_day(file_rows: DataFrame, path: str) -> DataFrame:

@@ -65,6 +65,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Creates an empty folder and those above it."""
+    fs, hpath = _located(spark, path)
+    fs.mkdirs(hpath)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Moves a folder to a path that doesn't exist yet."""
     fs, hpath = _located(spark, source)
