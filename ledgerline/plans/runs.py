@@ -31,7 +31,7 @@ from ledgerline.operators import (
 )
 from ledgerline.plans import jobs
 from ledgerline.schema import EVENTS, TOTAL
-from ledgerline.sources import compaction, files, raw_table
+from ledgerline.sources import compaction, files, partner_files, raw_table
 from ledgerline.sources.history_table import BalanceHistory
 from ledgerline.sources.mart_table import VersionedTable, publish_mart
 from ledgerline.sources.storage import materialize, read_table, work_dir
@@ -467,6 +467,15 @@ def typed_parse_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(EVENTS).parquet(f"{work}/good")
 
 
+def partner_file_load(spark: SparkSession, base: str) -> DataFrame:
+    """The text file loaded as a partner's: every row, typed, with what became of it."""
+    work, raw_path = _raw_table(spark, base, "partner")
+    rows, counts = partner_files.load_partner_file(
+        spark, _text(spark, base), raw_path, f"{work}/quarantine", VersionedTable(spark, f"{work}/mart"))
+    print(", ".join(f"{status}: {n} rows" for status, n in sorted(counts.items())))
+    return rows
+
+
 def csv_export(spark: SparkSession, base: str) -> DataFrame:
     """The delivered file exported as one headered CSV file; returns its numbered lines."""
     lines = files.csv_lines(_upload(spark, base))
