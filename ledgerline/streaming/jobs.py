@@ -169,7 +169,7 @@ def dq_metrics_stream(spark: SparkSession, landing: str, metrics_path: str, coun
             merged = updates
             if path_exists(spark, counters_path):
                 kept = (
-                    spark.read.parquet(counters_path)
+                    spark.read.schema(updates.schema).parquet(counters_path)  # may hold no file yet
                     .join(days, F.col("dt").eqNullSafe(F.col("_day")), "left_semi")
                     .alias("k").join(updates.alias("u"), F.expr(
                         "k.dt <=> u.dt AND k.event_id <=> u.event_id"), "left_anti")

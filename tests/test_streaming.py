@@ -179,6 +179,15 @@ def test_metrics_count_missing_keys_once_over_batches(spark, scratch):
     assert {r.total_rows for r in rows} == {2}
 
 
+def test_metrics_survive_an_empty_first_file(spark, scratch):
+    landing = f"{scratch}/landing"
+    for events in ([], [Event()]):
+        typed(spark, events).coalesce(1).write.mode("append").parquet(landing)
+        streams.dq_metrics_stream(spark, landing, f"{scratch}/m", f"{scratch}/c", f"{scratch}/ckpt",
+                                  max_files_per_trigger=1)
+    assert {r.total_rows for r in quality.read_metrics(spark, f"{scratch}/m").collect()} == {1}
+
+
 def test_csv_deliveries_are_checked_by_header(spark, scratch):
     landing = f"{scratch}/landing"
     os.makedirs(landing)
