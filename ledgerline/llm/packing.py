@@ -32,9 +32,8 @@ END_OF_DOCUMENT = 1
 # Tokens in one shard's index, and stored bytes of tokens in one partition.
 SHARD_TOKENS = 4_000_000
 PARTITION_BYTES = 24 << 20
-# BM25: saturation of term frequency, length normalisation, and the most telling terms of
-# the text to continue that make the query.
-K1, B, QUERY_TERMS = 1.2, 0.75, 24
+# BM25: saturation of term frequency, and length normalisation.
+K1, B = 1.2, 0.75
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
@@ -82,10 +81,9 @@ class _Shard:
         self._end = np.append(start[1:], len(term))
         self._start, self._term = start, term[start]
         df = self._end - start
-        self._idf = np.log1p((n - df + 0.5) / (df + 0.5))
         norm = K1 * (1 - B + B * lengths / lengths.mean())
         self._weight = tf * (K1 + 1) / (tf + norm[self._doc])
-        self._weight *= np.repeat(self._idf, df)
+        self._weight *= np.repeat(np.log1p((n - df + 0.5) / (df + 0.5)), df)
 
     def take(self, i: int) -> int:
         self.unused[i] = 0
@@ -98,11 +96,11 @@ class _Shard:
         return self.take(self._next) if self._next < len(self.unused) else None
 
     def related(self, query: np.ndarray) -> Iterator[int]:
-        """Unused documents by falling BM25 score, ties in order, as long as they share a term."""
+        """Unused documents by falling BM25 score over all distinct terms of the query, ties in
+        order, as long as they share a term."""
         terms = np.unique(query)
         at = np.searchsorted(self._term, terms)
         at = at[self._term[np.minimum(at, len(self._term) - 1)] == terms]
-        at = at[np.argsort(-self._idf[at], kind="stable")[:QUERY_TERMS]]
         spans = [slice(self._start[i], self._end[i]) for i in at]
         if not spans:
             return

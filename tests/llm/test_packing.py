@@ -1,3 +1,4 @@
+import math
 import os
 import zlib
 
@@ -44,6 +45,27 @@ def test_a_sequence_holds_related_documents():
     assert sum(map(len, topics.values())) <= 8  # at random nearly every sequence holds all four
 
 
+def test_neighbours_rank_as_plain_bm25_over_every_term_ranks_them():
+    rng = np.random.default_rng(5)
+    docs = [np.minimum(rng.zipf(1.3, rng.integers(1, 400)), 900).astype("<u2") for _ in range(60)]
+    mean = sum(map(len, docs)) / len(docs)
+    for seed in (0, 7, 31):
+        expected = {}
+        for i, doc in enumerate(docs):
+            for term in set(docs[seed].tolist()):
+                tf, df = (doc == term).sum(), sum(term in d for d in docs)
+                idf = math.log(1 + (len(docs) - df + 0.5) / (df + 0.5))
+                norm = packing.K1 * (1 - packing.B + packing.B * len(doc) / mean)
+                expected[i] = expected.get(i, 0) + idf * tf * (packing.K1 + 1) / (tf + norm)
+        del expected[seed]
+        shard = packing._Shard(docs)
+        shard.take(seed)
+        got = list(shard.related(docs[seed]))
+        assert set(got) == {i for i, score in expected.items() if score > 0}
+        scores = [expected[i] for i in got]
+        assert all(a >= b - 1e-6 for a, b in zip(scores, scores[1:]))
+
+
 def test_an_empty_table_gives_no_sequences(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     assert len(pack(spark, [], path, 64)) == 0
