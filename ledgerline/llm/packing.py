@@ -34,6 +34,8 @@ SHARD_TOKENS = 4_000_000
 PARTITION_BYTES = 24 << 20
 # BM25: saturation of term frequency, and length normalisation.
 K1, B = 1.2, 0.75
+# Terms in over one of this many documents have a weight stored for every document.
+COMMON = 8
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
@@ -84,6 +86,12 @@ class _Shard:
         norm = K1 * (1 - B + B * lengths / lengths.mean())
         self._weight = tf * (K1 + 1) / (tf + norm[self._doc])
         self._weight *= np.repeat(np.log1p((n - df + 0.5) / (df + 0.5)), df)
+        # Whole rows of weights add up faster than long lists of postings.
+        common = df * COMMON > n
+        self._row = np.where(common, np.cumsum(common) - 1, -1)
+        self._rows = np.zeros((common.sum(), n), np.float32)
+        row = np.repeat(self._row, df)
+        self._rows[row[row >= 0], self._doc[row >= 0]] = self._weight[row >= 0]
 
     def take(self, i: int) -> int:
         self.unused[i] = 0
@@ -101,11 +109,11 @@ class _Shard:
         terms = np.unique(query)
         at = np.searchsorted(self._term, terms)
         at = at[self._term[np.minimum(at, len(self._term) - 1)] == terms]
-        spans = [slice(self._start[i], self._end[i]) for i in at]
-        if not spans:
-            return
-        score = np.bincount(np.concatenate([self._doc[s] for s in spans]),
-                            np.concatenate([self._weight[s] for s in spans]), len(self.unused))
+        rows = self._row[at]
+        score = self._rows[rows[rows >= 0]].sum(0)
+        if spans := [slice(self._start[i], self._end[i]) for i in at[rows < 0]]:
+            score += np.bincount(np.concatenate([self._doc[s] for s in spans]),
+                                 np.concatenate([self._weight[s] for s in spans]), len(score))
         score *= self.unused
         while score[best := int(score.argmax())] > 0:
             score[best] = 0
