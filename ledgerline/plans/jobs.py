@@ -10,6 +10,7 @@ version that readers switch to only after it has been written.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 import warnings
 from dataclasses import dataclass, field
 
@@ -21,6 +22,7 @@ from ledgerline.operators import assertions, balances, quality, staging
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.schema import DEFAULT_ERROR_RATE_THRESHOLD, EVENT_COLUMNS, EVENT_DATE, TOTAL
 from ledgerline.sources import raw_table
+from ledgerline.sources.kept_rows import KeptRows
 from ledgerline.sources.mart_table import VersionedTable, publish_mart, upsert
 from ledgerline.sources.storage import materialize, path_exists, scratch
 
@@ -207,15 +209,19 @@ def incremental_balance(
     openings_path: str,
     stage_input: bool = True,
     load: str | None = None,
+    kept: KeptRows | None = None,
 ) -> DataFrame:
     """Appends new events to raw and updates the mart by recomputing, for each affected
     seller only, the days from its earliest affected day on, starting from the seller's
     opening balance (its running balance on the last earlier mart day).
 
     A seller-day is affected when a new row lands on it, or when a new copy of an event
-    moves that event away from it (a copy with an earlier time wins deduplication). Only
-    events whose ids occur in the affected range are re-deduplicated, by a semi join of the
-    raw ids. The opening balances used are kept as a table per run.
+    moves that event away from it (a copy with an earlier time wins deduplication). The
+    opening balances used are kept as a table per run.
+
+    With `kept`, the kept row of each id, the raw table is only appended to, never read. `kept`
+    has to cover all of raw, so begin it anew after days of raw were replaced. Without it, events
+    whose ids occur in the affected range are re-deduplicated, by a semi join of the raw ids.
 
     A run under a `load` id can be repeated after a stop at any point: it replaces the rows that
     it added to raw, and looks for affected sellers in raw without them."""
@@ -225,35 +231,13 @@ def incremental_balance(
         # A delivered file is staged so it is parsed once; a micro-batch can always be
         # re-read from its durable source files, so streams pass stage_input=False.
         new_rows = materialize(stamped, f"{tmp}/incoming") if stage_input else stamped
-        old_raw = raw_table.read_raw(spark, raw_path, without_load=load)
-
-        new_valid = staging.valid_key_filter(new_rows)
-        new_ids = new_valid.select("event_id")
-        old_hits = staging.staged_events(copies_of(spark, old_raw, new_ids, f"{tmp}/new-ids"))
-        touched = new_valid.select("seller_id", day_of("event_ts").alias("dt")).unionByName(
-            old_hits.select("seller_id", day_of("event_ts").alias("dt"))
-        )
-        starts = touched.groupBy("seller_id").agg(F.min("dt").alias("from_dt"))
-        starts = materialize(starts, f"{tmp}/affected")
-        # One row per affected seller: sized once, then reused by every join below.
-        starts = bounded_broadcast(starts)
-
-        raw_table.write_raw(new_rows, raw_path, load=load)
-        raw = raw_table.read_raw(spark, raw_path)
-        earliest = starts.select(F.min("from_dt")).scalar()
-        in_scope = (
-            raw.where(F.col(EVENT_DATE) >= earliest)
-            .join(starts, "seller_id")
-            .where(day_of("event_ts") >= F.col("from_dt"))
-        )
-        candidate_ids = staging.valid_key_filter(in_scope).select("event_id")
-        copies = copies_of(spark, raw, candidate_ids, f"{tmp}/candidate-ids")
-        kept = (
-            staging.staged_events(copies)
-            .join(starts, "seller_id")
-            .where(day_of("event_ts") >= F.col("from_dt"))
-            .select(*EVENT_COLUMNS)
-        )
+        if kept is None:
+            starts, flows = _flows_by_search(spark, raw_path, new_rows, load, tmp)
+        else:
+            load = load or f"batch-{uuid.uuid4().hex}"
+            raw_table.write_raw(new_rows, raw_path, load=load)
+            starts = _first_days(kept.add(new_rows, load), tmp)
+            flows = kept.daily_flows(starts)
 
         openings = (
             previous.join(starts, "seller_id")
@@ -269,7 +253,7 @@ def incremental_balance(
             openings_path,
         )
         recomputed = (
-            balances.with_running_balance(balances.daily_flows(kept))
+            balances.with_running_balance(flows)
             .join(openings, "seller_id")
             .select(
                 "dt", "seller_id", "inflow", "outflow", "net_change",
@@ -284,6 +268,45 @@ def incremental_balance(
     return mart.read().select(*balances_cols())
 
 
+def _first_days(touched: DataFrame, tmp: str) -> DataFrame:
+    """Each affected seller with its earliest affected day, sized once for every join with it."""
+    starts = touched.groupBy("seller_id").agg(F.min("dt").alias("from_dt"))
+    return bounded_broadcast(materialize(starts, f"{tmp}/affected"))
+
+
+def _flows_by_search(spark: SparkSession, raw_path: str, new_rows: DataFrame, load: str | None,
+                     tmp: str) -> tuple[DataFrame, DataFrame]:
+    """Appends the new rows to raw, and finds the affected sellers with their first affected days,
+    and their daily flows from there on, by searching raw for copies of events."""
+    old_raw = raw_table.read_raw(spark, raw_path, without_load=load)
+
+    new_valid = staging.valid_key_filter(new_rows)
+    new_ids = new_valid.select("event_id")
+    old_hits = staging.staged_events(copies_of(spark, old_raw, new_ids, f"{tmp}/new-ids"))
+    touched = new_valid.select("seller_id", day_of("event_ts").alias("dt")).unionByName(
+        old_hits.select("seller_id", day_of("event_ts").alias("dt"))
+    )
+    starts = _first_days(touched, tmp)
+
+    raw_table.write_raw(new_rows, raw_path, load=load)
+    raw = raw_table.read_raw(spark, raw_path)
+    earliest = starts.select(F.min("from_dt")).scalar()
+    in_scope = (
+        raw.where(F.col(EVENT_DATE) >= earliest)
+        .join(starts, "seller_id")
+        .where(day_of("event_ts") >= F.col("from_dt"))
+    )
+    candidate_ids = staging.valid_key_filter(in_scope).select("event_id")
+    copies = copies_of(spark, raw, candidate_ids, f"{tmp}/candidate-ids")
+    kept = (
+        staging.staged_events(copies)
+        .join(starts, "seller_id")
+        .where(day_of("event_ts") >= F.col("from_dt"))
+        .select(*EVENT_COLUMNS)
+    )
+    return starts, balances.daily_flows(kept)
+
+
 def copies_of(spark: SparkSession, raw: DataFrame, ids: DataFrame, ids_path: str) -> DataFrame:
     """Every raw row whose event_id is among `ids`. The days holding such rows are found
     first from the id column alone (Parquet reads one column); full rows are then read

@@ -33,6 +33,7 @@ from ledgerline.plans import jobs
 from ledgerline.schema import EVENTS, TOTAL
 from ledgerline.sources import compaction, files, partner_files, raw_table
 from ledgerline.sources.history_table import BalanceHistory
+from ledgerline.sources.kept_rows import KeptRows
 from ledgerline.sources.mart_table import VersionedTable, publish_mart
 from ledgerline.sources.storage import materialize, read_table, work_dir
 from ledgerline.sources.views import publish_views
@@ -399,10 +400,17 @@ def daily_balance_upsert(spark: SparkSession, base: str) -> DataFrame:
 def incremental_balance(spark: SparkSession, base: str) -> DataFrame:
     """The mart over raw history updated incrementally with the delivered file."""
     work, raw_path = _raw_table(spark, base, "incremental")
-    mart = VersionedTable(spark, f"{work}/mart")
-    publish_mart(mart, balances.daily_balance(_raw(spark, base)))
+    mart, kept = _begun_mart(spark, base, work)
     return jobs.incremental_balance(spark, raw_path, mart, _upload(spark, base),
-                                    f"{work}/openings")
+                                    f"{work}/openings", kept=kept)
+
+
+def _begun_mart(spark: SparkSession, base: str, work: str) -> tuple[VersionedTable, KeptRows]:
+    """The mart over raw history, and the kept rows behind it."""
+    mart, kept = VersionedTable(spark, f"{work}/mart"), KeptRows(spark, f"{work}/kept")
+    kept.begin(materialize(staging.staged_events(_raw(spark, base)), f"{work}/staged"))
+    publish_mart(mart, balances.with_running_balance(kept.daily_flows()))
+    return mart, kept
 
 
 def balance_history(spark: SparkSession, base: str,
@@ -574,11 +582,10 @@ def stream_staged_events(spark: SparkSession, base: str) -> DataFrame:
 def stream_daily_balance(spark: SparkSession, base: str) -> DataFrame:
     """The balance mart kept current while the delivered file streams in."""
     work, raw_path = _raw_table(spark, base, "stream-balance")
-    mart = VersionedTable(spark, f"{work}/mart")
-    publish_mart(mart, balances.daily_balance(_raw(spark, base)))
+    mart, kept = _begun_mart(spark, base, work)
     landing = _landing(spark, base, work)
     streams.balance_stream(spark, landing, raw_path, mart, f"{work}/checkpoint",
-                           max_files_per_trigger=1)
+                           max_files_per_trigger=1, kept=kept)
     return mart.read().select(*jobs.balances_cols())
 
 

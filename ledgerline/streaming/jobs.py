@@ -25,6 +25,7 @@ from ledgerline.operators import quality, staging
 from ledgerline.plans import jobs
 from ledgerline.schema import DEFAULT_ERROR_RATE_THRESHOLD, EVENT_COLUMNS, EVENTS
 from ledgerline.sources.files import CSV_OPTIONS, TYPED_OPTIONS
+from ledgerline.sources.kept_rows import KeptRows
 from ledgerline.sources.mart_table import VersionedTable
 from ledgerline.sources.raw_table import stamp_loaded_at, write_raw
 from ledgerline.sources.storage import materialize, path_exists, scratch, work_dir
@@ -133,16 +134,18 @@ def compact_dedup_log(spark: SparkSession, log_path: str, snapshots: VersionedTa
 
 def balance_stream(spark: SparkSession, landing: str, raw_path: str, mart: VersionedTable,
                    checkpoint: str, available_now: bool = True,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+                   max_files_per_trigger: int | None = None,
+                   kept: KeptRows | None = None) -> StreamingQuery:
     """Updates the balance mart after every micro-batch: the batch's events are appended to
-    raw and each affected seller is recomputed from its earliest affected day."""
+    raw and each affected seller is recomputed from its earliest affected day. With `kept`, no
+    batch reads the raw table."""
     src = landing_stream(spark, landing, "parquet", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         jobs.incremental_balance(
             spark, raw_path, mart, batch.select(*EVENT_COLUMNS),
             work_dir(spark, f"openings-batch-{batch_id}"), stage_input=False,
-            load=_load_id(checkpoint, batch_id),
+            load=_load_id(checkpoint, batch_id), kept=kept,
         )
 
     writer = src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
