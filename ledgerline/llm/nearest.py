@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ledgerline.sources.storage import materialize, read_table, work_dir
 
-NEAREST, FACTOR = 5, 1.25
+NEAREST, FACTOR = 5, 1.0
 SHARD_ROWS, QUERY_ROWS, LEAF_ROWS = 16_384, 8_192, 256
 # Distances this close may be equal ones that were rounded differently.
 ROUNDING = 1e-6
@@ -105,7 +105,8 @@ def nearest(vectors: DataFrame, queries: str, k: int = NEAREST, factor: float =
     n, asking = stored.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     shards, blocks = n // SHARD_ROWS + 1, asking // QUERY_ROWS + 1
     # Every block of queries meets every shard in a task of its own.
-    spread = F.pmod(F.xxhash64("id", "vector"), F.lit(1 << 30))
+    # Both sides name them in one type: equal numbers of other types go to different tasks.
+    spread = F.pmod(F.xxhash64("id", "vector"), F.lit(1 << 30)).cast("int")
     sides = [stored.select("id", "vector", (spread % shards).alias("shard"),
                            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")),
              stored.where("asks").select("id", "vector", (spread % blocks).alias("block"),

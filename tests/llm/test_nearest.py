@@ -54,3 +54,16 @@ def test_recall(spark, data_dir, folder):
     got = found(nearest.embedding_neighbours(spark, base))
     hits = sum(len({j for j, _ in want[q]} & {j for j, _ in got[q]}) for q in want)
     assert hits >= 0.95 * sum(map(len, want.values()))
+
+
+def test_every_shard_meets_every_query_in_a_task_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", 300)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 10)
+    vectors = np.random.default_rng(1).normal(size=(1500, 3))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    coalesced = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesced, "false")
+    try:
+        assert found(nearest.nearest(df, "vec_id % 50 = 0")) == by_hand(range(1500), vectors)
+    finally:
+        spark.conf.unset(coalesced)
