@@ -49,22 +49,32 @@ def payables_rollforward(staged: DataFrame, daily: DataFrame) -> DataFrame:
         F.sum("from_change").over(so_far).cast(TOTAL).alias("due_from_sellers"))
 
 
-def _pieces(events: DataFrame, sign: int) -> DataFrame:
-    """Events that move money one way, each as the stretch from `start` to `end` of all money that its
-    seller moved that way, in order of time and id. A seller's days are summed up first, so that
-    the events of a busy seller are numbered day by day and not in one task."""
-    amount = (F.col("signed_amount") * sign).cast(TOTAL)
-    rows = events.where(F.col("signed_amount") * sign > 0).select(
-        "seller_id", "event_id", "event_ts", "event_type", amount.alias("amount"), F.to_date("event_ts").alias("day"))
-    days = rows.groupBy("seller_id", "day").agg(F.sum("amount").alias("moved"))
-    earlier = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("seller_id", "day", F.coalesce(F.sum("moved").over(earlier), F.lit(0)).alias("before"))
-    in_day = Window.partitionBy("seller_id", "day").orderBy("event_ts", "event_id").rowsBetween(
+def _marks(events: DataFrame) -> DataFrame:
+    """Events that move money, each with the place where its money ends when all money that its seller
+    moved the same way is laid end to end, in order of time and id. `range` numbers equal stretches
+    of a seller's places, with about MARKS_PER_RANGE marks each. A seller's days are summed up
+    first, so that the events of a busy seller are placed day by day and not in one task."""
+    is_in = F.col("signed_amount") > 0
+    rows = events.where(F.col("signed_amount") != 0).select(
+        "seller_id", "event_id", "event_ts", "event_type", is_in.alias("is_in"),
+        F.abs("signed_amount").cast(TOTAL).alias("amount"), F.to_date("event_ts").alias("day"))
+    days = rows.groupBy("seller_id", "day").agg(
+        _total(F.when(F.col("is_in"), F.col("amount"))).alias("came"),
+        _total(F.when(~F.col("is_in"), F.col("amount"))).alias("went"), F.count(F.lit(1)).alias("marks"))
+    seller = Window.partitionBy("seller_id")
+    earlier = seller.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        "seller_id", "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("came", "went")],
+        F.greatest(F.sum("came").over(seller), F.sum("went").over(seller)).alias("all"),
+        F.ceil(F.sum("marks").over(seller) / MARKS_PER_RANGE).alias("ranges"))
+    in_day = Window.partitionBy("seller_id", "day", "is_in").orderBy("event_ts", "event_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    end = (F.col("before") + F.sum("amount").over(in_day)).cast(TOTAL)
-    return rows.join(days, ["seller_id", "day"]).select(
-        "seller_id", "event_id", "event_ts", "event_type", (end - F.col("amount")).cast(TOTAL).alias("start"),
-        end.alias("end"))
+    before = F.when(F.col("is_in"), F.col("came_before")).otherwise(F.col("went_before"))
+    placed = rows.join(days, ["seller_id", "day"]).withColumn(
+        "place", (before + F.sum("amount").over(in_day)).cast(TOTAL))
+    return placed.select(
+        "seller_id", F.coalesce(F.floor(F.col("place").cast("double") / F.col("all").cast("double") * F.col("ranges")).cast(
+            "long"), F.lit(0)).alias("range"), "place", "is_in", "event_id", "event_ts", "event_type")
 
 
 def payout_settlement(staged: DataFrame) -> DataFrame:
@@ -79,22 +89,16 @@ def payout_settlement(staged: DataFrame) -> DataFrame:
     row for each stretch between two neighbouring marks of either. All marks are sorted by their
     place, and each stretch belongs to the events whose marks come next. A busy seller's marks are
     split into ranges of places, each of which learns from those behind it what comes next."""
-    marks = _pieces(staged, 1).withColumn("is_in", F.lit(True)).unionByName(
-        _pieces(staged, -1).withColumn("is_in", F.lit(False)))
     event = F.struct("event_id", "event_ts", "event_type")
+    # Dealt by range before anything is grouped by seller: a busy seller's marks never meet in one task.
+    marks = _marks(staged).repartition("seller_id", "range")
     # A place has a mark of money in, of money out, or of both.
-    places = marks.groupBy("seller_id", F.col("end").alias("place")).agg(
+    placed = marks.groupBy("seller_id", "range", "place").agg(
         F.max(F.when(F.col("is_in"), event)).alias("in"), F.max(F.when(~F.col("is_in"), event)).alias("out"))
-    bounds = marks.groupBy("seller_id").agg(
-        F.max("end").alias("all"), F.count(F.lit(1)).alias("marks"))
-    ranges = F.ceil(F.col("marks") / MARKS_PER_RANGE)
-    placed = places.join(bounds, "seller_id").withColumn(
-        "range", F.floor(F.col("place").cast("double") / F.col("all").cast("double") * ranges).cast("long"))
 
     # From the last mark back, so that what comes next is what was seen last.
-    ahead = Window.partitionBy("seller_id", "range").orderBy(F.desc("place")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    behind = Window.partitionBy("seller_id", "range").orderBy("place")
+    back = Window.partitionBy("seller_id", "range").orderBy(F.desc("place"))
+    ahead = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     firsts = placed.groupBy("seller_id", "range").agg(
         F.min_by("in", F.when(F.col("in").isNotNull(), F.col("place"))).alias("first_in"),
         F.min_by("out", F.when(F.col("out").isNotNull(), F.col("place"))).alias("first_out"),
@@ -107,7 +111,7 @@ def payout_settlement(staged: DataFrame) -> DataFrame:
     stretches = placed.join(around, ["seller_id", "range"]).select(
         "seller_id", F.coalesce(F.last("in", ignorenulls=True).over(ahead), "next_in").alias("in"),
         F.coalesce(F.last("out", ignorenulls=True).over(ahead), "next_out").alias("out"),
-        (F.col("place") - F.coalesce(F.lag("place").over(behind), "place_before", F.lit(0))).cast(TOTAL).alias("amount"))
+        (F.col("place") - F.coalesce(F.lead("place").over(back), "place_before", F.lit(0))).cast(TOTAL).alias("amount"))
     return stretches.select(
         "seller_id", F.col("in.event_id").alias("in_event_id"), F.col("in.event_ts").alias("in_ts"),
         F.col("out.event_id").alias("out_event_id"), F.col("out.event_ts").alias("out_ts"),

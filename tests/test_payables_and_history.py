@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import balances, payables
 from ledgerline.sources import compaction, raw_table, storage
@@ -120,3 +121,16 @@ def test_compaction_changes_files_but_no_rows(spark, scratch, monkeypatch):
     assert (files(spark, path), rows()) == (stored, after)
     one_day = raw_table.raw_day(spark, path, date(2026, 6, 1)).collect()
     assert [r.seller_id for r in one_day] == sorted(r.seller_id for r in one_day)
+
+
+def test_a_busy_sellers_money_is_settled_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(payables, "MARKS_PER_RANGE", 20)
+    start, coalesced = datetime(2026, 6, 1), "spark.sql.adaptive.coalescePartitions.enabled"
+    events = [Event(f"e{i:04}", start + timedelta(hours=i), signed_amount=Decimal(-10 if i % 3 else 20)) for i in range(600)]
+    spark.conf.set(coalesced, "false")
+    try:
+        tasks = [r["count"] for r in payables.payout_settlement(typed(spark, events)).groupBy(
+            F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(coalesced)
+    assert max(tasks) < sum(tasks) / 2
