@@ -114,7 +114,7 @@ def _gains(endings: DataFrame, counts: DataFrame) -> DataFrame:
     # A string that was seen was also seen behind each shorter context.
     suffixes = F.transform(F.sequence(F.lit(1), F.length("ending")), lambda n: F.expr("ending").substr(-n, n))
     known = endings.select("ending").distinct().select("ending", F.explode(suffixes).alias("text")).join(
-        seen, "text").groupBy("ending").agg(F.sort_array(F.collect_list(F.struct(
+        seen.hint("merge"), "text").groupBy("ending").agg(F.sort_array(F.collect_list(F.struct(
             F.length("text").alias("size"), "allowed", "blocked"))).alias("known"))
 
     def chance(ruling: str) -> Column:
@@ -126,11 +126,13 @@ def _gains(endings: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _scored(urls: DataFrame, counts: DataFrame) -> DataFrame:
-    """Adds score to rows that have a url and a distinct row number."""
+    """Adds score to rows that have a url and a distinct row number. All joins are merge joins: the
+    tables of strings are small as compressed files, but many times larger in the driver's memory,
+    where a broadcast would gather them."""
     endings = _endings(urls)
-    sums = endings.join(_gains(endings, counts), "ending").groupBy("row").agg(
+    sums = endings.join(_gains(endings, counts).hint("merge"), "ending").groupBy("row").agg(
         F.sum(F.col("times") * F.col("gain")).alias("gain"))
-    return urls.join(sums, "row", "left").withColumn(
+    return urls.join(sums.hint("merge"), "row", "left").withColumn(
         "score", F.coalesce(F.col("gain") / GAIN_PARTS / (F.length("url") + 1), F.lit(0.0))).drop("row", "gain")
 
 
