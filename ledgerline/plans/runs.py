@@ -408,7 +408,7 @@ def incremental_balance(spark: SparkSession, base: str) -> DataFrame:
 def _begun_mart(spark: SparkSession, base: str, work: str) -> tuple[VersionedTable, KeptRows]:
     """The mart over raw history, and the kept rows behind it."""
     mart, kept = VersionedTable(spark, f"{work}/mart"), KeptRows(spark, f"{work}/kept")
-    kept.begin(materialize(staging.staged_events(_raw(spark, base)), f"{work}/staged"))
+    kept.begin(staging.staged_events(_raw(spark, base)))
     publish_mart(mart, balances.with_running_balance(kept.daily_flows()))
     return mart, kept
 

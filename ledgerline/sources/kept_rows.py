@@ -22,7 +22,7 @@ from ledgerline.functions import day_of, month_key
 from ledgerline.operators import balances, staging
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.schema import EVENT_COLUMNS, EVENTS, TOTAL
-from ledgerline.sources.storage import materialize, scratch
+from ledgerline.sources.storage import COMPRESSION, materialize, scratch
 
 BUCKETS = 64
 SUMS = ["events", "inflow", "outflow", "net_change"]
@@ -43,9 +43,10 @@ class KeptRows:
         self._flows_path = f"{root.rstrip('/')}/flows"
 
     def begin(self, staged: DataFrame) -> None:
-        """Starts the table with staged events (one row per id)."""
+        """Starts the table with staged events (one row per id). They are computed once; the flows
+        are added up from the stored rows."""
         self._write_rows(staged, "first")
-        self._write_flows(_counted_flows(staged), "first")
+        self._write_flows(_counted_flows(self._rows().where(F.col("load") == "first")), "first")
 
     def add(self, events: DataFrame, load: str) -> DataFrame:
         """Takes in a load of raw events, and returns its changes to flows. Rows without usable keys
@@ -114,6 +115,7 @@ def _write(rows: DataFrame, path: str, part: str, load: str) -> None:
         .hint("rebalance", part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", COMPRESSION)
         .partitionBy(part, "load")
         .parquet(path)
     )

@@ -55,6 +55,7 @@ def write_raw(events: DataFrame, path: str, mode: str = "append", load: str | No
         _layout(events.select(*RAW_COLUMNS), load)
         .write.mode("overwrite" if again else mode)
         .option("partitionOverwriteMode", "dynamic" if again else "static")
+        .option("compression", storage.COMPRESSION)
         .partitionBy(EVENT_DATE, LOAD)
         .parquet(path)
     )

@@ -15,6 +15,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Of tables that hold event rows: their random ids take about half the bytes that snappy leaves.
+COMPRESSION = "zstd"
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Reads the Parquet table `name` stored as `<base>/<name>.parquet`."""

@@ -84,3 +84,18 @@ def test_an_update_reads_only_the_buckets_of_its_ids(spark, scratch):
     new = typed(spark, [Event("e5", dt.datetime(2026, 6, 1, 2), signed_amount=Decimal("4.00"))])
     got = jobs.incremental_balance(spark, path, mart, new, f"{scratch}/openings", kept=kept)
     assert [r.running_balance for r in got.collect()] == [Decimal("394.00")]
+
+
+def test_beginning_computes_the_events_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    events = typed(spark, [Event(f"e{i}") for i in range(7)])
+    kept = KeptRows(spark, f"{scratch}/kept", 2)
+    kept.begin(events.mapInArrow(count, events.schema))
+    assert seen.value == 7
+    assert kept.daily_flows().first().net_change == Decimal("70.00")
