@@ -22,11 +22,14 @@ def _zero() -> Column:
 
 def flow_sums(amount: Column) -> list[Column]:
     """inflow, outflow and net_change aggregates of a signed amount; 0.00 when nothing
-    counts, and a NULL amount counts as nothing."""
+    counts, and a NULL amount counts as nothing. The net change is the difference of the other
+    two, so a shuffle carries two sums only."""
+    inflow = F.sum(F.when(amount > 0, amount).otherwise(_zero()))
+    outflow = F.sum(F.when(amount < 0, -amount).otherwise(_zero()))
     return [
-        F.sum(F.when(amount > 0, amount).otherwise(_zero())).cast(TOTAL).alias("inflow"),
-        F.sum(F.when(amount < 0, -amount).otherwise(_zero())).cast(TOTAL).alias("outflow"),
-        F.sum(F.coalesce(amount, _zero())).cast(TOTAL).alias("net_change"),
+        inflow.cast(TOTAL).alias("inflow"),
+        outflow.cast(TOTAL).alias("outflow"),
+        (inflow - outflow).cast(TOTAL).alias("net_change"),
     ]
 
 

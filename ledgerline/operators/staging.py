@@ -25,7 +25,8 @@ def valid_key_filter(events: DataFrame) -> DataFrame:
     )
 
 
-def _earliest_key() -> Column:
+def earliest_key() -> Column:
+    """What deliveries of one event are compared by; the smallest is the earliest."""
     # NULL event_ts sorts after every time; the remaining fields sort NULLs first,
     # which is how Spark orders NULL struct fields.
     return F.struct(
@@ -38,7 +39,7 @@ def dedup_earliest(events: DataFrame, key: str = "event_id") -> DataFrame:
     """One row per `key` value (NULL keys form one group): the row with the smallest
     event_ts (NULL last), ties broken by the remaining business columns, NULLs first.
     The result does not depend on the order or repetition of input rows."""
-    kept = events.groupBy(key).agg(F.min(_earliest_key()).alias("_kept"))
+    kept = events.groupBy(key).agg(F.min(earliest_key()).alias("_kept"))
     return kept.select(
         *[F.col(key) if c == key else F.col(f"_kept.{c}").alias(c) for c in EVENT_COLUMNS]
     )

@@ -34,6 +34,7 @@ from ledgerline.schema import EVENTS, TOTAL
 from ledgerline.sources import compaction, files, partner_files, raw_table
 from ledgerline.sources.history_table import BalanceHistory
 from ledgerline.sources.kept_rows import KeptRows
+from ledgerline.sources.loaded_days import LoadedDays
 from ledgerline.sources.mart_table import VersionedTable, publish_mart
 from ledgerline.sources.storage import materialize, read_table, work_dir
 from ledgerline.sources.views import publish_views
@@ -419,16 +420,14 @@ def balance_history(spark: SparkSession, base: str,
     loading each day from `first` to `last` (runs 1 and on) from the delivered file."""
     work, raw_path = _raw_table(spark, base, "history")
     history = BalanceHistory(spark, f"{work}/history")
-
-    def publish(run: int) -> None:
-        history.record(run, balances.daily_balance(raw_table.read_raw(spark, raw_path)))
-
-    publish(0)
     staged = raw_table.stage_by_day(_upload(spark, base), f"{work}/file")
+    loading = LoadedDays(spark, raw_path, staged, first, last, f"{work}/flows")
+    history.record(0, loading.balances())
     for run in range(1, (last - first).days + 2):
         ds = first + _dt.timedelta(days=run - 1)
         raw_table.replace_day(raw_path, raw_table.staged_day(staged, ds), ds)
-        publish(run)
+        starts = loading.refresh()
+        history.record(run, loading.balances(starts), starts)
     return history.states()
 
 

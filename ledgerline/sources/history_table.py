@@ -34,15 +34,22 @@ class BalanceHistory:
             return self.spark.createDataFrame([], _SCHEMA)
         return self.spark.read.schema(_SCHEMA).parquet(self.path)
 
-    def _state(self, run: int) -> DataFrame:
-        """The latest change of each key up to `run`, from those runs' folders only."""
-        latest = self._changes().where(F.col(RUN) <= run).groupBy(*KEYS).agg(
+    def _state(self, run: int, starts: DataFrame | None = None) -> DataFrame:
+        """The latest change of each key up to `run`, from those runs' folders only. With `starts`,
+        of these sellers from these days on."""
+        changes = self._changes().where(F.col(RUN) <= run)
+        if starts is not None:
+            changes = changes.join(starts, "seller_id").where(F.col("dt") >= F.col("from_dt"))
+        latest = changes.groupBy(*KEYS).agg(
             F.max_by(F.struct(*MEASURES, GONE), RUN).alias("latest"))
         return latest.select(*KEYS, "latest.*").where(~F.col(GONE)).drop(GONE)
 
-    def record(self, run: int, mart: DataFrame) -> None:
+    def record(self, run: int, mart: DataFrame, starts: DataFrame | None = None) -> None:
         """Adds what `mart`, published by `run`, changed since the run before. Runs are recorded in
-        ascending order; only the latest may be recorded again."""
+        ascending order; only the latest may be recorded again.
+
+        With `starts` (seller_id, from_dt), `mart` holds the rows of these sellers from these days on,
+        and all other rows stay as they were. Only the former are compared."""
         later = self._changes().where(F.col(RUN) > run)
         if not later.isEmpty():
             raise ValueError(f"runs after {run} are recorded already")
@@ -50,7 +57,7 @@ class BalanceHistory:
         def marked(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(*KEYS, F.struct(*[F.col(m).cast(TOTAL).alias(m) for m in MEASURES]).alias(name))
 
-        both = marked(mart, "new").join(marked(self._state(run - 1), "old"), KEYS, "full")
+        both = marked(mart, "new").join(marked(self._state(run - 1, starts), "old"), KEYS, "full")
         changed = both.where(~F.col("new").eqNullSafe(F.col("old")))
         changed.select(*KEYS, *[F.col(f"new.{m}").alias(m) for m in MEASURES], F.col("new").isNull().alias(GONE)).write.mode(
             "overwrite").parquet(f"{self.path}/{RUN}={run}")

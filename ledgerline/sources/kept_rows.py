@@ -46,7 +46,7 @@ class KeptRows:
         """Starts the table with staged events (one row per id). They are computed once; the flows
         are added up from the stored rows."""
         self._write_rows(staged, "first")
-        self._write_flows(_counted_flows(self._rows().where(F.col("load") == "first")), "first")
+        self._write_flows(counted_flows(self._rows().where(F.col("load") == "first")), "first")
 
     def add(self, events: DataFrame, load: str) -> DataFrame:
         """Takes in a load of raw events, and returns its changes to flows. Rows without usable keys
@@ -62,7 +62,7 @@ class KeptRows:
             won = kept.exceptAll(old)
             self._write_rows(won, load)
             self._write_flows(
-                _counted_flows(won).unionByName(_counted_flows(old.exceptAll(kept), sign=-1)), load)
+                counted_flows(won).unionByName(counted_flows(old.exceptAll(kept), sign=-1)), load)
         return self._flow_changes().where(F.col("load") == load)
 
     def events(self) -> DataFrame:
@@ -102,7 +102,7 @@ class KeptRows:
         _write(flows.withColumn("month", month_key("dt")), self._flows_path, "month", load)
 
 
-def _counted_flows(events: DataFrame, sign: int = 1) -> DataFrame:
+def counted_flows(events: DataFrame, sign: int = 1) -> DataFrame:
     """Daily flows with their number of events; with sign -1, what it takes to undo them."""
     flows = events.groupBy(day_of("event_ts").alias("dt"), "seller_id").agg(
         F.count(F.lit(1)).alias("events"), *balances.flow_sums(F.col("signed_amount")))
