@@ -264,7 +264,7 @@ def incremental_balance(
         unchanged = previous.join(starts, "seller_id", "left").where(
             F.col("from_dt").isNull() | (F.col("dt") < F.col("from_dt"))
         ).select(*balances_cols())
-        publish_mart(mart, unchanged.unionByName(recomputed))
+        publish_mart(mart, recomputed, unchanged)
     return mart.read().select(*balances_cols())
 
 

@@ -36,7 +36,7 @@ from ledgerline.sources.history_table import BalanceHistory
 from ledgerline.sources.kept_rows import KeptRows
 from ledgerline.sources.loaded_days import LoadedDays
 from ledgerline.sources.mart_table import VersionedTable, publish_mart
-from ledgerline.sources.storage import materialize, read_table, work_dir
+from ledgerline.sources.storage import COMPRESSION, materialize, read_table, work_dir
 from ledgerline.sources.views import publish_views
 from ledgerline.streaming import jobs as streams
 
@@ -556,7 +556,8 @@ LANDING_FILES = 4
 def _landing(spark: SparkSession, base: str, work: str) -> str:
     landing = f"{work}/landing"
     # By time, so that redeliveries of an id arrive in different batches.
-    _upload(spark, base).repartition(LANDING_FILES, F.hash("event_ts", "seller_id")).write.parquet(landing)
+    _upload(spark, base).repartition(LANDING_FILES, F.hash("event_ts", "seller_id")).write.option(
+        "compression", COMPRESSION).parquet(landing)
     return landing
 
 

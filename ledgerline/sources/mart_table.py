@@ -37,15 +37,19 @@ class VersionedTable:
         return f"{self.root}/_log"
 
     def publish(self, df: DataFrame, partition_by: list[str] | None = None,
-                sort_by: list[str] | None = None, tag: str | None = None) -> str:
+                sort_by: list[str] | None = None, tag: str | None = None,
+                unchanged: DataFrame | None = None) -> str:
         """Writes `df` as a new version, then makes it current; `tag` is a free-form label
-        kept in the log (for example how far a snapshot reaches). Returns its path."""
+        kept in the log (for example how far a snapshot reaches). `unchanged` holds more rows of the
+        version, read from one with the same partitions, so they need no shuffle. Returns its path."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/versions/{version}"
         out = df
         if partition_by:
             # Clustered by partition value; AQE splits oversized ones and merges small ones.
             out = out.hint("rebalance", *partition_by)
+        if unchanged is not None:
+            out = out.unionByName(unchanged)
         if sort_by:
             out = out.sortWithinPartitions(*(partition_by or []), *sort_by)
         writer = out.write.mode("errorifexists")
@@ -88,9 +92,11 @@ def mart_layout(balances: DataFrame) -> DataFrame:
     return balances.withColumn("month", month_key("dt"))
 
 
-def publish_mart(mart: VersionedTable, balances: DataFrame) -> str:
-    """Publishes a full mart: month-partitioned, sorted by seller_id then dt."""
-    return mart.publish(mart_layout(balances), partition_by=["month"], sort_by=["seller_id", "dt"])
+def publish_mart(mart: VersionedTable, balances: DataFrame, unchanged: DataFrame | None = None) -> str:
+    """Publishes a full mart: month-partitioned, sorted by seller_id then dt. Rows that stay as the
+    current version has them may come as `unchanged`, which spares them a shuffle."""
+    return mart.publish(mart_layout(balances), partition_by=["month"], sort_by=["seller_id", "dt"],
+                        unchanged=None if unchanged is None else mart_layout(unchanged))
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:

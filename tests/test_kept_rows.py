@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerline.operators import balances, staging
+from ledgerline.operators import balances, joins, staging
 from ledgerline.plans import jobs
 from ledgerline.sources import raw_table
 from ledgerline.sources.kept_rows import KeptRows
@@ -99,3 +99,26 @@ def test_beginning_computes_the_events_once(spark, scratch):
     kept.begin(events.mapInArrow(count, events.schema))
     assert seen.value == 7
     assert kept.daily_flows().first().net_change == Decimal("70.00")
+
+
+def test_ids_of_a_large_load_are_sent_in_turns(spark, scratch, monkeypatch):
+    history = [Event(f"e{i}", dt.datetime(2026, 6, 5)) for i in range(60)]
+    path, mart, kept = begun(spark, scratch, history, buckets=16)
+    new = [Event(f"e{i}", dt.datetime(2026, 6, 4 + i % 3), "B") for i in range(30, 90)]
+    sent, broadcast = [], joins.bounded_broadcast
+    with monkeypatch.context() as few:
+        few.setattr(joins, "BROADCAST_ROW_LIMIT", 30)
+        few.setattr(joins, "bounded_broadcast", lambda ids: (sent.append(ids.count()) if ids.columns == ["event_id"] else None, broadcast(ids))[1])
+        got = jobs.incremental_balance(spark, path, mart, typed(spark, new), f"{scratch}/openings", kept=kept)
+    assert sum(sent) == 60 and max(sent) <= 30
+    assert sorted(got.collect()) == sorted(balances.daily_balance(typed(spark, history + new)).collect())
+
+
+def test_a_table_keeps_the_buckets_it_was_begun_with(spark, scratch, monkeypatch):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = KeptRows(spark, f"{scratch}/kept")
+    kept.begin(staging.staged_events(typed(spark, [Event(f"e{i}") for i in range(200)])))
+    # One file each: deduplication had put every bucket into one task.
+    assert len(glob.glob(f"{scratch}/kept/rows-{partitions}/bucket=*/*/*.parquet")) == partitions
+    monkeypatch.setattr("ledgerline.sources.kept_rows.MOST_BUCKETS", 1)
+    assert KeptRows(spark, f"{scratch}/kept").buckets == partitions
